@@ -1,0 +1,16 @@
+from conftest import duck_rows, rows_of
+
+from playmart.operators import analytics
+from playmart.plans import queries as q
+
+
+def test_most_active_users_matches_reference_sql(spark, sf_dir):
+    df = q.most_active_users(spark, sf_dir)
+    assert df.columns == ["user_id", "first_name", "last_name", "level", "unique_sessions"]
+    assert rows_of(df) == duck_rows(analytics.MOST_ACTIVE_USERS_SQL, sf_dir)
+
+
+def test_most_active_users_is_ordered(spark, sf_dir):
+    rows = q.most_active_users(spark, sf_dir).collect()
+    keys = [(-r.unique_sessions, r.user_id) for r in rows]
+    assert keys == sorted(keys)
