@@ -8,9 +8,11 @@ themselves live in ``playmart.operators`` and take and return DataFrames.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playmart.operators import analytics, dims, facts
-from playmart.sources.tables import log_events, song_records
+from playmart.operators import analytics, approx, catalogue, dims, facts, lookups, quality, reports
+from playmart.sources import log_lines as lines
+from playmart.sources.tables import event_csv_rows, log_events, log_lines, song_records
 
 
 # -- dimensions ----------------------------------------------------------------
@@ -93,3 +95,198 @@ def activity_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def songs_by_artist_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.songs_by_artist_and_year(song_records(spark, data_dir))
+
+
+# -- lookup tables from the CSV export -----------------------------------------
+
+
+def plays_by_session_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    extract = lookups.play_extract(event_csv_rows(spark, data_dir))
+    return lookups.clustered(lookups.plays_by_session(extract), "plays_by_session")
+
+
+def listeners_by_song_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    extract = lookups.play_extract(event_csv_rows(spark, data_dir))
+    return lookups.clustered(lookups.listeners_by_song(extract), "listeners_by_song")
+
+
+def song_at_session_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = lookups.plays_by_session(lookups.play_extract(event_csv_rows(spark, data_dir)))
+    return lookups.song_at_session_item(table)
+
+
+def user_session_playlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = lookups.plays_by_user_session(lookups.play_extract(event_csv_rows(spark, data_dir)))
+    return lookups.user_session_playlist(table)
+
+
+def listeners_of_song(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = lookups.listeners_by_song(lookups.play_extract(event_csv_rows(spark, data_dir)))
+    return lookups.listeners_of_song(table)
+
+
+def consolidation_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookups.consolidation_counts(event_csv_rows(spark, data_dir))
+
+
+# -- raw log lines ---------------------------------------------------------------
+
+
+def log_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.parse_log_lines(log_lines(spark, data_dir))
+
+
+def log_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.quarantine_log_lines(log_lines(spark, data_dir))
+
+
+def log_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.infer_line_schema(log_lines(spark, data_dir))
+
+
+def log_lines_path_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.stage_json_paths(log_lines(spark, data_dir), lines.event_path_list())
+
+
+# -- reports ---------------------------------------------------------------------
+
+
+def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.duplicate_event_report(log_events(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.late_arrival_report(log_events(spark, data_dir))
+
+
+def page_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.page_status_daily(log_events(spark, data_dir))
+
+
+def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.daily_active_users(log_events(spark, data_dir))
+
+
+def hourly_plays_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hourly_plays_by_tier(log_events(spark, data_dir))
+
+
+def listening_time_per_user_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.listening_time_per_user_month(log_events(spark, data_dir))
+
+
+def artist_monthly_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.artist_monthly_listeners(log_events(spark, data_dir))
+
+
+def region_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.region_play_counts(log_events(spark, data_dir))
+
+
+def user_platform_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.user_platform_share(log_events(spark, data_dir))
+
+
+def top_songs_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_songs_per_day(log_events(spark, data_dir))
+
+
+def user_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.user_first_last_seen(log_events(spark, data_dir))
+
+
+def registration_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.registration_cohorts(log_events(spark, data_dir))
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.session_summary(log_events(spark, data_dir))
+
+
+def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.user_level_history(log_events(spark, data_dir))
+
+
+# -- catalogue diagnostics -------------------------------------------------------
+
+
+def duplicate_song_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.duplicate_song_ids(song_records(spark, data_dir))
+
+
+def catalogue_twin_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.catalogue_twin_songs(song_records(spark, data_dir))
+
+
+def artist_version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.artist_version_conflicts(song_records(spark, data_dir))
+
+
+def unmatched_play_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.unmatched_play_report(log_events(spark, data_dir), song_records(spark, data_dir))
+
+
+# -- approximate aggregates ------------------------------------------------------
+
+
+def approx_daily_unique_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_daily_unique_listeners(log_events(spark, data_dir))
+
+
+def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    fact = facts.keyed_songplays(log_events(spark, data_dir), song_records(spark, data_dir))
+    return approx.approx_session_length_quantiles(fact)
+
+
+def approx_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_songs(log_events(spark, data_dir))
+
+
+# -- quality ---------------------------------------------------------------------
+
+
+def null_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    songs = song_records(spark, data_dir)
+    events = log_events(spark, data_dir)
+    plays = events.where("page = 'NextSong'").select(
+        F.when(F.col("userId") != "", F.col("userId")).alias("userId")
+    )
+    return quality.union_all(
+        [
+            quality.null_counts(songs, "song_records", ["song_id", "artist_id"]),
+            quality.null_counts(events, "log_events", ["sessionId", "ts"]),
+            quality.null_counts(plays, "log_events", ["userId"]),
+        ]
+    )
+
+
+def has_records_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    songs = song_records(spark, data_dir)
+    return quality.union_all(
+        [
+            quality.distinct_key_counts(dims.user_dim_first(log_events(spark, data_dir)), "users", "user_id"),
+            quality.distinct_key_counts(dims.song_dim_first(songs), "songs", "song_id"),
+            quality.distinct_key_counts(dims.artist_dim_first(songs), "artists", "artist_id"),
+        ]
+    )
+
+
+def unique_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    songs = song_records(spark, data_dir)
+    return quality.union_all(
+        [
+            quality.unique_key_counts(dims.song_dim_distinct(songs), "songs", "song_id"),
+            quality.unique_key_counts(dims.artist_dim_distinct(songs), "artists", "artist_id"),
+        ]
+    )
+
+
+def table_profile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from playmart.operators.profile import profile_counts
+
+    return quality.union_all(
+        [
+            profile_counts(song_records(spark, data_dir), "song_records"),
+            profile_counts(log_events(spark, data_dir), "log_events"),
+        ]
+    )
