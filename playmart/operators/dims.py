@@ -105,6 +105,14 @@ def user_dim_latest(events: DataFrame) -> DataFrame:
     return last.select("user_id", *[F.col(src).alias(dst) for dst, src in _USER_SOURCE.items()])
 
 
+def user_rows_ordered(events: DataFrame) -> DataFrame:
+    """User columns of plays with a user id, with the event order (ts, sessionId, itemInSession)."""
+    rows = with_user_id(filter_plays(events)).where(F.col("user_id").isNotNull())
+    return rows.select(
+        "user_id", *[F.col(src).alias(dst) for dst, src in _USER_SOURCE.items()], "ts", "sessionId", "itemInSession"
+    )
+
+
 # -- time --------------------------------------------------------------------
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators import analytics, approx, catalogue, dims, facts, lookups, quality, reports
 from playmart.sources import log_lines as lines
-from playmart.sources.tables import event_csv_rows, log_events, log_lines, song_records
+from playmart.sources.tables import INPUT_TABLES, event_csv_rows, log_events, log_lines, read_table, song_records
 
 
 # -- dimensions ----------------------------------------------------------------
@@ -290,3 +290,152 @@ def table_profile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             profile_counts(log_events(spark, data_dir), "log_events"),
         ]
     )
+
+
+# -- loads and pipelines (write under the shared checkpoint folder) ----------------
+
+
+def _run_dir(spark: SparkSession, job: str) -> str:
+    from playmart.workspace import new_run_dir
+
+    return new_run_dir(spark, job)
+
+
+def _valid_line_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events parsed from the newly arrived log lines (invalid lines left out)."""
+    return lines.parse_log_lines(log_lines(spark, data_dir)).drop("line_no")
+
+
+def keyed_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    from playmart.plans.keyed_star import keyed_star_load as load
+
+    star = load(spark, song_records(spark, data_dir), log_events(spark, data_dir), _run_dir(spark, "keyed_star"))
+    return star.songplays()
+
+
+def lookup_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    from playmart.plans.lookup_tables import load_lookup_tables
+
+    tables, _ = load_lookup_tables(spark, event_csv_rows(spark, data_dir), _run_dir(spark, "lookup_tables"))
+    return tables.table("plays_by_user_session").read()
+
+
+def staged_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    from playmart.plans.staged_star import staged_star_load as load
+
+    star = load(spark, song_records(spark, data_dir), log_events(spark, data_dir), _run_dir(spark, "staged_star"))
+    return star.table("songplays").read()
+
+
+def parquet_lake_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    from playmart.plans.parquet_lake import lake_songplays
+    from playmart.plans.parquet_lake import parquet_lake_build as build
+
+    paths = build(spark, song_records(spark, data_dir), log_events(spark, data_dir), _run_dir(spark, "lake"))
+    return lake_songplays(spark, paths["songplays"])
+
+
+def checked_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refresh's check report; a failed check fails the run after the report is written."""
+    from playmart.plans.checked_refresh import checked_refresh_run as refresh
+    from playmart.sinks.tables import ParquetTable
+
+    root = _run_dir(spark, "checked_refresh")
+    try:
+        refresh(spark, song_records(spark, data_dir), log_events(spark, data_dir), root)
+    except quality.QualityCheckFailed:
+        pass
+    return ParquetTable(spark, f"{root}/check_report").read()
+
+
+def run_day_stage(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
+    import datetime as dt
+
+    from playmart.plans.staging import rows_of_run_day, stage
+
+    day = run_date or dt.date(2025, 12, 31)
+    return stage(spark, rows_of_run_day(log_events(spark, data_dir), day), _run_dir(spark, "run_day_stage"))
+
+
+def event_csv_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
+    from playmart.plans.lookup_tables import consolidate_event_csv
+
+    rows = event_csv_rows(spark, data_dir)
+    consolidate_event_csv(rows, _run_dir(spark, "extract") + "/extract_csv")
+    return lookups.play_extract(rows)
+
+
+def extract_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    from playmart.plans.lookup_tables import consolidate_event_csv, read_extract
+
+    done = consolidate_event_csv(event_csv_rows(spark, data_dir), _run_dir(spark, "extract") + "/extract_csv")
+    return read_extract(spark, done.extract_path)
+
+
+def input_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    from playmart.sources.inventory import file_inventory
+
+    return file_inventory({name: read_table(spark, data_dir, name) for name in INPUT_TABLES})
+
+
+def time_append_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    from playmart.sinks.tables import ParquetTable
+
+    table = ParquetTable(spark, _run_dir(spark, "time_append") + "/time")
+    for batch in (log_events(spark, data_dir), _valid_line_events(spark, data_dir)):
+        table.append(dims.time_dim_from_plays(batch))
+    return table.read()
+
+
+def users_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
+    from playmart.sinks.tables import ParquetTable
+
+    table = ParquetTable(spark, _run_dir(spark, "users_insert_ignore") + "/users")
+    for batch in (log_events(spark, data_dir), _valid_line_events(spark, data_dir)):
+        table.insert_ignore(dims.user_dim_first(batch), ["user_id"], ["first_name", "last_name", "gender", "level"])
+    return table.read()
+
+
+def users_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from playmart.sinks.tables import ParquetTable
+
+    table = ParquetTable(spark, _run_dir(spark, "users_upsert") + "/users")
+    order = ["ts", "sessionId", "itemInSession"]
+    for batch in (log_events(spark, data_dir), _valid_line_events(spark, data_dir)):
+        rows = dims.user_rows_ordered(batch)
+        table.upsert(rows, ["user_id"], order, keep="latest")
+    return table.read().select("user_id", "first_name", "last_name", "gender", "level")
+
+
+def users_replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    from playmart.sinks.tables import ParquetTable
+
+    table = ParquetTable(spark, _run_dir(spark, "users_replace") + "/users")
+    table.overwrite(dims.user_dim_distinct(log_events(spark, data_dir)))
+    table.overwrite(dims.user_dim_distinct(_valid_line_events(spark, data_dir)))
+    return table.read()
+
+
+def constraint_enforcement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The constraint report; when a rule fails the load is refused and nothing is written."""
+    from playmart.plans.constraints import check_and_load_star_inputs
+
+    report, _ = check_and_load_star_inputs(
+        spark, song_records(spark, data_dir), log_events(spark, data_dir), _run_dir(spark, "constrained_load")
+    )
+    return report
+
+
+def quality_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    from playmart.plans.keyed_star import keyed_star_load as load
+    from playmart.sinks.tables import ParquetTable
+
+    root = _run_dir(spark, "quality_suite")
+    star = load(spark, song_records(spark, data_dir), log_events(spark, data_dir), f"{root}/star")
+    frames = star.frames()
+    report = quality.run_check_suite(spark, frames, quality.STAR_CHECKS)
+    table = ParquetTable(spark, f"{root}/check_report")
+    table.overwrite(report)
+    written = table.read()
+    quality.enforce(written, "quality suite")
+    return written

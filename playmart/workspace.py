@@ -9,6 +9,7 @@ write into each other's files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,16 +18,24 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises when unset."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    When it is unset and Spark runs in local mode (a single machine, as in
+    tests), a new private folder is created and set; on a cluster an unset
+    folder is an error, because a machine-local folder is not shared.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; name a shared folder for job output "
-            "and checkpoints in the session configuration"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; name a shared folder for job output "
+                "and checkpoints in the session configuration"
+            )
+        root = tempfile.mkdtemp(prefix="playmart-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     return root.rstrip("/")
 
 
