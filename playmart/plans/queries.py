@@ -439,3 +439,10 @@ def quality_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     written = table.read()
     quality.enforce(written, "quality suite")
     return written
+
+
+def churn_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn risk per user from a model fitted on the log (label: a cancellation confirmation)."""
+    from playmart.operators.churn import churn_risk_model as fit
+
+    return fit(log_events(spark, data_dir)).scores
