@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.time import elapsed_minutes, epoch_ms_to_second
+from playmart.operators import dims, facts
 from playmart.operators.dims import artist_dim_distinct, artist_dim_first, song_dim_nonnull, user_dim_distinct
 from playmart.operators.events import filter_plays, first_per_key, with_user_id
 from playmart.operators.facts import keyed_songplays, match_lookup
@@ -135,3 +136,54 @@ FROM ranked r JOIN sessions s USING (user_id)
 WHERE r.rn = 1
 ORDER BY unique_sessions DESC, user_id
 """
+
+MOST_PLAYED_ARTISTS_SQL = f"""
+WITH fact AS ({facts.SONGPLAYS_LOOKUP_FACT_SQL}),
+names AS (
+    SELECT artist_id, artist_name AS name FROM (
+        SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY file_name) AS rn FROM song_records
+    ) WHERE rn = 1
+)
+SELECT f.artist_id, n.name, count(DISTINCT f.session_id) AS unique_session_listens
+FROM fact f JOIN names n USING (artist_id)
+WHERE f.artist_id IS NOT NULL
+GROUP BY f.artist_id, n.name
+ORDER BY unique_session_listens DESC, artist_id
+"""
+
+AVG_SESSION_LENGTH_BY_TIER_SQL = f"""
+WITH fact AS ({facts.KEYED_SONGPLAYS_SQL}),
+groups AS (
+    SELECT level, date_sub('minute', min(start_time), max(start_time)) AS minutes
+    FROM fact GROUP BY session_id, user_id, level
+)
+SELECT level AS product_tier, avg(minutes) AS average_session_length FROM groups GROUP BY level
+"""
+
+USERS_BY_GENDER_AND_TIER_SQL = f"""
+SELECT count(DISTINCT user_id) AS number_users, gender, level
+FROM ({dims.USER_DIM_DISTINCT_SQL})
+GROUP BY gender, level
+ORDER BY number_users DESC
+"""
+
+ACTIVITY_BY_WEEKDAY_SQL = """
+WITH plays AS (SELECT * FROM log_events WHERE page = 'NextSong'),
+fact AS (
+    SELECT p.*, s.song_id FROM plays p
+    LEFT JOIN song_records s ON p.song = s.title AND p.artist = s.artist_name
+)
+SELECT CAST(dayofweek(make_timestamp((ts // 1000) * 1000000)) AS INTEGER) AS weekday,
+       count(*) AS number_song_plays,
+       count(DISTINCT TRY_CAST(NULLIF(userId, '') AS INTEGER)) AS number_users,
+       count(DISTINCT sessionId) AS number_sessions
+FROM fact GROUP BY 1
+"""
+
+SONGS_BY_ARTIST_AND_YEAR_SQL = f"""
+SELECT a.artist_id, a.name AS artist_name, s.year AS song_year, count(DISTINCT s.song_id) AS number_songs
+FROM ({dims.ARTIST_DIM_DISTINCT_SQL}) a
+JOIN ({dims.SONG_DIM_NONNULL_SQL}) s ON a.artist_id = s.artist_id
+WHERE s.year >= 2010
+GROUP BY 1, 2, 3
+"""

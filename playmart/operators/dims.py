@@ -135,3 +135,73 @@ def time_dim_from_events(events: DataFrame) -> DataFrame:
 def time_dim_from_fact(fact: DataFrame, first_day: str = "sunday") -> DataFrame:
     """A calendar row per fact row, from its ``start_time``."""
     return time_rows("start_time", fact, first_day).select(*TIME_COLUMNS)
+
+
+# -- reference SQL (DuckDB) stating what each dimension holds ----------------------
+
+_PLAY_USERS = """
+    SELECT TRY_CAST(NULLIF(userId, '') AS INTEGER) AS user_id, firstName, lastName, gender, level,
+           ts, sessionId, itemInSession
+    FROM log_events WHERE page = 'NextSong'
+"""
+
+USER_DIM_FIRST_SQL = f"""
+WITH p AS ({_PLAY_USERS}), r AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY user_id
+        ORDER BY ts, sessionId, itemInSession, firstName NULLS FIRST, lastName NULLS FIRST,
+                 gender NULLS FIRST, level NULLS FIRST) AS rn
+    FROM p WHERE user_id IS NOT NULL
+)
+SELECT user_id, firstName AS first_name, lastName AS last_name, gender, level FROM r WHERE rn = 1
+"""
+
+USER_DIM_DISTINCT_SQL = f"""
+SELECT DISTINCT user_id, firstName AS first_name, lastName AS last_name, gender, level FROM ({_PLAY_USERS})
+"""
+
+SONG_DIM_FIRST_SQL = """
+SELECT song_id, title, artist_id, year, duration FROM (
+    SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY file_name) AS rn
+    FROM song_records WHERE song_id IS NOT NULL
+) WHERE rn = 1
+"""
+
+SONG_DIM_DISTINCT_SQL = "SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_records"
+
+SONG_DIM_NONNULL_SQL = "SELECT song_id, title, artist_id, year, duration FROM song_records WHERE song_id IS NOT NULL"
+
+ARTIST_DIM_FIRST_SQL = """
+SELECT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude,
+       artist_longitude AS longitude
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY file_name) AS rn
+    FROM song_records WHERE artist_id IS NOT NULL
+) WHERE rn = 1
+"""
+
+ARTIST_DIM_DISTINCT_SQL = """
+SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude,
+       artist_longitude AS longitude
+FROM song_records WHERE artist_id IS NOT NULL
+"""
+
+
+def calendar_sql(source: str, first_day: str) -> str:
+    """Calendar columns over ``source`` (a query with a ``start_time`` column)."""
+    weekday = "isodow(start_time) - 1" if first_day == "monday" else "dayofweek(start_time)"
+    return f"""
+SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INTEGER) AS day,
+       CAST(week(start_time) AS INTEGER) AS week, CAST(month(start_time) AS INTEGER) AS month,
+       CAST(year(start_time) AS INTEGER) AS year, CAST({weekday} AS INTEGER) AS weekday
+FROM ({source})
+"""
+
+
+TIME_DIM_FROM_PLAYS_SQL = calendar_sql(
+    "SELECT make_timestamp(ts * 1000) AS start_time FROM log_events WHERE page = 'NextSong'", "monday"
+)
+
+TIME_DIM_FROM_EVENTS_SQL = calendar_sql(
+    "SELECT make_timestamp((ts // 1000) * 1000000) AS start_time FROM log_events", "sunday"
+)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from playmart.functions.casts import to_whole_number
 from playmart.functions.keys import key_md5, key_monotonic, key_sequence
 from playmart.functions.time import epoch_ms_to_second, epoch_ms_to_timestamp
-from playmart.operators.dims import artist_dim_first, song_dim_first
+from playmart.operators.dims import artist_dim_first, calendar_sql, song_dim_first
 from playmart.operators.events import filter_plays, first_per_key, with_user_id
 from playmart.schemas import SONGPLAYS_COLUMNS
 
@@ -161,3 +161,65 @@ def songplays_matched(events: DataFrame, song_records: DataFrame) -> DataFrame:
     rows = _finish(matched, start, F.lit(None).cast("long")).drop("songplay_id")
     rows = rows.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
     return key_monotonic(rows).select(*SONGPLAYS_COLUMNS, "year", "month")
+
+
+# -- reference SQL (DuckDB) stating what each fact holds ----------------------------
+
+# The exact-match catalogue: first record per song id and per artist id by file
+# name; the smallest song id per (title, artist name, duration).
+LOOKUP_CATALOG_CTE = """
+first_songs AS (
+    SELECT song_id, title, artist_id, duration FROM (
+        SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY file_name) AS rn
+        FROM song_records WHERE song_id IS NOT NULL) WHERE rn = 1
+), first_artists AS (
+    SELECT artist_id, artist_name AS name FROM (
+        SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY file_name) AS rn
+        FROM song_records WHERE artist_id IS NOT NULL) WHERE rn = 1
+), catalog AS (
+    SELECT c.title, c.name, c.duration, c.song_id, s.artist_id
+    FROM (SELECT s.title, a.name, s.duration, min(s.song_id) AS song_id
+          FROM first_songs s JOIN first_artists a USING (artist_id) GROUP BY 1, 2, 3) c
+    JOIN first_songs s USING (song_id)
+)"""
+
+
+def _lookup_fact_sql(plays: str) -> str:
+    return f"""
+WITH {LOOKUP_CATALOG_CTE}, plays AS ({plays})
+SELECT md5(CAST(p.sessionId AS VARCHAR) || strftime(make_timestamp(p.ts * 1000), '%Y-%m-%d %H:%M:%S.%g'))
+           AS songplay_id,
+       make_timestamp(p.ts * 1000) AS start_time,
+       TRY_CAST(NULLIF(p.userId, '') AS INTEGER) AS user_id, p.level, c.song_id, c.artist_id,
+       p.sessionId AS session_id, p.location, p.userAgent AS user_agent
+FROM plays p LEFT JOIN catalog c ON p.song = c.title AND p.artist = c.name AND p.length = c.duration
+"""
+
+
+SONGPLAYS_LOOKUP_FACT_SQL = _lookup_fact_sql("SELECT * FROM log_events WHERE page = 'NextSong'")
+
+# One play per (session, millisecond): the first by itemInSession, then file name.
+KEYED_PLAYS_SQL = """
+SELECT * FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY sessionId, ts
+        ORDER BY itemInSession, file_name, userId NULLS FIRST, level NULLS FIRST, location NULLS FIRST,
+                 userAgent NULLS FIRST, song NULLS FIRST, artist NULLS FIRST, length NULLS FIRST) AS rn
+    FROM log_events WHERE page = 'NextSong'
+) WHERE rn = 1
+"""
+
+KEYED_SONGPLAYS_SQL = _lookup_fact_sql(KEYED_PLAYS_SQL)
+
+SONGPLAYS_HASHED_FACT_SQL = """
+WITH plays AS (SELECT * FROM log_events WHERE page = 'NextSong')
+SELECT md5(CAST(p.sessionId AS VARCHAR) || strftime(make_timestamp((p.ts // 1000) * 1000000), '%Y-%m-%d %H:%M:%S'))
+           AS songplay_id,
+       make_timestamp((p.ts // 1000) * 1000000) AS start_time,
+       TRY_CAST(NULLIF(p.userId, '') AS INTEGER) AS user_id, p.level, s.song_id, s.artist_id,
+       p.sessionId AS session_id, p.location, p.userAgent AS user_agent
+FROM plays p LEFT JOIN song_records s
+  ON p.song = s.title AND p.artist = s.artist_name AND trunc(p.length) = trunc(s.duration)
+"""
+
+TIME_DIM_FROM_FACT_SQL = calendar_sql(f"SELECT start_time FROM ({SONGPLAYS_HASHED_FACT_SQL})", "sunday")

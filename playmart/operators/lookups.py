@@ -150,3 +150,64 @@ def consolidation_counts(event_csv_rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows_before"),
         F.count(F.when(F.col("artist") != "", 1)).alias("rows_after"),
     )
+
+
+# -- reference SQL (DuckDB) stating what each lookup table holds --------------------
+
+_TYPED_EXTRACT = """
+    SELECT file_name, row_no, artist AS artist_name, song AS song_title, firstName AS user_first_name,
+           lastName AS user_last_name,
+           TRY_CAST(NULLIF(itemInSession, '') AS INTEGER) AS item_in_session,
+           TRY_CAST(NULLIF(sessionId, '') AS BIGINT) AS session_id,
+           TRY_CAST(NULLIF(userId, '') AS INTEGER) AS user_id,
+           TRY_CAST(NULLIF(length, '') AS DOUBLE) AS song_length
+    FROM event_csv_rows WHERE artist <> ''
+"""
+
+
+def _last_row_sql(keys: str, cols: str) -> str:
+    return f"""
+SELECT {keys}, {cols} FROM (
+    SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY file_name DESC, row_no DESC) AS rn
+    FROM ({_TYPED_EXTRACT}) WHERE {" AND ".join(k.strip() + " IS NOT NULL" for k in keys.split(","))}
+) WHERE rn = 1
+"""
+
+
+PLAYS_BY_SESSION_SQL = _last_row_sql("session_id, item_in_session", "artist_name, song_title, song_length")
+PLAYS_BY_USER_SESSION_SQL = _last_row_sql(
+    "user_id, session_id, item_in_session", "artist_name, song_title, user_first_name, user_last_name"
+)
+LISTENERS_BY_SONG_SQL = _last_row_sql("song_title, user_id", "user_first_name, user_last_name")
+
+SONG_AT_SESSION_ITEM_SQL = f"""
+WITH t AS ({PLAYS_BY_SESSION_SQL}),
+s AS (SELECT max(session_id) AS session_id FROM t),
+i AS (SELECT min(item_in_session) AS item_in_session FROM t JOIN s USING (session_id))
+SELECT artist_name, song_title, song_length FROM t JOIN s USING (session_id) JOIN i USING (item_in_session)
+"""
+
+USER_SESSION_PLAYLIST_SQL = f"""
+WITH t AS ({PLAYS_BY_USER_SESSION_SQL}),
+s AS (SELECT max(session_id) AS session_id FROM t WHERE user_id = 9)
+SELECT artist_name, song_title, item_in_session, user_first_name, user_last_name
+FROM t JOIN s USING (session_id) WHERE user_id = 9 ORDER BY item_in_session
+"""
+
+LISTENERS_OF_SONG_SQL = f"""
+WITH t AS ({LISTENERS_BY_SONG_SQL}),
+top AS (SELECT song_title FROM t GROUP BY song_title ORDER BY count(*) DESC, song_title LIMIT 1)
+SELECT user_first_name, user_last_name FROM t JOIN top USING (song_title) ORDER BY user_id
+"""
+
+CONSOLIDATION_ROW_COUNTS_SQL = """
+SELECT count(DISTINCT file_name) AS files, count(*) AS rows_before,
+       count(*) FILTER (WHERE artist <> '') AS rows_after
+FROM event_csv_rows
+"""
+
+_EXTRACT_COLUMNS = "artist, firstName, gender, itemInSession, lastName, length, level, location, sessionId, song, userId"
+
+EVENT_CSV_CONSOLIDATE_SQL = f"SELECT file_name, row_no, {_EXTRACT_COLUMNS} FROM event_csv_rows WHERE artist <> ''"
+
+EXTRACT_CSV_ROUNDTRIP_SQL = f"SELECT {_EXTRACT_COLUMNS} FROM event_csv_rows WHERE artist <> ''"

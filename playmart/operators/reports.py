@@ -185,13 +185,14 @@ def user_level_history(events: DataFrame) -> DataFrame:
         "user_id", "ts", "sessionId", "itemInSession", "level"
     )
     rows = rows.withColumn("_chunk", F.floor(F.col("ts") / 3_600_000))
-    order = ["ts", "sessionId", "itemInSession"]
+    # level last breaks ties between events of one instant, so the order is total
+    order = ["ts", "sessionId", "itemInSession", "level"]
     in_chunk = Window.partitionBy("user_id", "_chunk").orderBy(*order)
     ranked = rows.withColumn("_rn", F.row_number().over(in_chunk)).withColumn(
         "_prev", F.lag("level").over(in_chunk)
     )
     chunks = rows.groupBy("user_id", "_chunk").agg(
-        F.count(F.lit(1)).alias("_n"), F.max(F.struct(*order, "level")).alias("_last")
+        F.count(F.lit(1)).alias("_n"), F.max(F.struct(*order)).alias("_last")
     )
     by_chunk = Window.partitionBy("user_id").orderBy("_chunk")
     chunks = chunks.select(
@@ -214,3 +215,128 @@ def user_level_history(events: DataFrame) -> DataFrame:
         "level",
         (F.coalesce(F.lead("_pos").over(by_start), F.col("_total") + 1) - F.col("_pos")).cast("long").alias("events"),
     )
+
+
+# -- reference SQL (DuckDB) stating what each report returns ------------------------
+
+_PLAYS = "(SELECT * FROM log_events WHERE page = 'NextSong')"
+_UID = "TRY_CAST(NULLIF(userId, '') AS INTEGER)"
+_DAY = "CAST(make_timestamp(ts * 1000) AS DATE)"
+
+DUPLICATE_EVENT_REPORT_SQL = """
+WITH a AS (SELECT file_name, count(*) AS n FROM log_events GROUP BY file_name),
+d AS (SELECT file_name, count(*) AS n FROM (SELECT DISTINCT * FROM log_events) GROUP BY file_name)
+SELECT a.file_name, a.n AS rows, d.n AS distinct_rows, a.n - d.n AS repeated_rows FROM a JOIN d USING (file_name)
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH r AS (
+    SELECT CAST(NULLIF(regexp_extract(file_name, '(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1), '') AS DATE) AS file_day,
+           {_DAY} AS event_day
+    FROM log_events
+)
+SELECT file_day, CAST(datediff('day', event_day, file_day) AS INTEGER) AS days_late, count(*) AS rows
+FROM r GROUP BY 1, 2
+"""
+
+PAGE_STATUS_DAILY_SQL = f"""
+SELECT {_DAY} AS day, page, method, status, count(*) AS requests,
+       count(DISTINCT NULLIF(userId, '')) AS users, count(*) FILTER (WHERE auth <> 'Logged In') AS logged_out
+FROM log_events GROUP BY 1, 2, 3, 4
+"""
+
+DAILY_ACTIVE_USERS_SQL = f"""
+SELECT {_DAY} AS day, count(*) AS plays, count(DISTINCT {_UID}) AS listeners,
+       count(DISTINCT CASE WHEN level = 'paid' THEN {_UID} END) AS paid_listeners,
+       count(DISTINCT sessionId) AS sessions
+FROM {_PLAYS} GROUP BY 1
+"""
+
+HOURLY_PLAYS_BY_TIER_SQL = f"""
+SELECT CAST(hour(make_timestamp(ts * 1000)) AS INTEGER) AS hour, level, count(*) AS plays,
+       count(DISTINCT NULLIF(userId, '')) AS listeners
+FROM {_PLAYS} GROUP BY 1, 2
+"""
+
+LISTENING_TIME_PER_USER_MONTH_SQL = f"""
+SELECT {_UID} AS user_id, CAST(year(make_timestamp(ts * 1000)) AS INTEGER) AS year,
+       CAST(month(make_timestamp(ts * 1000)) AS INTEGER) AS month, count(*) AS plays, sum(length) AS listened_seconds
+FROM (SELECT DISTINCT * FROM log_events WHERE page = 'NextSong')
+WHERE {_UID} IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+ARTIST_MONTHLY_LISTENERS_SQL = f"""
+SELECT artist, CAST(year(make_timestamp(ts * 1000)) AS INTEGER) AS year,
+       CAST(month(make_timestamp(ts * 1000)) AS INTEGER) AS month,
+       count(DISTINCT NULLIF(userId, '')) AS listeners, count(*) AS plays
+FROM {_PLAYS} WHERE artist IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+REGION_PLAY_COUNTS_SQL = f"""
+SELECT trim(regexp_extract(location, '([^,]*)$', 1)) AS region, count(*) AS plays,
+       count(DISTINCT NULLIF(userId, '')) AS listeners
+FROM {_PLAYS} WHERE location IS NOT NULL GROUP BY 1
+"""
+
+USER_PLATFORM_SHARE_SQL = f"""
+SELECT CASE WHEN userAgent IS NULL THEN 'unknown'
+            WHEN contains(userAgent, 'iPhone') THEN 'iPhone'
+            WHEN contains(userAgent, 'Android') THEN 'Android'
+            WHEN contains(userAgent, 'Windows') THEN 'Windows'
+            WHEN contains(userAgent, 'Macintosh') THEN 'Macintosh'
+            WHEN contains(userAgent, 'Linux') THEN 'Linux'
+            ELSE 'other' END AS platform,
+       count(*) AS plays, count(DISTINCT NULLIF(userId, '')) AS listeners
+FROM {_PLAYS} GROUP BY 1
+"""
+
+TOP_SONGS_PER_DAY_SQL = f"""
+WITH c AS (SELECT {_DAY} AS day, song, artist, count(*) AS plays FROM {_PLAYS} GROUP BY 1, 2, 3),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY day ORDER BY plays DESC) AS INTEGER) AS rank FROM c)
+SELECT day, song, artist, plays, rank FROM r WHERE rank <= 3
+"""
+
+USER_FIRST_LAST_SEEN_SQL = f"""
+SELECT {_UID} AS user_id,
+       make_timestamp(CAST(trunc(min(registration) * 1000) AS BIGINT)) AS registered_at,
+       make_timestamp(min(ts) * 1000) AS first_seen, make_timestamp(max(ts) * 1000) AS last_seen,
+       count(DISTINCT {_DAY}) AS active_days
+FROM log_events WHERE {_UID} IS NOT NULL GROUP BY 1
+"""
+
+REGISTRATION_COHORTS_SQL = f"""
+WITH u AS (
+    SELECT {_UID} AS user_id, min(registration) AS reg, bool_or(page = 'NextSong') AS played,
+           bool_or(level = 'paid') AS paid
+    FROM log_events WHERE {_UID} IS NOT NULL GROUP BY 1
+)
+SELECT CAST(date_trunc('month', make_timestamp(CAST(trunc(reg * 1000) AS BIGINT))) AS DATE) AS cohort_month,
+       count(*) AS users, count(*) FILTER (WHERE played) AS listeners, count(*) FILTER (WHERE paid) AS paid_users
+FROM u WHERE reg IS NOT NULL GROUP BY 1
+"""
+
+SESSION_SUMMARY_SQL = f"""
+SELECT sessionId AS session_id, min({_UID}) AS user_id,
+       make_timestamp(min(ts) * 1000) AS start_time, make_timestamp(max(ts) * 1000) AS end_time,
+       count(DISTINCT itemInSession) AS events,
+       count(DISTINCT CASE WHEN page = 'NextSong' THEN itemInSession END) AS plays,
+       sum(CASE WHEN page = 'NextSong' THEN length END) AS listened_seconds,
+       coalesce(bool_or(level = 'paid'), false) AS paid
+FROM (SELECT DISTINCT * FROM log_events) GROUP BY sessionId
+"""
+
+USER_LEVEL_HISTORY_SQL = f"""
+WITH e AS (SELECT {_UID} AS user_id, ts, sessionId, itemInSession, level FROM log_events),
+o AS (
+    SELECT *, row_number() OVER w AS pos, lag(level) OVER w AS prev
+    FROM e WHERE user_id IS NOT NULL
+    WINDOW w AS (PARTITION BY user_id ORDER BY ts, sessionId, itemInSession, level)
+),
+s AS (SELECT user_id, ts, level, pos FROM o WHERE prev IS NULL OR prev <> level),
+t AS (SELECT user_id, count(*) AS n FROM o GROUP BY user_id)
+SELECT s.user_id, make_timestamp(s.ts * 1000) AS valid_from,
+       make_timestamp(lead(s.ts) OVER w * 1000) AS valid_to, s.level,
+       coalesce(lead(s.pos) OVER w, t.n + 1) - s.pos AS events
+FROM s JOIN t USING (user_id)
+WINDOW w AS (PARTITION BY s.user_id ORDER BY s.pos)
+"""

@@ -97,3 +97,23 @@ def checked_refresh_run(
     if strict:
         quality.enforce(report_table.read(), "refresh")
     return result
+
+
+# Reference SQL (DuckDB): the refresh's check report.
+CHECKED_REFRESH_RUN_SQL = """
+WITH users AS (
+    SELECT DISTINCT TRY_CAST(NULLIF(userId, '') AS INTEGER) AS user_id, firstName, lastName, gender, level
+    FROM log_events WHERE page = 'NextSong'
+),
+songs AS (SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_records),
+r AS (
+    SELECT 'users' AS check_table, 'user_id' AS check_column, 'Null' AS check_type,
+           count(*) FILTER (WHERE user_id IS NULL) AS observed FROM users
+    UNION ALL SELECT 'users', 'user_id', 'Records', count(DISTINCT user_id) FROM users
+    UNION ALL SELECT 'songs', 'song_id', 'Null', count(*) FILTER (WHERE song_id IS NULL) FROM songs
+    UNION ALL SELECT 'songs', 'song_id', 'Records', count(DISTINCT song_id) FROM songs
+)
+SELECT check_table, check_column, check_type, observed,
+       CASE WHEN check_type = 'Null' THEN observed = 0 ELSE observed > 0 END AS passed
+FROM r
+"""

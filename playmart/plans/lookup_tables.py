@@ -84,3 +84,7 @@ def load_lookup_tables(spark: SparkSession, event_csv_rows: DataFrame, root: str
 def write_clustered(df: DataFrame, path: str, table: str) -> None:
     pk, ck = lookups.LOOKUP_LAYOUT[table]
     sink_clustered(df, path, pk, ck)
+
+
+# Reference SQL (DuckDB): the plays_by_user_session table a lookup-tables load writes.
+LOOKUP_TABLES_LOAD_SQL = lookups.PLAYS_BY_USER_SESSION_SQL

@@ -37,3 +37,18 @@ def _escape(text: str) -> str:
     import re
 
     return re.escape(text)
+
+
+# Reference SQL (DuckDB): files and records per source.
+INPUT_FILE_INVENTORY_SQL = """
+WITH f AS (
+    SELECT 'song_records' AS source, file_name FROM song_records
+    UNION ALL SELECT 'log_events', file_name FROM log_events
+    UNION ALL SELECT 'event_csv_rows', file_name FROM event_csv_rows
+    UNION ALL SELECT 'log_lines', file_name FROM log_lines
+)
+SELECT source, file_name,
+       CAST(NULLIF(regexp_extract(file_name, '(\\d{4}-\\d{2}-\\d{2})', 1), '') AS DATE) AS file_day,
+       count(*) AS records
+FROM f GROUP BY source, file_name
+"""
