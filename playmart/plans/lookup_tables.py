@@ -22,7 +22,7 @@ class Consolidation:
 
 
 def consolidate_event_csv(event_csv_rows: DataFrame, extract_path: str) -> Consolidation:
-    """Write the 11-column play extract as quoted CSV, counting records in and out during the write.
+    """Write the 11-column play extract as quoted CSV (replacing an earlier extract), counting records in and out.
 
     The counts are observed while the extract is written, so they cost no
     extra pass over the export.
@@ -33,7 +33,7 @@ def consolidate_event_csv(event_csv_rows: DataFrame, extract_path: str) -> Conso
         F.count(F.lit(1)).alias("rows_before"),
         F.count(F.when(F.col("artist") != "", 1)).alias("rows_after"),
     )
-    sink_csv_quoted(lookups.play_extract(counted, lineage=False), extract_path)
+    sink_csv_quoted(lookups.play_extract(counted, lineage=False), extract_path, mode="overwrite")
     stats = obs.get
     files = event_csv_rows.select("file_name").distinct().count()
     return Consolidation(extract_path, int(stats["rows_before"]), int(stats["rows_after"]), int(files))

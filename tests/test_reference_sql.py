@@ -1,0 +1,91 @@
+"""Queries against their reference SQL, run by DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import pytest
+from conftest import duck_rows, rows_of
+
+from playmart.operators import analytics, approx, catalogue, dims, facts, lookups, quality, reports
+from playmart.plans import checked_refresh, keyed_star, lookup_tables, staging
+from playmart.plans import queries as q
+from playmart.sources import inventory
+
+CASES = {
+    "user_dim_first": (q.user_dim_first, dims.USER_DIM_FIRST_SQL),
+    "user_dim_distinct": (q.user_dim_distinct, dims.USER_DIM_DISTINCT_SQL),
+    "song_dim_first": (q.song_dim_first, dims.SONG_DIM_FIRST_SQL),
+    "song_dim_distinct": (q.song_dim_distinct, dims.SONG_DIM_DISTINCT_SQL),
+    "song_dim_nonnull": (q.song_dim_nonnull, dims.SONG_DIM_NONNULL_SQL),
+    "artist_dim_first": (q.artist_dim_first, dims.ARTIST_DIM_FIRST_SQL),
+    "artist_dim_distinct": (q.artist_dim_distinct, dims.ARTIST_DIM_DISTINCT_SQL),
+    "time_dim_from_plays": (q.time_dim_from_plays, dims.TIME_DIM_FROM_PLAYS_SQL),
+    "time_dim_from_events": (q.time_dim_from_events, dims.TIME_DIM_FROM_EVENTS_SQL),
+    "time_dim_from_fact": (q.time_dim_from_fact, facts.TIME_DIM_FROM_FACT_SQL),
+    "songplays_lookup_fact": (q.songplays_lookup_fact, facts.SONGPLAYS_LOOKUP_FACT_SQL),
+    "songplays_hashed_fact": (q.songplays_hashed_fact, facts.SONGPLAYS_HASHED_FACT_SQL),
+    "most_active_users": (q.most_active_users, analytics.MOST_ACTIVE_USERS_SQL),
+    "most_played_artists": (q.most_played_artists, analytics.MOST_PLAYED_ARTISTS_SQL),
+    "avg_session_length_by_tier": (q.avg_session_length_by_tier, analytics.AVG_SESSION_LENGTH_BY_TIER_SQL),
+    "users_by_gender_and_tier": (q.users_by_gender_and_tier, analytics.USERS_BY_GENDER_AND_TIER_SQL),
+    "activity_by_weekday": (q.activity_by_weekday, analytics.ACTIVITY_BY_WEEKDAY_SQL),
+    "songs_by_artist_and_year": (q.songs_by_artist_and_year, analytics.SONGS_BY_ARTIST_AND_YEAR_SQL),
+    "plays_by_session_table": (q.plays_by_session_table, lookups.PLAYS_BY_SESSION_SQL),
+    "listeners_by_song_table": (q.listeners_by_song_table, lookups.LISTENERS_BY_SONG_SQL),
+    "song_at_session_item": (q.song_at_session_item, lookups.SONG_AT_SESSION_ITEM_SQL),
+    "user_session_playlist": (q.user_session_playlist, lookups.USER_SESSION_PLAYLIST_SQL),
+    "listeners_of_song": (q.listeners_of_song, lookups.LISTENERS_OF_SONG_SQL),
+    "consolidation_row_counts": (q.consolidation_row_counts, lookups.CONSOLIDATION_ROW_COUNTS_SQL),
+    "event_csv_consolidate": (q.event_csv_consolidate, lookups.EVENT_CSV_CONSOLIDATE_SQL),
+    "extract_csv_roundtrip": (q.extract_csv_roundtrip, lookups.EXTRACT_CSV_ROUNDTRIP_SQL),
+    "duplicate_event_report": (q.duplicate_event_report, reports.DUPLICATE_EVENT_REPORT_SQL),
+    "late_arrival_report": (q.late_arrival_report, reports.LATE_ARRIVAL_REPORT_SQL),
+    "page_status_daily": (q.page_status_daily, reports.PAGE_STATUS_DAILY_SQL),
+    "daily_active_users": (q.daily_active_users, reports.DAILY_ACTIVE_USERS_SQL),
+    "hourly_plays_by_tier": (q.hourly_plays_by_tier, reports.HOURLY_PLAYS_BY_TIER_SQL),
+    "listening_time_per_user_month": (q.listening_time_per_user_month, reports.LISTENING_TIME_PER_USER_MONTH_SQL),
+    "artist_monthly_listeners": (q.artist_monthly_listeners, reports.ARTIST_MONTHLY_LISTENERS_SQL),
+    "region_play_counts": (q.region_play_counts, reports.REGION_PLAY_COUNTS_SQL),
+    "user_platform_share": (q.user_platform_share, reports.USER_PLATFORM_SHARE_SQL),
+    "top_songs_per_day": (q.top_songs_per_day, reports.TOP_SONGS_PER_DAY_SQL),
+    "user_first_last_seen": (q.user_first_last_seen, reports.USER_FIRST_LAST_SEEN_SQL),
+    "registration_cohorts": (q.registration_cohorts, reports.REGISTRATION_COHORTS_SQL),
+    "session_summary": (q.session_summary, reports.SESSION_SUMMARY_SQL),
+    "user_level_history": (q.user_level_history, reports.USER_LEVEL_HISTORY_SQL),
+    "duplicate_song_ids": (q.duplicate_song_ids, catalogue.DUPLICATE_SONG_IDS_SQL),
+    "catalogue_twin_songs": (q.catalogue_twin_songs, catalogue.CATALOGUE_TWIN_SONGS_SQL),
+    "artist_version_conflicts": (q.artist_version_conflicts, catalogue.ARTIST_VERSION_CONFLICTS_SQL),
+    "unmatched_play_report": (q.unmatched_play_report, catalogue.UNMATCHED_PLAY_REPORT_SQL),
+    "null_key_check": (q.null_key_check, quality.NULL_KEY_CHECK_SQL),
+    "has_records_check": (q.has_records_check, quality.HAS_RECORDS_CHECK_SQL),
+    "unique_key_check": (q.unique_key_check, quality.UNIQUE_KEY_CHECK_SQL),
+    "constraint_enforcement": (q.constraint_enforcement, quality.CONSTRAINT_ENFORCEMENT_SQL),
+    "quality_check_suite": (q.quality_check_suite, quality.QUALITY_CHECK_SUITE_SQL),
+    "approx_top_songs": (q.approx_top_songs, approx.TOP_SONGS_EXACT_SQL),
+    "keyed_star_load": (q.keyed_star_load, keyed_star.KEYED_STAR_LOAD_SQL),
+    "lookup_tables_load": (q.lookup_tables_load, lookup_tables.LOOKUP_TABLES_LOAD_SQL),
+    "run_day_stage": (q.run_day_stage, staging.RUN_DAY_STAGE_SQL),
+    "checked_refresh_run": (q.checked_refresh_run, checked_refresh.CHECKED_REFRESH_RUN_SQL),
+    "input_file_inventory": (q.input_file_inventory, inventory.INPUT_FILE_INVENTORY_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, odd_dir, name):
+    query, sql = CASES[name]
+    assert rows_of(query(spark, odd_dir)) == duck_rows(sql, odd_dir)
+
+
+@pytest.mark.parametrize("name", ["most_active_users", "songplays_lookup_fact", "user_level_history", "keyed_star_load"])
+def test_matches_reference_sql_at_scale(spark, sf_dir, name):
+    query, sql = CASES[name]
+    assert rows_of(query(spark, sf_dir)) == duck_rows(sql, sf_dir)
+
+
+def test_ranked_queries_are_ordered(spark, sf_dir):
+    users = q.most_active_users(spark, sf_dir).collect()
+    assert [(-r.unique_sessions, r.user_id) for r in users] == sorted((-r.unique_sessions, r.user_id) for r in users)
+    artists = q.most_played_artists(spark, sf_dir).collect()
+    keys = [(-r.unique_session_listens, r.artist_id) for r in artists]
+    assert keys == sorted(keys)
+    playlist = q.user_session_playlist(spark, sf_dir).collect()
+    assert [r.item_in_session for r in playlist] == sorted(r.item_in_session for r in playlist)
