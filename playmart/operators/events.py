@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.casts import user_id_int
@@ -27,28 +27,30 @@ def non_empty(c: str) -> Column:
     return F.when(F.col(c) != "", F.col(c))
 
 
-def _pick(df: DataFrame, keys: Sequence[str], order: Sequence, cols: Sequence[str], agg) -> DataFrame:
+def _pick(df: DataFrame, keys: Sequence[str], order: Sequence, cols: Sequence[str], last: bool) -> DataFrame:
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    packed = F.struct(
-        *[c.alias(f"_o{i}") for i, c in enumerate(order_cols)],
-        *[F.col(c).alias(f"_p{i}") for i, c in enumerate(cols)],
-    )
-    picked = df.groupBy(*keys).agg(agg(packed).alias("_row"))
-    return picked.select(*keys, *[F.col(f"_row._p{i}").alias(c) for i, c in enumerate(cols)])
+    tie_break = [F.col(c) for c in cols if c not in keys]
+    if last:
+        ordering = [c.desc_nulls_last() for c in order_cols + tie_break]
+    else:
+        ordering = [c.asc_nulls_first() for c in order_cols + tie_break]
+    w = Window.partitionBy(*keys).orderBy(*ordering)
+    ranked = df.withColumn("_rank", F.row_number().over(w))
+    return ranked.where(F.col("_rank") == 1).select(*keys, *cols)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence, cols: Sequence[str]) -> DataFrame:
     """One row per key: the values of ``cols`` from the row that sorts first by ``order``.
 
-    Written as a ``min`` over a struct rather than a ``row_number`` window, so
-    Spark combines rows map-side before the shuffle: a key that holds a third
-    of all rows still sends one row per map task, not all of its rows to one
-    task.  Ties on ``order`` are broken by the payload values, so the pick is
-    deterministic.
+    Written as ``row_number() = 1`` over the key, which Spark plans with a
+    partial group limit before the shuffle: every map task keeps only its
+    first row per key, so a key that holds a third of all rows still sends
+    one row per task, not all of its rows to one task.  Ties on ``order``
+    are broken by the payload values, so the pick is deterministic.
     """
-    return _pick(df, keys, order, cols, F.min)
+    return _pick(df, keys, order, cols, last=False)
 
 
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence, cols: Sequence[str]) -> DataFrame:
     """One row per key from the row that sorts last by ``order`` (see ``first_per_key``)."""
-    return _pick(df, keys, order, cols, F.max)
+    return _pick(df, keys, order, cols, last=True)
