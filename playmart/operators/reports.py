@@ -27,10 +27,12 @@ def file_day(file_name="file_name"):
 def duplicate_event_report(events: DataFrame) -> DataFrame:
     """Per log file: rows, distinct rows (all columns, nulls equal) and repeated rows.
 
-    The log is shuffled once on the file name; both aggregates then run on
-    that partitioning without a second exchange.
+    Two grouped aggregates, each combined map-side: first per distinct row
+    (so a row delivered many times ships once per task), then per file (so a
+    very large file ships one partial count per task).  Shuffling the log on
+    the file name instead would put all rows of the largest file in one task.
     """
-    per_row = events.repartition("file_name").groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_n"))
     return per_row.groupBy("file_name").agg(
         F.sum("_n").cast("long").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

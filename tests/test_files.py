@@ -82,3 +82,47 @@ def test_quoted_csv_round_trip_keeps_text(spark):
     assert text.startswith('"artist","firstName"')
     back = read_csv_quoted(spark, path, EXTRACT_FIELDS)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(v) for v in values)
+
+
+def test_lines_keep_their_position_and_blank_lines(spark):
+    from playmart.sources.files import read_lines_with_position
+
+    root = _scratch()
+    # lines made up for the test, with blank lines inside and at the end
+    _write(os.path.join(root, "log_data/a.json"), "first\n\n third\n\n")
+    _write(os.path.join(root, "log_data/b.json"), "only")
+    _write(os.path.join(root, "notes.txt"), "skipped\n")
+    rows = sorted(tuple(r) for r in read_lines_with_position(spark, root).collect())
+    assert rows == [
+        ("log_data/a.json", 1, "first"),
+        ("log_data/a.json", 2, ""),
+        ("log_data/a.json", 3, " third"),
+        ("log_data/a.json", 4, ""),
+        ("log_data/b.json", 1, "only"),
+    ]
+
+
+def test_event_csv_reader_keeps_multiline_fields(spark):
+    from playmart.sources.files import read_event_csv
+
+    root = _scratch()
+    header = ",".join(["artist", "auth", "firstName", "gender", "itemInSession", "lastName", "length", "level",
+                       "location", "method", "page", "registration", "sessionId", "song", "status", "ts", "userId"])
+    # a record made up for the test; its song title holds a line break
+    record = 'Band,Logged In,Ana,F,0,Ek,219.5,free,"Town, AB",PUT,NextSong,1.7E12,7,"Two\nLines",200,1700000000000,9'
+    _write(os.path.join(root, "event_data/2025-11-24-events-000.csv"), header + "\n" + record + "\n")
+    rows = read_event_csv(spark, root).collect()
+    assert len(rows) == 1
+    assert rows[0].song == "Two\nLines" and rows[0].location == "Town, AB" and rows[0].userId == "9"
+
+
+def test_positional_projection_matches_named_extract(spark, small_dir):
+    from playmart.operators.lookups import play_extract
+    from playmart.operators.projections import EXTRACT_POSITIONS, project_by_position
+    from playmart.schemas import EVENT_CSV_FIELDS
+    from playmart.sources.tables import event_csv_rows
+
+    rows = event_csv_rows(spark, small_dir)
+    raw = rows.select(*EVENT_CSV_FIELDS)
+    by_position = project_by_position(raw, EXTRACT_POSITIONS, EXTRACT_FIELDS).where("artist <> ''")
+    assert sorted(map(tuple, by_position.collect())) == sorted(map(tuple, play_extract(rows, lineage=False).collect()))

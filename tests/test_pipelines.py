@@ -100,3 +100,28 @@ def test_constraints_refuse_the_whole_load(spark, small_dir):
     assert failed["songs_title_width"] == songs.count()
     assert "songs_song_id_not_null" not in failed
     assert not os.path.exists(f"{root}/songs") and not os.path.exists(f"{root}/plays")
+
+
+def test_reset_tables_creates_empty_typed_tables(spark):
+    from playmart.schemas import STAR_SPECS
+    from playmart.sinks.catalog import reset_tables
+
+    location = _scratch()
+    schemas = {
+        "users": spark.createDataFrame([], "user_id int, first_name string, last_name string, gender string, level string").schema
+    }
+    names = reset_tables(spark, "playmart_test", schemas, location)
+    spark.sql("INSERT INTO playmart_test.users VALUES (1, 'A', 'B', 'F', 'free')")
+    reset_tables(spark, "playmart_test", schemas, location)
+    assert spark.table(names[0]).count() == 0
+    assert spark.table(names[0]).columns == STAR_SPECS["users"].columns
+
+
+def test_sql_over_views_and_preview(spark, small_dir):
+    from playmart.operators.projections import preview, sql_over_views
+
+    events = log_events(spark, small_dir)
+    top = sql_over_views(spark, "SELECT page, count(*) AS n FROM ev GROUP BY page", ev=events)
+    assert top.where("page = 'NextSong'").first().n == events.where("page = 'NextSong'").count()
+    rows = preview(events.select("ts"), 5, ["ts"]).collect()
+    assert [r.ts for r in rows] == sorted(r.ts for r in events.select("ts").collect())[:5]
