@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators import lookups
 from playmart.schemas import EXTRACT_FIELDS
@@ -24,19 +23,12 @@ class Consolidation:
 def consolidate_event_csv(event_csv_rows: DataFrame, extract_path: str) -> Consolidation:
     """Write the 11-column play extract as quoted CSV (replacing an earlier extract), counting records in and out.
 
-    The counts are observed while the extract is written, so they cost no
-    extra pass over the export.
+    The counts come from one aggregate that reads only the file name and
+    artist columns of the export.
     """
-    obs = Observation("consolidation")
-    counted = event_csv_rows.observe(
-        obs,
-        F.count(F.lit(1)).alias("rows_before"),
-        F.count(F.when(F.col("artist") != "", 1)).alias("rows_after"),
-    )
-    sink_csv_quoted(lookups.play_extract(counted, lineage=False), extract_path, mode="overwrite")
-    stats = obs.get
-    files = event_csv_rows.select("file_name").distinct().count()
-    return Consolidation(extract_path, int(stats["rows_before"]), int(stats["rows_after"]), int(files))
+    stats = lookups.consolidation_counts(event_csv_rows).first()
+    sink_csv_quoted(lookups.play_extract(event_csv_rows, lineage=False), extract_path, mode="overwrite")
+    return Consolidation(extract_path, int(stats["rows_before"]), int(stats["rows_after"]), int(stats["files"]))
 
 
 def read_extract(spark: SparkSession, extract_path: str) -> DataFrame:
