@@ -37,8 +37,14 @@ def most_active_users(events: DataFrame) -> DataFrame:
 
 
 def most_played_artists(events: DataFrame, song_records: DataFrame) -> DataFrame:
-    """Catalogue artists ranked by distinct sessions in which their songs were played."""
-    matched = match_lookup(filter_plays(events), song_records).where(F.col("artist_id").isNotNull())
+    """Catalogue artists ranked by distinct sessions in which their songs were played.
+
+    Plays are first reduced to distinct (song, artist, length, session): a hit
+    song played thousands of times in a session joins the catalogue once for
+    that session, which shrinks the hot join keys before the shuffle.
+    """
+    sessions = filter_plays(events).select("song", "artist", "length", "sessionId").distinct()
+    matched = match_lookup(sessions, song_records).where(F.col("artist_id").isNotNull())
     counts = matched.groupBy("artist_id").agg(F.count_distinct("sessionId").alias("unique_session_listens"))
     names = artist_dim_first(song_records).select("artist_id", "name")
     return (
@@ -90,13 +96,18 @@ def activity_by_weekday(events: DataFrame, song_records: DataFrame) -> DataFrame
     matches = song_records.groupBy(F.col("title").alias("_title"), F.col("artist_name").alias("_artist")).agg(
         F.count(F.lit(1)).alias("_matches")
     )
-    plays = with_user_id(filter_plays(events))
-    cond = (plays["song"] == matches["_title"]) & (plays["artist"] == matches["_artist"])
-    joined = plays.join(matches, cond, "left").withColumn(
-        "weekday", (F.dayofweek(epoch_ms_to_second("ts")) - 1).cast("int")
+    # Plays are counted per (song, artist, weekday, user, session) before the
+    # join, so a popular song's plays reach the join as a few counted rows.
+    plays = (
+        with_user_id(filter_plays(events))
+        .withColumn("weekday", (F.dayofweek(epoch_ms_to_second("ts")) - 1).cast("int"))
+        .groupBy("song", "artist", "weekday", "user_id", "sessionId")
+        .agg(F.count(F.lit(1)).alias("_plays"))
     )
+    cond = (plays["song"] == matches["_title"]) & (plays["artist"] == matches["_artist"])
+    joined = plays.join(matches, cond, "left")
     return joined.groupBy("weekday").agg(
-        F.sum(F.coalesce("_matches", F.lit(1))).cast("long").alias("number_song_plays"),
+        F.sum(F.col("_plays") * F.coalesce("_matches", F.lit(1))).cast("long").alias("number_song_plays"),
         F.count_distinct("user_id").alias("number_users"),
         F.count_distinct("sessionId").alias("number_sessions"),
     )
