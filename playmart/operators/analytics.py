@@ -124,7 +124,7 @@ def songs_by_artist_and_year(song_records: DataFrame, since: int = 2010) -> Data
     )
 
 
-# Reference SQL (DuckDB) stating what ``most_active_users`` returns.
+# Expected-result SQL (DuckDB) stating what ``most_active_users`` returns.
 MOST_ACTIVE_USERS_SQL = """
 WITH plays AS (
     SELECT TRY_CAST(NULLIF(userId, '') AS INTEGER) AS user_id, sessionId, ts, itemInSession,

@@ -51,7 +51,7 @@ def approx_top_songs(events: DataFrame, k: int = 20) -> DataFrame:
     return counts.orderBy(F.desc("approx_plays"), "song", "artist").limit(k)
 
 
-# Reference SQL (DuckDB): exact play counts of the top pairs, which the approximate result must be within.
+# Expected-result SQL (DuckDB): exact play counts of the top pairs, which the approximate result must be within.
 TOP_SONGS_EXACT_SQL = """
 SELECT song, artist, count(*) AS approx_plays FROM log_events WHERE page = 'NextSong'
 GROUP BY song, artist ORDER BY approx_plays DESC, song, artist LIMIT 20

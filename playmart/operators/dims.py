@@ -137,7 +137,7 @@ def time_dim_from_fact(fact: DataFrame, first_day: str = "sunday") -> DataFrame:
     return time_rows("start_time", fact, first_day).select(*TIME_COLUMNS)
 
 
-# -- reference SQL (DuckDB) stating what each dimension holds ----------------------
+# -- expected-result SQL (DuckDB) stating what each dimension holds ----------------------
 
 _PLAY_USERS = """
     SELECT TRY_CAST(NULLIF(userId, '') AS INTEGER) AS user_id, firstName, lastName, gender, level,

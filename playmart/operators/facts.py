@@ -163,7 +163,7 @@ def songplays_matched(events: DataFrame, song_records: DataFrame) -> DataFrame:
     return key_monotonic(rows).select(*SONGPLAYS_COLUMNS, "year", "month")
 
 
-# -- reference SQL (DuckDB) stating what each fact holds ----------------------------
+# -- expected-result SQL (DuckDB) stating what each fact holds ----------------------------
 
 # The exact-match catalogue: first record per song id and per artist id by file
 # name; the smallest song id per (title, artist name, duration).

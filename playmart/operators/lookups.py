@@ -152,7 +152,7 @@ def consolidation_counts(event_csv_rows: DataFrame) -> DataFrame:
     )
 
 
-# -- reference SQL (DuckDB) stating what each lookup table holds --------------------
+# -- expected-result SQL (DuckDB) stating what each lookup table holds --------------------
 
 _TYPED_EXTRACT = """
     SELECT file_name, row_no, artist AS artist_name, song AS song_title, firstName AS user_first_name,

@@ -219,7 +219,7 @@ def user_level_history(events: DataFrame) -> DataFrame:
     )
 
 
-# -- reference SQL (DuckDB) stating what each report returns ------------------------
+# -- expected-result SQL (DuckDB) stating what each report returns ------------------------
 
 _PLAYS = "(SELECT * FROM log_events WHERE page = 'NextSong')"
 _UID = "TRY_CAST(NULLIF(userId, '') AS INTEGER)"

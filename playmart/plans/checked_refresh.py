@@ -99,7 +99,7 @@ def checked_refresh_run(
     return result
 
 
-# Reference SQL (DuckDB): the refresh's check report.
+# Expected-result SQL (DuckDB): the refresh's check report.
 CHECKED_REFRESH_RUN_SQL = """
 WITH users AS (
     SELECT DISTINCT TRY_CAST(NULLIF(userId, '') AS INTEGER) AS user_id, firstName, lastName, gender, level

@@ -78,5 +78,5 @@ def write_clustered(df: DataFrame, path: str, table: str) -> None:
     sink_clustered(df, path, pk, ck)
 
 
-# Reference SQL (DuckDB): the plays_by_user_session table a lookup-tables load writes.
+# Expected-result SQL (DuckDB): the plays_by_user_session table a lookup-tables load writes.
 LOOKUP_TABLES_LOAD_SQL = lookups.PLAYS_BY_USER_SESSION_SQL

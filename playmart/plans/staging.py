@@ -73,7 +73,7 @@ def stage(spark: SparkSession, df: DataFrame, path: str, width: int | None = Non
     return table.read()
 
 
-# Reference SQL (DuckDB): log rows staged for the default run day, chosen by file name.
+# Expected-result SQL (DuckDB): log rows staged for the default run day, chosen by file name.
 RUN_DAY_STAGE_SQL = r"""
 SELECT * FROM log_events
 WHERE regexp_matches(file_name, '^log_data/2025/12/2025-12-31-events-[^/]*\.json$')

@@ -39,7 +39,7 @@ def _escape(text: str) -> str:
     return re.escape(text)
 
 
-# Reference SQL (DuckDB): files and records per source.
+# Expected-result SQL (DuckDB): files and records per source.
 INPUT_FILE_INVENTORY_SQL = """
 WITH f AS (
     SELECT 'song_records' AS source, file_name FROM song_records

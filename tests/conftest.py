@@ -69,7 +69,7 @@ def rows_of(df) -> list[tuple]:
 
 
 def duck_rows(sql: str, data_dir: str) -> list[tuple]:
-    """Run reference SQL in DuckDB over the Parquet tables of ``data_dir`` registered as views."""
+    """Run expected-result SQL in DuckDB over the Parquet tables of ``data_dir`` registered as views."""
     import duckdb
 
     con = duckdb.connect()

@@ -1,4 +1,4 @@
-"""Queries against their reference SQL, run by DuckDB over the same Parquet tables."""
+"""Queries against their expected-result SQL, run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -70,13 +70,13 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, odd_dir, name):
+def test_matches_expected_sql(spark, odd_dir, name):
     query, sql = CASES[name]
     assert rows_of(query(spark, odd_dir)) == duck_rows(sql, odd_dir)
 
 
 @pytest.mark.parametrize("name", ["most_active_users", "songplays_lookup_fact", "user_level_history", "keyed_star_load"])
-def test_matches_reference_sql_at_scale(spark, sf_dir, name):
+def test_matches_expected_sql_at_scale(spark, sf_dir, name):
     query, sql = CASES[name]
     assert rows_of(query(spark, sf_dir)) == duck_rows(sql, sf_dir)
 
