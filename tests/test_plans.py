@@ -35,3 +35,18 @@ def test_no_window_over_an_unpartitioned_fact(spark, small_dir):
     df = q.user_level_history(spark, small_dir)
     plan = _plan(df)
     assert "SinglePartition" not in plan
+
+
+def test_first_row_per_key_limits_before_the_shuffle(spark, small_dir):
+    plan = _plan(q.user_dim_first(spark, small_dir))
+    partial = plan.find("WindowGroupLimit")
+    exchange = plan.find("Exchange hashpartitioning(user_id")
+    assert "Partial" in plan and partial != -1 and exchange != -1
+    # the tree string lists parents first: the partial limit sits below (after) the exchange
+    assert plan.rfind("Partial") > exchange
+
+
+def test_catalogue_join_is_not_forced_to_broadcast(spark, small_dir):
+    df = q.songplays_lookup_fact(spark, small_dir)
+    logical = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "BROADCAST" not in logical.upper().replace("BROADCASTEXCHANGE", "")
