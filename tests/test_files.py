@@ -41,7 +41,11 @@ def test_song_tree_skips_stray_files(spark):
         _write(os.path.join(root, name), json.dumps(obj, ensure_ascii=False) + "\n")
     _write(os.path.join(root, "README.md"), "# not a song\n")
     _write(os.path.join(root, "song_data/A/notes.txt"), "{}\n")
-    rows = {r.file_name: r.asDict() for r in read_song_tree(spark, root).collect()}
+    from playmart.sources.files import count_input_files
+
+    tree = read_song_tree(spark, root)
+    assert count_input_files(tree) == len(SONGS)
+    rows = {r.file_name: r.asDict() for r in tree.collect()}
     assert set(rows) == set(SONGS)
     for name, obj in SONGS.items():
         assert {k: v for k, v in rows[name].items() if k != "file_name"} == obj
