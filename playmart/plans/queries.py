@@ -412,7 +412,9 @@ def users_replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     table = ParquetTable(spark, _run_dir(spark, "users_replace") + "/users")
     table.overwrite(dims.user_dim_distinct(log_events(spark, data_dir)))
-    table.overwrite(dims.user_dim_distinct(_valid_line_events(spark, data_dir)))
+    second = dims.user_dim_distinct(_valid_line_events(spark, data_dir))
+    table.overwrite(second)
+    table.overwrite(second)  # a repeated run leaves the same table
     return table.read()
 
 

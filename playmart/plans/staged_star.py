@@ -44,3 +44,13 @@ def staged_star_load(spark: SparkSession, song_records: DataFrame, events: DataF
     star.table("artists").append(dims.artist_dim_distinct(staged_songs))
     star.table("time").append(dims.time_dim_from_events(staged_events))
     return star
+
+
+# Expected-result SQL (DuckDB): the staged fact without its sequence key
+# (numbered 1, 2, 3, ... by start time, session and song; ties in any order).
+STAGED_SONGPLAYS_WITHOUT_KEY_SQL = """
+WITH plays AS (SELECT * FROM log_events WHERE page = 'NextSong')
+SELECT make_timestamp((p.ts // 1000) * 1000000) AS start_time, TRY_CAST(NULLIF(p.userId, '') AS INTEGER) AS user_id,
+       p.level, s.song_id, s.artist_id, p.sessionId AS session_id, p.location, p.userAgent AS user_agent
+FROM plays p LEFT JOIN song_records s ON p.song = s.title AND p.artist = s.artist_name
+"""

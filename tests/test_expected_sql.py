@@ -89,3 +89,22 @@ def test_ranked_queries_are_ordered(spark, sf_dir):
     assert keys == sorted(keys)
     playlist = q.user_session_playlist(spark, sf_dir).collect()
     assert [r.item_in_session for r in playlist] == sorted(r.item_in_session for r in playlist)
+
+
+def test_lake_songplays_match_without_their_key(spark, odd_dir):
+    from playmart.plans.parquet_lake import LAKE_SONGPLAYS_WITHOUT_KEY_SQL
+
+    df = q.parquet_lake_build(spark, odd_dir)
+    assert df.count() == df.select("songplay_id").distinct().count()
+    assert rows_of(df.drop("songplay_id")) == duck_rows(LAKE_SONGPLAYS_WITHOUT_KEY_SQL, odd_dir)
+
+
+def test_staged_songplays_match_and_are_numbered_in_order(spark, odd_dir):
+    from playmart.plans.staged_star import STAGED_SONGPLAYS_WITHOUT_KEY_SQL
+
+    df = q.staged_star_load(spark, odd_dir)
+    assert rows_of(df.drop("songplay_id")) == duck_rows(STAGED_SONGPLAYS_WITHOUT_KEY_SQL, odd_dir)
+    rows = sorted(df.collect(), key=lambda r: r.songplay_id)
+    assert [r.songplay_id for r in rows] == list(range(1, len(rows) + 1))
+    keys = [(r.start_time, r.session_id, r.song_id is not None, r.song_id or "") for r in rows]
+    assert keys == sorted(keys)
