@@ -101,17 +101,23 @@ class ParquetTable:
         self._write(positional, path, "append")
 
     def insert_ignore(
-        self, df: DataFrame, keys: Sequence[str], order: Sequence, target_filter: Column | None = None
+        self,
+        df: DataFrame,
+        keys: Sequence[str],
+        order: Sequence,
+        target_filter: Column | None = None,
+        unique: bool = False,
     ) -> DataFrame:
         """Insert rows whose key is not stored yet; stored rows win, then the first incoming row by ``order``.
 
         Returns the inserted rows.  ``target_filter`` may restrict the stored
         rows compared against (for example to the partitions the batch
-        touches), which Spark turns into partition pruning.  Rerunning the
-        same rows inserts nothing.
+        touches), which Spark turns into partition pruning.  ``unique`` states
+        that ``df`` already holds one row per key, which saves a shuffle.
+        Rerunning the same rows inserts nothing.
         """
         cols = [c for c in df.columns if c not in keys]
-        incoming = first_per_key(df, keys, order, cols).select(*df.columns)
+        incoming = df if unique else first_per_key(df, keys, order, cols).select(*df.columns)
         if not self.exists():
             self.overwrite(incoming)
             return self.read()
