@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from playmart.schemas import EXTRACT_FIELDS
 from playmart.sinks.files import read_csv_quoted, sink_clustered, sink_csv_quoted
 from playmart.sinks.tables import ParquetTable
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class Consolidation:
@@ -28,7 +31,9 @@ def consolidate_event_csv(event_csv_rows: DataFrame, extract_path: str) -> Conso
     """
     stats = lookups.consolidation_counts(event_csv_rows).first()
     sink_csv_quoted(lookups.play_extract(event_csv_rows, lineage=False), extract_path, mode="overwrite")
-    return Consolidation(extract_path, int(stats["rows_before"]), int(stats["rows_after"]), int(stats["files"]))
+    done = Consolidation(extract_path, int(stats["rows_before"]), int(stats["rows_after"]), int(stats["files"]))
+    log.info("consolidated %d records from %d files into %d play rows", done.rows_before, done.files, done.rows_after)
+    return done
 
 
 def read_extract(spark: SparkSession, extract_path: str) -> DataFrame:

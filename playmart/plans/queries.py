@@ -133,11 +133,17 @@ def consolidation_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lines.parse_log_lines(log_lines(spark, data_dir))
+    """Typed events of the loadable lines, loaded next to their quarantine."""
+    from playmart.plans.log_lines_load import load_log_lines
+
+    return load_log_lines(spark, log_lines(spark, data_dir), _run_dir(spark, "log_lines")).events()
 
 
 def log_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lines.quarantine_log_lines(log_lines(spark, data_dir))
+    """Lines that cannot be loaded, with the reason, written next to the loaded events."""
+    from playmart.plans.log_lines_load import load_log_lines
+
+    return load_log_lines(spark, log_lines(spark, data_dir), _run_dir(spark, "log_lines")).quarantine()
 
 
 def log_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
