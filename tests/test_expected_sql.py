@@ -108,3 +108,16 @@ def test_staged_songplays_match_and_are_numbered_in_order(spark, odd_dir):
     assert [r.songplay_id for r in rows] == list(range(1, len(rows) + 1))
     keys = [(r.start_time, r.session_id, r.song_id is not None, r.song_id or "") for r in rows]
     assert keys == sorted(keys)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd_dir):
+    names = ["time_dim_from_plays", "songplays_lookup_fact", "daily_active_users", "user_first_last_seen",
+             "registration_cohorts", "late_arrival_report", "user_level_history"]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for name in names:
+            query, sql = CASES[name]
+            assert rows_of(query(spark, odd_dir)) == duck_rows(sql, odd_dir), name
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
