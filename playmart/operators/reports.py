@@ -173,6 +173,27 @@ def session_summary(events: DataFrame) -> DataFrame:
     )
 
 
+UPGRADE_PAGE = "Submit Upgrade"
+DOWNGRADE_PAGE = "Submit Downgrade"
+
+
+def tier_changes_daily(events: DataFrame) -> DataFrame:
+    """Per UTC day: upgrade and downgrade submissions and the distinct users making them.
+
+    Only the two submission pages are read (the filter reaches the Parquet
+    scan), so the job costs a fraction of the log.
+    """
+    rows = with_user_id(events.where(F.col("page").isin(UPGRADE_PAGE, DOWNGRADE_PAGE)))
+    up = F.col("page") == UPGRADE_PAGE
+    down = F.col("page") == DOWNGRADE_PAGE
+    return rows.groupBy(epoch_ms_to_date("ts").alias("day")).agg(
+        F.count(F.when(up, 1)).alias("upgrades"),
+        F.count(F.when(down, 1)).alias("downgrades"),
+        F.count_distinct(F.when(up, F.col("user_id"))).alias("upgrading_users"),
+        F.count_distinct(F.when(down, F.col("user_id"))).alias("downgrading_users"),
+    )
+
+
 def user_level_history(events: DataFrame) -> DataFrame:
     """Periods of unchanged service tier per user (a slowly changing dimension).
 
@@ -342,3 +363,12 @@ SELECT s.user_id, make_timestamp(s.ts * 1000) AS valid_from,
 FROM s JOIN t USING (user_id)
 WINDOW w AS (PARTITION BY s.user_id ORDER BY s.pos)
 """
+
+TIER_CHANGES_DAILY_SQL = f"""
+SELECT {_DAY} AS day,
+       count(*) FILTER (WHERE page = 'Submit Upgrade') AS upgrades,
+       count(*) FILTER (WHERE page = 'Submit Downgrade') AS downgrades,
+       count(DISTINCT CASE WHEN page = 'Submit Upgrade' THEN {_UID} END) AS upgrading_users,
+       count(DISTINCT CASE WHEN page = 'Submit Downgrade' THEN {_UID} END) AS downgrading_users
+FROM log_events WHERE page IN ('Submit Upgrade', 'Submit Downgrade') GROUP BY 1
+"""
