@@ -173,6 +173,27 @@ def session_summary(events: DataFrame) -> DataFrame:
     )
 
 
+def skipped_plays(events: DataFrame) -> DataFrame:
+    """Per (song, artist, tier): plays, skipped plays and the skip rate.
+
+    A play is skipped when the next play of the same session starts before
+    the song's length has run out.  Repeated log rows count once.  The next
+    play is found per session in minute chunks (``with_next``), so a session
+    with a huge share of the log is still spread over many tasks.
+    """
+    from playmart.operators.sequences import with_next
+
+    plays = filter_plays(events).distinct().select("sessionId", "ts", "itemInSession", "song", "artist", "length", "level")
+    # the full row breaks ties between plays of one instant, so "next" is well defined
+    order = ["ts", "itemInSession", "song", "artist", "length", "level"]
+    nexts = with_next(plays, ["sessionId"], order, F.floor(F.col("ts") / 60_000), ["ts"])
+    skipped = (F.col("next_ts") - F.col("ts")) < F.col("length") * 1000
+    return nexts.groupBy("song", "artist", "level").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count(F.when(skipped, 1)).alias("skipped"),
+    ).withColumn("skip_rate", F.col("skipped") / F.col("plays"))
+
+
 UPGRADE_PAGE = "Submit Upgrade"
 DOWNGRADE_PAGE = "Submit Downgrade"
 
@@ -372,3 +393,17 @@ SELECT {_DAY} AS day,
        count(DISTINCT CASE WHEN page = 'Submit Downgrade' THEN {_UID} END) AS downgrading_users
 FROM log_events WHERE page IN ('Submit Upgrade', 'Submit Downgrade') GROUP BY 1
 """
+
+SKIPPED_PLAYS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM log_events WHERE page = 'NextSong'),
+n AS (
+    SELECT song, artist, level, length, ts,
+           lead(ts) OVER (PARTITION BY sessionId ORDER BY ts, itemInSession, song NULLS FIRST, artist NULLS FIRST,
+                                                           length NULLS FIRST, level NULLS FIRST) AS next_ts
+    FROM p
+)
+SELECT song, artist, level, count(*) AS plays,
+       count(*) FILTER (WHERE next_ts - ts < length * 1000) AS skipped,
+       count(*) FILTER (WHERE next_ts - ts < length * 1000) / count(*) AS skip_rate
+FROM n GROUP BY song, artist, level
+"""

@@ -209,6 +209,10 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.session_summary(log_events(spark, data_dir))
 
 
+def skipped_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.skipped_plays(log_events(spark, data_dir))
+
+
 def tier_changes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.tier_changes_daily(log_events(spark, data_dir))
 
