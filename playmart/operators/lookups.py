@@ -27,25 +27,20 @@ def play_extract(event_csv_rows: DataFrame, lineage: bool = True) -> DataFrame:
 
 
 def typed_extract(extract: DataFrame) -> DataFrame:
-    """Extract rows with typed keys: '' becomes null, numbers are parsed leniently."""
-    typed = cast_fields({"itemInSession": "int", "sessionId": "bigint", "userId": "int", "length": "double"})
+    """Extract rows with lookup-table names and typed keys: '' becomes null, numbers parse leniently."""
+    item, session, user, length = cast_fields(
+        {"itemInSession": "int", "sessionId": "bigint", "userId": "int", "length": "double"}
+    )
     return extract.select(
         *[c for c in _ORDER if c in extract.columns],
         F.col("artist").alias("artist_name"),
         F.col("song").alias("song_title"),
         F.col("firstName").alias("user_first_name"),
         F.col("lastName").alias("user_last_name"),
-        *[t for t in typed],
-    ).select(
-        *[c for c in _ORDER if c in extract.columns],
-        "artist_name",
-        "song_title",
-        "user_first_name",
-        "user_last_name",
-        F.col("itemInSession").alias("item_in_session"),
-        F.col("sessionId").alias("session_id"),
-        F.col("userId").alias("user_id"),
-        F.col("length").alias("song_length"),
+        item.alias("item_in_session"),
+        session.alias("session_id"),
+        user.alias("user_id"),
+        length.alias("song_length"),
     )
 
 
