@@ -19,42 +19,52 @@ from playmart.sources.tables import INPUT_TABLES, event_csv_rows, log_events, lo
 
 
 def user_dim_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users, one row per id from the first play: the tier first seen."""
     return dims.user_dim_first(log_events(spark, data_dir))
 
 
 def user_dim_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users as distinct play rows: a user who changed tier has two rows."""
     return dims.user_dim_distinct(log_events(spark, data_dir))
 
 
 def song_dim_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs, the first catalogue record per song id by file name."""
     return dims.song_dim_first(song_records(spark, data_dir))
 
 
 def song_dim_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs as distinct catalogue rows: copies collapse, conflicting versions stay."""
     return dims.song_dim_distinct(song_records(spark, data_dir))
 
 
 def song_dim_nonnull(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs as every catalogue record with a song id, copies kept."""
     return dims.song_dim_nonnull(song_records(spark, data_dir))
 
 
 def artist_dim_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists, the first catalogue record per artist id by file name."""
     return dims.artist_dim_first(song_records(spark, data_dir))
 
 
 def artist_dim_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists as distinct catalogue rows: an artist seen at two locations has two rows."""
     return dims.artist_dim_distinct(song_records(spark, data_dir))
 
 
 def time_dim_from_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A calendar row per play, millisecond times, weekday 0 = Monday."""
     return dims.time_dim_from_plays(log_events(spark, data_dir))
 
 
 def time_dim_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A calendar row per logged event of any page, whole seconds, weekday 0 = Sunday."""
     return dims.time_dim_from_events(log_events(spark, data_dir))
 
 
 def time_dim_from_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A calendar row per row of the MD5-keyed fact, weekday 0 = Sunday."""
     fact = facts.songplays_hashed_fact(log_events(spark, data_dir), song_records(spark, data_dir))
     return dims.time_dim_from_fact(fact, "sunday")
 
@@ -63,10 +73,12 @@ def time_dim_from_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def songplays_lookup_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One fact row per play, matched to at most one song on exact title, artist and duration."""
     return facts.songplays_lookup_fact(log_events(spark, data_dir), song_records(spark, data_dir))
 
 
 def songplays_hashed_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows from a title, artist and whole-second duration match, keyed by MD5 of session and second."""
     return facts.songplays_hashed_fact(log_events(spark, data_dir), song_records(spark, data_dir))
 
 
@@ -74,26 +86,32 @@ def songplays_hashed_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def most_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users ranked by distinct sessions with plays, with name and first-seen tier."""
     return analytics.most_active_users(log_events(spark, data_dir))
 
 
 def most_played_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue artists ranked by distinct sessions in which their songs were played."""
     return analytics.most_played_artists(log_events(spark, data_dir), song_records(spark, data_dir))
 
 
 def avg_session_length_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean whole-minute session length per tier."""
     return analytics.avg_session_length_by_tier(log_events(spark, data_dir), song_records(spark, data_dir))
 
 
 def users_by_gender_and_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per gender and tier; a user who changed tier counts in both."""
     return analytics.users_by_gender_and_tier(log_events(spark, data_dir))
 
 
 def activity_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays, users and sessions per weekday of the staged star."""
     return analytics.activity_by_weekday(log_events(spark, data_dir), song_records(spark, data_dir))
 
 
 def songs_by_artist_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct songs per artist spelling and release year, from 2010 on."""
     return analytics.songs_by_artist_and_year(song_records(spark, data_dir))
 
 
@@ -101,31 +119,37 @@ def songs_by_artist_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plays_by_session_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session-item lookup table from the CSV export, stored clustered by session."""
     extract = lookups.play_extract(event_csv_rows(spark, data_dir))
     return lookups.clustered(lookups.plays_by_session(extract), "plays_by_session")
 
 
 def listeners_by_song_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title-listener lookup table from the CSV export, stored clustered by title."""
     extract = lookups.play_extract(event_csv_rows(spark, data_dir))
     return lookups.clustered(lookups.listeners_by_song(extract), "listeners_by_song")
 
 
 def song_at_session_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key lookup: the song of the first item of the latest session."""
     table = lookups.plays_by_session(lookups.play_extract(event_csv_rows(spark, data_dir)))
     return lookups.song_at_session_item(table)
 
 
 def user_session_playlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key lookup: user 9's latest session, in item order."""
     table = lookups.plays_by_user_session(lookups.play_extract(event_csv_rows(spark, data_dir)))
     return lookups.user_session_playlist(table)
 
 
 def listeners_of_song(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key lookup: the listeners of the title with the most listeners."""
     table = lookups.listeners_by_song(lookups.play_extract(event_csv_rows(spark, data_dir)))
     return lookups.listeners_of_song(table)
 
 
 def consolidation_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, CSV records in, and play rows out of the CSV consolidation."""
     return lookups.consolidation_counts(event_csv_rows(spark, data_dir))
 
 
@@ -147,10 +171,12 @@ def log_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inferred type and occurrence counts of every field of the raw JSON log lines."""
     return lines.infer_line_schema(log_lines(spark, data_dir))
 
 
 def log_lines_path_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw JSON log lines staged through a path list into typed columns."""
     return lines.stage_json_paths(log_lines(spark, data_dir), lines.event_path_list())
 
 
@@ -158,66 +184,82 @@ def log_lines_path_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct rows and repeated rows per log file."""
     return reports.duplicate_event_report(log_events(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log rows per file day and days late (file day minus event day)."""
     return reports.late_arrival_report(log_events(spark, data_dir))
 
 
 def page_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, users and logged-out requests per day, page, method and status."""
     return reports.page_status_daily(log_events(spark, data_dir))
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays, listeners, paid listeners and sessions per UTC day."""
     return reports.daily_active_users(log_events(spark, data_dir))
 
 
 def hourly_plays_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and listeners per UTC hour of day and tier."""
     return reports.hourly_plays_by_tier(log_events(spark, data_dir))
 
 
 def listening_time_per_user_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and listened seconds per user and month; repeated rows count once."""
     return reports.listening_time_per_user_month(log_events(spark, data_dir))
 
 
 def artist_monthly_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct listeners and plays per logged artist name and month."""
     return reports.artist_monthly_listeners(log_events(spark, data_dir))
 
 
 def region_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and listeners per region code of the user's location."""
     return reports.region_play_counts(log_events(spark, data_dir))
 
 
 def user_platform_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and listeners per client platform named in the user agent."""
     return reports.user_platform_share(log_events(spark, data_dir))
 
 
 def top_songs_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most played songs of each day, ties kept."""
     return reports.top_songs_per_day(log_events(spark, data_dir))
 
 
 def user_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: registration, first and last activity, active days."""
     return reports.user_first_last_seen(log_events(spark, data_dir))
 
 
 def registration_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per registration month, and how many played and paid."""
     return reports.registration_cohorts(log_events(spark, data_dir))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per app session: user, start, end, events, plays, listening time, paid."""
     return reports.session_summary(log_events(spark, data_dir))
 
 
 def skipped_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and skipped plays per song, artist and tier, with the skip rate."""
     return reports.skipped_plays(log_events(spark, data_dir))
 
 
 def tier_changes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upgrade and downgrade submissions per day, with the users making them."""
     return reports.tier_changes_daily(log_events(spark, data_dir))
 
 
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of unchanged service tier per user."""
     return reports.user_level_history(log_events(spark, data_dir))
 
 
@@ -225,18 +267,22 @@ def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_song_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song ids delivered in several catalogue files, with how many versions they hold."""
     return catalogue.duplicate_song_ids(song_records(spark, data_dir))
 
 
 def catalogue_twin_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs catalogued under several ids with the same title, artist name and duration."""
     return catalogue.catalogue_twin_songs(song_records(spark, data_dir))
 
 
 def artist_version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists whose catalogue records disagree on name or location."""
     return catalogue.artist_version_conflicts(song_records(spark, data_dir))
 
 
 def unmatched_play_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Played songs with no catalogue entry, and whether a loose match exists."""
     return catalogue.unmatched_play_report(log_events(spark, data_dir), song_records(spark, data_dir))
 
 
@@ -244,15 +290,18 @@ def unmatched_play_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_unique_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct listeners per day (HyperLogLog sketch)."""
     return approx.approx_daily_unique_listeners(log_events(spark, data_dir))
 
 
 def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 session lengths per tier."""
     fact = facts.keyed_songplays(log_events(spark, data_dir), song_records(spark, data_dir))
     return approx.approx_session_length_quantiles(fact)
 
 
 def approx_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most played songs with their play counts."""
     return approx.approx_top_songs(log_events(spark, data_dir))
 
 
@@ -260,6 +309,7 @@ def approx_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts of the identifying columns of both inputs, with pass flags."""
     songs = song_records(spark, data_dir)
     events = log_events(spark, data_dir)
     plays = events.where("page = 'NextSong'").select(
@@ -275,6 +325,7 @@ def null_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def has_records_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct keys of the keyed star's users, songs and artists; empty fails."""
     songs = song_records(spark, data_dir)
     return quality.union_all(
         [
@@ -286,6 +337,7 @@ def has_records_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unique_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-null against distinct song and artist ids in the distinct-row dimensions."""
     songs = song_records(spark, data_dir)
     return quality.union_all(
         [
@@ -296,6 +348,7 @@ def unique_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_profile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, non-null and distinct values per column of both inputs."""
     from playmart.operators.profile import profile_counts
 
     return quality.union_all(
@@ -321,6 +374,7 @@ def _valid_line_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the first-write-wins star (catalogue first, then the log); returns its songplays."""
     from playmart.plans.keyed_star import keyed_star_load as load
 
     star = load(spark, song_records(spark, data_dir), log_events(spark, data_dir), _run_dir(spark, "keyed_star"))
@@ -328,6 +382,7 @@ def keyed_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consolidates the CSV export and upserts the three lookup tables; returns plays_by_user_session."""
     from playmart.plans.lookup_tables import load_lookup_tables
 
     tables, _ = load_lookup_tables(spark, event_csv_rows(spark, data_dir), _run_dir(spark, "lookup_tables"))
@@ -335,6 +390,7 @@ def lookup_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stages both inputs and appends the star schema; returns its numbered songplays."""
     from playmart.plans.staged_star import staged_star_load as load
 
     star = load(spark, song_records(spark, data_dir), log_events(spark, data_dir), _run_dir(spark, "staged_star"))
@@ -342,6 +398,7 @@ def staged_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parquet_lake_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the five partitioned lake datasets; returns the songplays dataset."""
     from playmart.plans.parquet_lake import lake_songplays
     from playmart.plans.parquet_lake import parquet_lake_build as build
 
@@ -363,6 +420,7 @@ def checked_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_day_stage(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
+    """Stages the log files of one run day (default 2025-12-31), replacing earlier staging."""
     import datetime as dt
 
     from playmart.plans.staging import rows_of_run_day, stage
@@ -372,6 +430,7 @@ def run_day_stage(spark: SparkSession, data_dir: str, run_date=None) -> DataFram
 
 
 def event_csv_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the quoted 11-column play extract; returns its rows with lineage."""
     from playmart.plans.lookup_tables import consolidate_event_csv
 
     rows = event_csv_rows(spark, data_dir)
@@ -380,6 +439,7 @@ def event_csv_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the play extract as quoted CSV and returns the rows read back."""
     from playmart.plans.lookup_tables import consolidate_event_csv, read_extract
 
     done = consolidate_event_csv(event_csv_rows(spark, data_dir), _run_dir(spark, "extract") + "/extract_csv")
@@ -387,12 +447,14 @@ def extract_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def input_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files and record counts of every input source."""
     from playmart.sources.inventory import file_inventory
 
     return file_inventory({name: read_table(spark, data_dir, name) for name in INPUT_TABLES})
 
 
 def time_append_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appends calendar rows for the plays of two batches (log, then new lines)."""
     from playmart.sinks.tables import ParquetTable
 
     table = ParquetTable(spark, _run_dir(spark, "time_append") + "/time")
@@ -402,6 +464,7 @@ def time_append_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def users_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads users from the log, then the new lines; stored users are never overwritten."""
     from playmart.sinks.tables import ParquetTable
 
     table = ParquetTable(spark, _run_dir(spark, "users_insert_ignore") + "/users")
@@ -411,6 +474,7 @@ def users_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def users_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keeps each user's latest row over both batches, whatever their load order."""
     from playmart.sinks.tables import ParquetTable
 
     table = ParquetTable(spark, _run_dir(spark, "users_upsert") + "/users")
@@ -422,6 +486,7 @@ def users_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def users_replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Truncate-and-insert users: the table ends as the second run's rows."""
     from playmart.sinks.tables import ParquetTable
 
     table = ParquetTable(spark, _run_dir(spark, "users_replace") + "/users")
@@ -443,6 +508,7 @@ def constraint_enforcement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the keyed star's check suite; writes the report and fails on a failed check."""
     from playmart.plans.keyed_star import keyed_star_load as load
     from playmart.sinks.tables import ParquetTable
 
