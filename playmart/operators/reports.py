@@ -194,6 +194,46 @@ def skipped_plays(events: DataFrame) -> DataFrame:
     ).withColumn("skip_rate", F.col("skipped") / F.col("plays"))
 
 
+def session_gap_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Listening sessions re-derived from inactivity: a gap over ``gap_minutes`` between a user's events starts a new one.
+
+    One row per derived session: user, start and end time, events, how many
+    app session ids it spans and its length in whole minutes, for comparing
+    the app's sessions with observed activity.  Events are ordered per user
+    only within hour chunks (``with_next``, ``with_running_sum``), so a shared
+    account with a large share of the log is spread over many tasks; the
+    final grouping is an aggregate with map-side combining.
+    """
+    from playmart.operators.sequences import with_next, with_running_sum
+
+    rows = with_user_id(events).where(F.col("user_id").isNotNull()).select(
+        "user_id", "ts", "sessionId", "itemInSession", "page"
+    )
+    order = ["ts", "sessionId", "itemInSession", "page"]
+    hour = F.floor(F.col("ts") / 3_600_000)
+    nexts = with_next(rows, ["user_id"], order, hour, ["ts"])
+    ends = nexts.withColumn(
+        "_ends",
+        (F.col("next_ts").isNull() | (F.col("next_ts") - F.col("ts") > gap_minutes * 60_000)).cast("int"),
+    )
+    numbered = with_running_sum(ends, ["user_id"], order, hour, "_ends", "_session")
+    sessions = numbered.groupBy("user_id", "_session").agg(
+        F.min("ts").alias("_start"),
+        F.max("ts").alias("_end"),
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("sessionId").alias("app_sessions"),
+    )
+    start, end = epoch_ms_to_timestamp("_start"), epoch_ms_to_timestamp("_end")
+    return sessions.select(
+        "user_id",
+        start.alias("session_start"),
+        end.alias("session_end"),
+        "events",
+        "app_sessions",
+        F.timestamp_diff("MINUTE", start, end).alias("minutes"),
+    )
+
+
 UPGRADE_PAGE = "Submit Upgrade"
 DOWNGRADE_PAGE = "Submit Downgrade"
 
@@ -407,3 +447,21 @@ SELECT song, artist, level, count(*) AS plays,
        count(*) FILTER (WHERE next_ts - ts < length * 1000) / count(*) AS skip_rate
 FROM n GROUP BY song, artist, level
 """
+
+SESSION_GAP_SESSIONS_SQL = f"""
+WITH e AS (SELECT {_UID} AS user_id, ts, sessionId, itemInSession, page FROM log_events),
+o AS (
+    SELECT *, lag(ts) OVER (PARTITION BY user_id ORDER BY ts, sessionId, itemInSession, page NULLS FIRST) AS prev_ts
+    FROM e WHERE user_id IS NOT NULL
+),
+n AS (
+    SELECT *, sum(CASE WHEN prev_ts IS NOT NULL AND ts - prev_ts > 30 * 60000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY user_id ORDER BY ts, sessionId, itemInSession, page NULLS FIRST
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
+    FROM o
+)
+SELECT user_id, make_timestamp(min(ts) * 1000) AS session_start, make_timestamp(max(ts) * 1000) AS session_end,
+       count(*) AS events, count(DISTINCT sessionId) AS app_sessions,
+       date_sub('minute', make_timestamp(min(ts) * 1000), make_timestamp(max(ts) * 1000)) AS minutes
+FROM n GROUP BY user_id, session_no
+"""

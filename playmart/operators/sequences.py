@@ -35,3 +35,23 @@ def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: C
         F.when(F.col("_has_next"), F.col(f"_in_{c}")).otherwise(F.col(f"_after_{c}")).alias(f"next_{c}") for c in carry
     ]
     return joined.select(*df.columns, *nexts)
+
+
+def with_running_sum(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, value: str, name: str
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the earlier rows of the same key by ``order`` (0 for the first).
+
+    As in ``with_next``, rows are ordered only within (key, chunk); each
+    chunk's total goes into a small table whose running sum per key gives the
+    offset of the chunk.
+    """
+    keys, order = list(keys), list(order)
+    staged = df.withColumn("_chunk", chunk)
+    within = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    staged = staged.withColumn("_in", F.coalesce(F.sum(value).over(within), F.lit(0)))
+    totals = df.withColumn("_chunk", chunk).groupBy(*keys, "_chunk").agg(F.sum(value).alias("_total"))
+    by_chunk = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_chunk", F.coalesce(F.sum("_total").over(by_chunk), F.lit(0)).alias("_offset"))
+    joined = staged.join(offsets, keys + ["_chunk"])
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_in")).alias(name))

@@ -253,6 +253,11 @@ def skipped_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.skipped_plays(log_events(spark, data_dir))
 
 
+def session_gap_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions re-derived from 30-minute inactivity gaps per user, with the app sessions they span."""
+    return reports.session_gap_sessions(log_events(spark, data_dir))
+
+
 def tier_changes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upgrade and downgrade submissions per day, with the users making them."""
     return reports.tier_changes_daily(log_events(spark, data_dir))

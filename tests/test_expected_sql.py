@@ -53,6 +53,7 @@ CASES = {
     "user_level_history": (q.user_level_history, reports.USER_LEVEL_HISTORY_SQL),
     "tier_changes_daily": (q.tier_changes_daily, reports.TIER_CHANGES_DAILY_SQL),
     "skipped_plays": (q.skipped_plays, reports.SKIPPED_PLAYS_SQL),
+    "session_gap_sessions": (q.session_gap_sessions, reports.SESSION_GAP_SESSIONS_SQL),
     "duplicate_song_ids": (q.duplicate_song_ids, catalogue.DUPLICATE_SONG_IDS_SQL),
     "catalogue_twin_songs": (q.catalogue_twin_songs, catalogue.CATALOGUE_TWIN_SONGS_SQL),
     "artist_version_conflicts": (q.artist_version_conflicts, catalogue.ARTIST_VERSION_CONFLICTS_SQL),

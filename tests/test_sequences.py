@@ -31,3 +31,13 @@ def test_skipped_plays_match_brute_force(spark, sf_dir):
     want = sorted((s, a, lv, int(p), int(k)) for (s, a, lv), (p, k) in expected.iterrows())
     got = sorted((r.song, r.artist, r.level, r.plays, r.skipped) for r in q.skipped_plays(spark, sf_dir).collect())
     assert got == want
+
+
+def test_running_sum_crosses_chunks(spark):
+    from playmart.operators.sequences import with_running_sum
+
+    rows = [Row(k=1, t=t, v=v) for t, v in ((1, 1), (5, 0), (12, 1), (25, 1), (26, 1))] + [Row(k=2, t=3, v=1)]
+    out = with_running_sum(spark.createDataFrame(rows), ["k"], ["t"], F.floor(F.col("t") / 10), "v", "before")
+    assert sorted((r.k, r.t, r.before) for r in out.collect()) == [
+        (1, 1, 0), (1, 5, 1), (1, 12, 1), (1, 25, 2), (1, 26, 3), (2, 3, 0)
+    ]
