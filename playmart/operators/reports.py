@@ -259,45 +259,36 @@ def user_level_history(events: DataFrame) -> DataFrame:
     """Periods of unchanged service tier per user (a slowly changing dimension).
 
     A period is a maximal run of a user's consecutive events (by ts,
-    sessionId, itemInSession) with one level.  To keep a very active user from
-    landing in one task, events are ordered only within (user, hour) chunks;
-    a small per-chunk summary supplies each chunk's predecessor level and
-    position, and only the period starts (one row per tier change) are
-    ordered per user.
+    sessionId, itemInSession) with one level.  An event ends a period when
+    the user's next event has another level (``with_next``); numbering the
+    periods is a running count of ends (``with_running_sum``).  Both order
+    events only within (user, hour) chunks, so a very active user is spread
+    over many tasks; only the periods (one row per tier change) are ordered
+    per user.
     """
+    from playmart.operators.sequences import with_next, with_running_sum
+
     rows = with_user_id(events).where(F.col("user_id").isNotNull()).select(
         "user_id", "ts", "sessionId", "itemInSession", "level"
     )
-    rows = rows.withColumn("_chunk", F.floor(F.col("ts") / 3_600_000))
     # level last breaks ties between events of one instant, so the order is total
     order = ["ts", "sessionId", "itemInSession", "level"]
-    in_chunk = Window.partitionBy("user_id", "_chunk").orderBy(*order)
-    ranked = rows.withColumn("_rn", F.row_number().over(in_chunk)).withColumn(
-        "_prev", F.lag("level").over(in_chunk)
-    )
-    chunks = rows.groupBy("user_id", "_chunk").agg(
-        F.count(F.lit(1)).alias("_n"), F.max(F.struct(*order)).alias("_last")
+    hour = F.floor(F.col("ts") / 3_600_000)
+    nexts = with_next(rows, ["user_id"], order, hour, ["level"])
+    ends = nexts.withColumn(
+        "_ends", (F.col("next_level").isNull() | (F.col("next_level") != F.col("level"))).cast("int")
     )
-    by_chunk = Window.partitionBy("user_id").orderBy("_chunk")
-    chunks = chunks.select(
-        "user_id",
-        "_chunk",
-        F.coalesce(F.sum("_n").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
-        F.lag("_last.level").over(by_chunk).alias("_chunk_prev"),
-        F.sum("_n").over(Window.partitionBy("user_id")).alias("_total"),
+    numbered = with_running_sum(ends, ["user_id"], order, hour, "_ends", "_period")
+    periods = numbered.groupBy("user_id", "_period").agg(
+        F.min("ts").alias("_from"), F.min("level").alias("level"), F.count(F.lit(1)).alias("events")
     )
-    located = ranked.join(chunks, ["user_id", "_chunk"])
-    prev = F.when(F.col("_rn") == 1, F.col("_chunk_prev")).otherwise(F.col("_prev"))
-    starts = located.where(
-        prev.isNull() & (F.col("_rn") == 1) & (F.col("_offset") == 0) | (prev != F.col("level"))
-    ).select("user_id", "ts", "level", (F.col("_offset") + F.col("_rn")).alias("_pos"), "_total")
-    by_start = Window.partitionBy("user_id").orderBy("_pos")
-    return starts.select(
+    by_period = Window.partitionBy("user_id").orderBy("_period")
+    return periods.select(
         "user_id",
-        epoch_ms_to_timestamp("ts").alias("valid_from"),
-        epoch_ms_to_timestamp(F.lead("ts").over(by_start)).alias("valid_to"),
+        epoch_ms_to_timestamp("_from").alias("valid_from"),
+        epoch_ms_to_timestamp(F.lead("_from").over(by_period)).alias("valid_to"),
         "level",
-        (F.coalesce(F.lead("_pos").over(by_start), F.col("_total") + 1) - F.col("_pos")).cast("long").alias("events"),
+        "events",
     )
 
 
