@@ -33,6 +33,8 @@ def sink_jdbc_insert_ignore(
 ) -> int:
     """Append the rows of ``df`` whose key is not yet in ``table``; return how many were sent.
 
+    ``table`` must exist (create it with the database's DDL, with the key as
+    its primary key, so the database itself also refuses duplicates).
     ``df`` should hold one row per key.  The new rows are checkpointed first,
     so the rows sent are exactly the ones counted even if a task is retried.
     """
