@@ -1,16 +1,18 @@
 """Parquet tables with load modes: append, replace, insert-if-absent and upsert.
 
 Parquet files have no keys and a plan must never overwrite the path it reads.
-So a table is a folder of numbered versions (``v=000001``, ...): a load that
+So a table is a folder of numbered versions (``version-000001``, ...): a load that
 rewrites the table writes the next version next to the current one, and the
 table switches to it when Spark's job commit has written its ``_SUCCESS``
-marker.  A failed or lost job leaves the current version untouched, and
-readers always see one complete version.  Appends go into the current
-version; Spark's output committer publishes their files only at job commit.
+marker.  An append writes its rows as a new segment of the current version
+(``version-000001-001``, ...), again counted only once committed.  Every write goes
+to a folder no earlier attempt used, so a failed or lost job leaves nothing a
+later job could pick up, and readers always see committed data only.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,16 +22,22 @@ from pyspark.sql.types import StructType
 from playmart.operators.events import first_per_key, last_per_key
 from playmart.workspace import ensure_checkpoint_dir
 
-_PREFIX = "v="
+_PREFIX = "version-"
+# Written next to each version's data (readers skip names starting with "_"), so
+# a version or segment with no rows can still be read with its schema.
+_SCHEMA_FILE = "_schema.json"
 
 
 class ParquetTable:
     """A versioned Parquet table at ``root``, optionally partitioned by ``partition_cols``."""
 
-    def __init__(self, spark: SparkSession, root: str, partition_cols: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, root: str, partition_cols: Sequence[str] = (), max_segments: int = 32
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition_cols = list(partition_cols)
+        self.max_segments = max_segments
 
     # -- versions -----------------------------------------------------------
 
@@ -38,8 +46,8 @@ class ParquetTable:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
-    def versions(self) -> list[int]:
-        """Committed versions, oldest first."""
+    def _folders(self) -> list[tuple[int, int, bool]]:
+        """(version, segment, committed) of every version folder; segment 0 is the version's base."""
         fs, root = self._fs()
         if not fs.exists(root):
             return []
@@ -47,45 +55,85 @@ class ParquetTable:
         found = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(_PREFIX):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    found.append(int(name[len(_PREFIX):]))
+            if not (status.isDirectory() and name.startswith(_PREFIX)):
+                continue
+            number, _, segment = name[len(_PREFIX):].partition("-")
+            committed = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            found.append((int(number), int(segment or 0), committed))
         return sorted(found)
 
-    def _version_path(self, n: int) -> str:
-        return f"{self.root}/{_PREFIX}{n:06d}"
+    def versions(self) -> list[int]:
+        """Committed versions, oldest first."""
+        return [v for v, seg, ok in self._folders() if seg == 0 and ok]
+
+    def _version_path(self, n: int, segment: int = 0) -> str:
+        return f"{self.root}/{_PREFIX}{n:06d}" + (f"-{segment:03d}" if segment else "")
 
     def current_path(self) -> str | None:
+        """The base folder of the current version (appended segments are in ``current_paths``)."""
         versions = self.versions()
         return self._version_path(versions[-1]) if versions else None
 
+    def current_paths(self) -> list[str]:
+        """The base and the committed appended segments of the current version."""
+        versions = self.versions()
+        if not versions:
+            return []
+        n = versions[-1]
+        return [self._version_path(n, seg) for v, seg, ok in self._folders() if v == n and ok]
+
     def exists(self) -> bool:
         return self.current_path() is not None
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current version; an empty frame of ``schema`` when nothing is committed yet."""
-        path = self.current_path()
-        if path is None:
+        paths = self.current_paths()
+        if not paths:
             if schema is None:
                 raise FileNotFoundError(f"table {self.root} has no committed version")
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read
+        schema = schema or self._stored_schema(paths[0])
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(path)
+        if not self.partition_cols:
+            return reader.parquet(*paths)
+        # partition discovery needs one root per read: read each segment, then union
+        frames = [reader.option("basePath", p).parquet(p) for p in paths]
+        out = frames[0]
+        for frame in frames[1:]:
+            out = out.unionByName(frame)
+        return out
 
     def _write(self, df: DataFrame, path: str, mode: str) -> None:
         writer = df.write.mode(mode)
         if self.partition_cols:
             writer = writer.partitionBy(*self.partition_cols)
         writer.parquet(path)
+        fs, _ = self._fs()
+        out = fs.create(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{_SCHEMA_FILE}"), True)
+        out.write(bytearray(df.schema.json().encode("utf-8")))
+        out.close()
+
+    def _stored_schema(self, path: str) -> StructType | None:
+        fs, _ = self._fs()
+        jvm = self.spark.sparkContext._jvm
+        file = jvm.org.apache.hadoop.fs.Path(f"{path}/{_SCHEMA_FILE}")
+        if not fs.exists(file):
+            return None
+        stream = fs.open(file)
+        try:
+            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return StructType.fromJson(json.loads(text))
 
     # -- load modes -----------------------------------------------------------
 
     def overwrite(self, df: DataFrame) -> None:
         """Truncate and insert: the table becomes exactly ``df`` (written as a new version)."""
-        versions = self.versions()
-        self._write(df, self._version_path((versions[-1] if versions else 0) + 1), "errorifexists")
+        used = [v for v, _, _ in self._folders()]
+        self._write(df, self._version_path(max(used, default=0) + 1), "errorifexists")
 
     def append(self, df: DataFrame) -> None:
         """Append rows by column position, keeping duplicates; a rerun appends them again."""
@@ -93,12 +141,21 @@ class ParquetTable:
         if path is None:
             self.overwrite(df)
             return
-        current = self.spark.read.parquet(path)
-        names = [c for c in current.columns if c not in self.partition_cols] + self.partition_cols
+        stored = self._stored_schema(path)
+        current_columns = stored.fieldNames() if stored is not None else self.spark.read.parquet(path).columns
+        names = [c for c in current_columns if c not in self.partition_cols] + self.partition_cols
         if len(names) != len(df.columns):
             raise ValueError(f"append of {len(df.columns)} columns into {len(names)}")
         positional = df.select(*[F.col(c).alias(n) for c, n in zip(df.columns, names)])
-        self._write(positional, path, "append")
+        n = self.versions()[-1]
+        segment = max((seg for v, seg, _ in self._folders() if v == n), default=0) + 1
+        self._write(positional, self._version_path(n, segment), "errorifexists")
+        if len(self.current_paths()) > self.max_segments:
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the current version and its appended segments as one new version."""
+        self.overwrite(self.read())
 
     def insert_ignore(
         self,

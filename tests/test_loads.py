@@ -80,3 +80,28 @@ def test_insert_ignore_with_partition_pruning(spark):
     t.insert_ignore(spark.createDataFrame([Row(k="a", m=1), Row(k="b", m=2)]), ["k"], ["m"])
     t.insert_ignore(spark.createDataFrame([Row(k="a", m=1), Row(k="c", m=1)]), ["k"], ["m"], F.col("m") == 1)
     assert sorted(r.k for r in t.read().collect()) == ["a", "b", "c"]
+
+
+def test_failed_writes_leave_nothing_behind(spark):
+    import os
+
+    t = _table(spark)
+    t.overwrite(spark.createDataFrame([Row(k=1, v="a")]))
+    # simulate jobs that died before committing: folders without _SUCCESS markers
+    os.makedirs(t.root + "/version-000002")
+    os.makedirs(t.root + "/version-000001-001")
+    with open(t.root + "/version-000001-001/part-00000.parquet", "w") as fh:
+        fh.write("incomplete")
+    t.append(spark.createDataFrame([Row(k=2, v="b")]))
+    assert _rows(t.read()) == [(1, "a"), (2, "b")]
+    t.overwrite(spark.createDataFrame([Row(k=3, v="c")]))
+    assert _rows(t.read()) == [(3, "c")]
+    assert t.versions() == [1, 3]
+
+
+def test_many_appends_are_compacted(spark):
+    t = ParquetTable(spark, _table(spark).root, ["m"], max_segments=3)
+    for i in range(6):
+        t.append(spark.createDataFrame([Row(k=i, m=i % 2)]))
+    assert sorted(r.k for r in t.read().collect()) == list(range(6))
+    assert len(t.current_paths()) <= 4
