@@ -103,7 +103,8 @@ class ParquetTable:
         out = frames[0]
         for frame in frames[1:]:
             out = out.unionByName(frame)
-        return out
+        # partitioned reads put partition columns last; restore the table's own order
+        return out.select(*schema.fieldNames()) if schema is not None else out
 
     def _write(self, df: DataFrame, path: str, mode: str) -> None:
         writer = df.write.mode(mode)
@@ -142,8 +143,11 @@ class ParquetTable:
             self.overwrite(df)
             return
         stored = self._stored_schema(path)
-        current_columns = stored.fieldNames() if stored is not None else self.spark.read.parquet(path).columns
-        names = [c for c in current_columns if c not in self.partition_cols] + self.partition_cols
+        if stored is not None:
+            names = stored.fieldNames()  # the table's own column order
+        else:
+            data = [c for c in self.spark.read.parquet(path).columns if c not in self.partition_cols]
+            names = data + self.partition_cols
         if len(names) != len(df.columns):
             raise ValueError(f"append of {len(df.columns)} columns into {len(names)}")
         positional = df.select(*[F.col(c).alias(n) for c, n in zip(df.columns, names)])

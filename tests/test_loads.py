@@ -105,3 +105,11 @@ def test_many_appends_are_compacted(spark):
         t.append(spark.createDataFrame([Row(k=i, m=i % 2)]))
     assert sorted(r.k for r in t.read().collect()) == list(range(6))
     assert len(t.current_paths()) <= 4
+
+
+def test_append_keeps_the_table_column_order_with_inner_partition_columns(spark):
+    t = ParquetTable(spark, _table(spark).root, ["month"])
+    t.append(spark.createDataFrame([Row(a=1, month=5, b="x")]))
+    t.append(spark.createDataFrame([Row(p=2, q=6, r="y")]))
+    assert t.read().columns == ["a", "month", "b"]
+    assert _rows(t.read()) == [(1, 5, "x"), (2, 6, "y")]
