@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 4096
+BROADCAST_LEAVES = 100_000
 BUCKET_SHIFT = 52  # of 64 bits, leaves 12: one of 4096 buckets
 
 
@@ -98,8 +98,8 @@ def choose(
     order = [F.xxhash64(F.lit(seed), F.lit(epoch), "doc_id") for epoch in range(max_epochs)]
     light = tagged.select(*names, "doc_id", (word_count() if tokens is None else tokens).alias("tokens"))
     supply = light.groupBy(*names).agg(F.sum("tokens").alias("supply"))
-    total = supply.agg(F.sum("supply")).first()[0] or 0
-    given = leaf_budgets(supply, names, paths, total * budget_share, max_epochs)
+    total, leaves = supply.agg(F.sum("supply"), F.count("*")).first()
+    given = leaf_budgets(supply, names, paths, (total or 0) * budget_share, max_epochs)
 
     def same(left: str, right: str) -> Column:
         match = F.lit(True)
@@ -123,6 +123,8 @@ def choose(
     bound = inside.withColumn("full", full).where("full >= rest").groupBy(*names).agg(F.min("rank").alias("__bound"))
 
     plan = epochs.alias("e").join(bound.alias("b"), same("e", "b"), "left").select(*[F.col(f"e.{n}").alias(f"{n}_") for n in names], "__whole", F.when(F.col("rest") > 0, F.coalesce("__bound", F.lit((1 << 63) - 1))).alias("__bound"))
+    if leaves <= BROADCAST_LEAVES:
+        plan = F.broadcast(plan)  # a row for each leaf; texts then stay where they are
     match = F.lit(True)
     for name in names:
         match &= F.col(name).eqNullSafe(F.col(f"{name}_"))
