@@ -43,7 +43,7 @@ def key_sequence(df: DataFrame, order: list[Column], bucket: Column, name: str =
     within = Window.partitionBy("_bucket").orderBy(*order)
     numbered = keyed.withColumn("_rn", F.row_number().over(within))
     return (
-        numbered.join(offsets, "_bucket")
+        numbered.join(offsets.withColumnRenamed("_bucket", "_of"), F.col("_bucket").eqNullSafe(F.col("_of")))
         .withColumn(name, (F.col("_offset") + F.col("_rn")).cast("long"))
-        .drop("_bucket", "_offset", "_rn")
+        .drop("_bucket", "_of", "_offset", "_rn")
     )

@@ -31,5 +31,5 @@ def region_of(location="location") -> Column:
 
 
 def loose_key(c) -> Column:
-    """Text compared loosely: white space trimmed, letters lower-cased."""
-    return F.lower(strip_space(c))
+    """Text compared loosely: white space trimmed, case folded (final sigma and long s included)."""
+    return F.translate(F.lower(strip_space(c)), "ςſ", "σs")
