@@ -24,6 +24,45 @@ def file_day(file_name="file_name"):
     return F.when(text != "", F.to_date(text, "yyyy-MM-dd"))
 
 
+def listener_retention_weekly(events: DataFrame) -> DataFrame:
+    """Per week in which listeners first played: how many of them played again in each later week.
+
+    Plays are reduced to one row per user and week before the shuffle, so a shared
+    account costs no more than any other.  Weeks start on Monday (UTC).
+    """
+    day = epoch_ms_to_date("ts")
+    plays = with_user_id(filter_plays(events)).where(F.col("user_id").isNotNull())
+    weeks = plays.select("user_id", F.date_sub(day, F.weekday(day)).alias("week")).distinct()
+    first = F.min("week").over(Window.partitionBy("user_id"))
+    since = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since")
+    active = weeks.withColumn("cohort_week", first).groupBy("cohort_week", since).agg(F.count(F.lit(1)).alias("active_listeners"))
+    whole = F.max("active_listeners").over(Window.partitionBy("cohort_week"))  # that of the first week
+    return active.select("cohort_week", "weeks_since", whole.alias("cohort_listeners"), "active_listeners")
+
+
+def peak_concurrent_plays(events: DataFrame) -> DataFrame:
+    """Per UTC day: the most songs playing at one moment, and the first such moment.
+
+    Starts and ends are summed per millisecond and then added up in order, minute by minute in
+    parallel.  A play that runs over midnight adds a moment there, at which the new day begins
+    with what is still playing.  Repeated log rows count once.
+    """
+    from playmart.operators.sequences import with_running_sum
+
+    plays = filter_plays(events).where(F.col("length").isNotNull()).distinct()
+    runs = plays.select("ts", (F.col("ts") + F.floor("length") * 1000).alias("stop")).where("stop > ts")
+    day_ms = 86_400_000
+    midnights = F.expr(f"sequence((ts div {day_ms} + 1) * {day_ms}, stop - 1, {day_ms})")
+    over = runs.where(f"ts div {day_ms} < (stop - 1) div {day_ms}").select(F.explode(midnights).alias("ts"), F.lit(0))
+    steps = runs.select("ts", F.lit(1).alias("step")).union(runs.select("stop", F.lit(-1))).union(over)
+    moments = steps.groupBy("ts").agg(F.sum("step").alias("step"))
+    playing = with_running_sum(moments, [], ["ts"], F.expr("ts div 60000"), "step", "before")
+    playing = playing.select(epoch_ms_to_date("ts").alias("day"), "ts", (F.col("before") + F.col("step")).alias("plays"))
+    peak = F.max(F.struct("plays", (-F.col("ts")).alias("early"))).alias("peak")
+    at = epoch_ms_to_timestamp(-F.col("peak.early")).alias("peak_at")
+    return playing.groupBy("day").agg(peak).select("day", F.col("peak.plays").alias("peak_plays"), at).where("peak_plays > 0")
+
+
 def duplicate_event_report(events: DataFrame) -> DataFrame:
     """Per log file: rows, distinct rows (all columns, nulls equal) and repeated rows.
 
@@ -320,6 +359,24 @@ SELECT {_DAY} AS day, page, method, status, count(*) AS requests,
 FROM log_events GROUP BY 1, 2, 3, 4
 """
 
+LISTENER_RETENTION_WEEKLY_SQL = f"""
+WITH w AS (SELECT DISTINCT {_UID} AS u, CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS week FROM {_PLAYS} WHERE {_UID} IS NOT NULL),
+     c AS (SELECT u, min(week) AS cohort_week FROM w GROUP BY u),
+     n AS (SELECT cohort_week, count(*) AS cohort_listeners FROM c GROUP BY 1)
+SELECT cohort_week, CAST((week - cohort_week) / 7 AS INTEGER) AS weeks_since, any_value(cohort_listeners) AS cohort_listeners,
+       count(*) AS active_listeners
+FROM w JOIN c USING (u) JOIN n USING (cohort_week) GROUP BY 1, 2
+"""
+
+PEAK_CONCURRENT_PLAYS_SQL = """
+WITH p AS (SELECT ts, ts + CAST(floor(length) AS BIGINT) * 1000 AS stop
+           FROM (SELECT DISTINCT * FROM log_events WHERE page = 'NextSong' AND length >= 1)),
+     m AS (SELECT ts AS t FROM p UNION SELECT (ts // 86400000 + 1) * 86400000 FROM p WHERE (ts // 86400000 + 1) * 86400000 < stop),
+     s AS (SELECT t, (SELECT count(*) FROM p WHERE p.ts <= m.t) - (SELECT count(*) FROM p WHERE p.stop <= m.t) AS n FROM m),
+     r AS (SELECT CAST(make_timestamp(t * 1000) AS DATE) AS day, n, t, row_number() OVER (PARTITION BY t // 86400000 ORDER BY n DESC, t) AS place FROM s)
+SELECT day, n AS peak_plays, make_timestamp(t * 1000) AS peak_at FROM r WHERE place = 1
+"""
+
 DAILY_ACTIVE_USERS_SQL = f"""
 SELECT {_DAY} AS day, count(*) AS plays, count(DISTINCT {_UID}) AS listeners,
        count(DISTINCT CASE WHEN level = 'paid' THEN {_UID} END) AS paid_listeners,

@@ -203,6 +203,16 @@ def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_active_users(log_events(spark, data_dir))
 
 
+def listener_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the listeners who started in a week, how many still played in each later week."""
+    return reports.listener_retention_weekly(log_events(spark, data_dir))
+
+
+def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most songs playing at the same moment of each UTC day, and when that was."""
+    return reports.peak_concurrent_plays(log_events(spark, data_dir))
+
+
 def hourly_plays_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and listeners per UTC hour of day and tier."""
     return reports.hourly_plays_by_tier(log_events(spark, data_dir))

@@ -40,6 +40,8 @@ CASES = {
     "duplicate_event_report": (q.duplicate_event_report, reports.DUPLICATE_EVENT_REPORT_SQL),
     "late_arrival_report": (q.late_arrival_report, reports.LATE_ARRIVAL_REPORT_SQL),
     "page_status_daily": (q.page_status_daily, reports.PAGE_STATUS_DAILY_SQL),
+    "listener_retention_weekly": (q.listener_retention_weekly, reports.LISTENER_RETENTION_WEEKLY_SQL),
+    "peak_concurrent_plays": (q.peak_concurrent_plays, reports.PEAK_CONCURRENT_PLAYS_SQL),
     "daily_active_users": (q.daily_active_users, reports.DAILY_ACTIVE_USERS_SQL),
     "hourly_plays_by_tier": (q.hourly_plays_by_tier, reports.HOURLY_PLAYS_BY_TIER_SQL),
     "listening_time_per_user_month": (q.listening_time_per_user_month, reports.LISTENING_TIME_PER_USER_MONTH_SQL),
