@@ -30,6 +30,11 @@ def region_of(location="location") -> Column:
     return strip_space(F.substring_index(as_col(location), ",", -1))
 
 
+# Letters whose simple case folding is another letter than their lower case, and what they fold to.
+_FOLDED = "µſͅςϐϑϕϖϰϱϵᲀᲁᲂᲃᲄᲅᲆᲇᲈẛι"
+_FOLDS_TO = "μsισβθφπκρεвдосттъѣꙋṡι"
+
+
 def loose_key(c) -> Column:
-    """Text compared loosely: white space trimmed, case folded (final sigma and long s included)."""
-    return F.translate(F.lower(strip_space(c)), "ςſ", "σs")
+    """Text compared loosely: white space trimmed and case folded."""
+    return F.translate(F.lower(strip_space(c)), _FOLDED, _FOLDS_TO)

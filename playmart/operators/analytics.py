@@ -15,7 +15,7 @@ from playmart.functions.time import elapsed_minutes, epoch_ms_to_second
 from playmart.operators import dims, facts
 from playmart.operators.dims import artist_dim_distinct, artist_dim_first, song_dim_nonnull, user_dim_distinct
 from playmart.operators.events import filter_plays, first_per_key, with_user_id
-from playmart.operators.facts import keyed_songplays, match_lookup
+from playmart.operators.facts import keyed_songplays, lookup_catalog, match_lookup
 
 
 def most_active_users(events: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def most_played_artists(events: DataFrame, song_records: DataFrame) -> DataFrame
     that session, which shrinks the hot join keys before the shuffle.
     """
     sessions = filter_plays(events).select("song", "artist", "length", "sessionId").distinct()
-    matched = match_lookup(sessions, song_records).where(F.col("artist_id").isNotNull())
+    matched = match_lookup(sessions, lookup_catalog(song_records)).where(F.col("artist_id").isNotNull())
     counts = matched.groupBy("artist_id").agg(F.count_distinct("sessionId").alias("unique_session_listens"))
     names = artist_dim_first(song_records).select("artist_id", "name")
     return (

@@ -33,11 +33,6 @@ def song_dim_nonnull(song_records: DataFrame) -> DataFrame:
     return song_records.where(F.col("song_id").isNotNull()).select(*SONGS_COLUMNS)
 
 
-def dim_songs(song_records: DataFrame, dedup: str = "first") -> DataFrame:
-    """Song dimension with ``dedup`` one of 'first', 'distinct' or 'nonnull'."""
-    return {"first": song_dim_first, "distinct": song_dim_distinct, "nonnull": song_dim_nonnull}[dedup](song_records)
-
-
 # -- artists -----------------------------------------------------------------
 
 _ARTIST_SOURCE = {
@@ -65,11 +60,6 @@ def artist_dim_distinct(song_records: DataFrame) -> DataFrame:
     return _artist_rows(song_records.where(F.col("artist_id").isNotNull())).distinct().select(*ARTISTS_COLUMNS)
 
 
-def dim_artists(song_records: DataFrame, dedup: str = "first") -> DataFrame:
-    """Artist dimension with ``dedup`` one of 'first' or 'distinct'."""
-    return {"first": artist_dim_first, "distinct": artist_dim_distinct}[dedup](song_records)
-
-
 # -- users -------------------------------------------------------------------
 
 _USER_SOURCE = {"first_name": "firstName", "last_name": "lastName", "gender": "gender", "level": "level"}
@@ -96,15 +86,6 @@ def user_dim_distinct(events: DataFrame) -> DataFrame:
     return user_rows(filter_plays(events)).distinct().select(*USERS_COLUMNS)
 
 
-def user_dim_latest(events: DataFrame) -> DataFrame:
-    """One row per user id from the user's last play, so the current tier shows."""
-    from playmart.operators.events import last_per_key
-
-    rows = with_user_id(filter_plays(events)).where(F.col("user_id").isNotNull())
-    last = last_per_key(rows, ["user_id"], ["ts", "sessionId", "itemInSession"], list(_USER_SOURCE.values()))
-    return last.select("user_id", *[F.col(src).alias(dst) for dst, src in _USER_SOURCE.items()])
-
-
 def user_rows_ordered(events: DataFrame) -> DataFrame:
     """User columns of plays with a user id, with the event order (ts, sessionId, itemInSession)."""
     rows = with_user_id(filter_plays(events)).where(F.col("user_id").isNotNull())

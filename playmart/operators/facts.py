@@ -22,15 +22,16 @@ from playmart.schemas import SONGPLAYS_COLUMNS
 
 
 def lookup_catalog(song_records: DataFrame) -> DataFrame:
+    """``star_catalog`` of the first record per song id and per artist id, both by file name."""
+    return star_catalog(song_dim_first(song_records), artist_dim_first(song_records))
+
+
+def star_catalog(songs: DataFrame, artists: DataFrame) -> DataFrame:
     """Catalogue keyed for exact play matching: one song per (title, artist name, duration).
 
-    Songs are the first record per song id, named by the first record per
-    artist id (both by file name).  When several songs share the three keys
-    the smallest song id wins.
+    When several songs share the three keys the smallest song id wins.
     """
-    songs = song_dim_first(song_records)
-    artists = artist_dim_first(song_records).select("artist_id", "name")
-    catalog = songs.join(artists, "artist_id")
+    catalog = songs.join(artists.select("artist_id", "name"), "artist_id")
     picked = catalog.groupBy("title", "name", "duration").agg(
         F.min(F.struct("song_id", "artist_id")).alias("_song")
     )
@@ -43,9 +44,8 @@ def lookup_catalog(song_records: DataFrame) -> DataFrame:
     )
 
 
-def match_lookup(plays: DataFrame, song_records: DataFrame) -> DataFrame:
-    """Left-join plays to at most one catalogue song on exact title, artist and duration."""
-    catalog = lookup_catalog(song_records)
+def match_lookup(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Left-join plays to at most one song of a ``star_catalog`` on exact title, artist and duration."""
     cond = (
         (plays["song"] == catalog["_title"])
         & (plays["artist"] == catalog["_artist"])
@@ -74,7 +74,7 @@ def songplays_lookup_fact(events: DataFrame, song_records: DataFrame) -> DataFra
 
     The key is the MD5 of the session id and the millisecond start time.
     """
-    matched = match_lookup(filter_plays(events), song_records)
+    matched = match_lookup(filter_plays(events), lookup_catalog(song_records))
     start = epoch_ms_to_timestamp("ts")
     return _finish(matched, start, key_md5(F.col("sessionId"), start, "ms"))
 
@@ -92,7 +92,12 @@ def keyed_plays(events: DataFrame) -> DataFrame:
 
 def keyed_songplays(events: DataFrame, song_records: DataFrame) -> DataFrame:
     """The first-write-wins star's fact: one row per distinct session and millisecond time."""
-    matched = match_lookup(keyed_plays(events), song_records)
+    return keyed_songplays_of(events, lookup_catalog(song_records))
+
+
+def keyed_songplays_of(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``keyed_songplays`` matched against a ``star_catalog``."""
+    matched = match_lookup(keyed_plays(events), catalog)
     start = epoch_ms_to_timestamp("ts")
     return _finish(matched, start, key_md5(F.col("sessionId"), start, "ms"))
 

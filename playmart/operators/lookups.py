@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.casts import cast_fields
+from playmart.functions.keys import key_sequence
 from playmart.operators.events import last_per_key
 from playmart.schemas import EXTRACT_FIELDS
 
@@ -84,29 +85,29 @@ LOOKUP_LAYOUT = {
 
 
 def clustered(df: DataFrame, table: str) -> DataFrame:
-    """Rows of one partition key together and sorted by the clustering key, as the table stores them."""
+    """Rows of one partition key together and sorted by the clustering key, as the table stores them.
+
+    The ranges also cut by the clustering key, so the listeners of a hit title
+    may fill several neighbouring files instead of one task.
+    """
     pk, ck = LOOKUP_LAYOUT[table]
-    return df.repartitionByRange(*pk).sortWithinPartitions(*pk, *ck)
+    return df.repartitionByRange(*pk, *ck).sortWithinPartitions(*pk, *ck)
 
 
 def song_at_session_item(table: DataFrame, session_id: int | None = None, item: int | None = None) -> DataFrame:
     """The song of item ``item`` of session ``session_id``: at most one row.
 
-    Defaults: the largest session id and its smallest item, found with two
-    small aggregates rather than a sort of the table.
+    Defaults: the largest session id and its smallest item.  They are looked up
+    first, so that the key reaches the scan of a stored table as a value.
     """
-    t = table
     if session_id is None:
-        sid = t.agg(F.max("session_id").alias("session_id"))
-        t = t.join(sid, "session_id")
-    else:
-        t = t.where(F.col("session_id") == F.lit(session_id).cast("bigint"))
+        session_id = table.agg(F.max("session_id")).first()[0]
+    t = table.where(F.col("session_id") == F.lit(session_id).cast("bigint"))
     if item is None:
-        first_item = t.groupBy("session_id").agg(F.min("item_in_session").alias("item_in_session"))
-        t = t.join(first_item, ["session_id", "item_in_session"])
-    else:
-        t = t.where(F.col("item_in_session") == F.lit(item).cast("int"))
-    return t.select("artist_name", "song_title", "song_length")
+        item = t.agg(F.min("item_in_session")).first()[0]
+    return t.where(F.col("item_in_session") == F.lit(item).cast("int")).select(
+        "artist_name", "song_title", "song_length"
+    )
 
 
 def user_session_playlist(table: DataFrame, user_id: int = 9, session_id: int | None = None) -> DataFrame:
@@ -116,9 +117,8 @@ def user_session_playlist(table: DataFrame, user_id: int = 9, session_id: int |
     """
     t = table.where(F.col("user_id") == F.lit(user_id).cast("int"))
     if session_id is None:
-        t = t.join(t.agg(F.max("session_id").alias("session_id")), "session_id")
-    else:
-        t = t.where(F.col("session_id") == F.lit(session_id).cast("bigint"))
+        session_id = t.agg(F.max("session_id")).first()[0]
+    t = t.where(F.col("session_id") == F.lit(session_id).cast("bigint"))
     return t.select("artist_name", "song_title", "item_in_session", "user_first_name", "user_last_name").orderBy(
         "item_in_session"
     )
@@ -129,13 +129,51 @@ def listeners_of_song(table: DataFrame, title: str | None = None) -> DataFrame:
 
     Default title: the one with the most listeners, ties to the smallest title.
     """
+    return _title_rows(table, title).orderBy("user_id").select("user_first_name", "user_last_name")
+
+
+def _title_rows(table: DataFrame, title: str | None) -> DataFrame:
     if title is None:
         counts = table.groupBy("song_title").agg(F.count(F.lit(1)).alias("_n"))
-        top = counts.orderBy(F.desc("_n"), "song_title").limit(1).select("song_title")
-        t = table.join(top, "song_title")
-    else:
-        t = table.where(F.col("song_title") == F.lit(title))
-    return t.orderBy("user_id").select("user_first_name", "user_last_name")
+        top = counts.orderBy(F.desc("_n"), "song_title").first()
+        title = top and top["song_title"]
+    return table.where(F.col("song_title") == F.lit(title).cast("string"))
+
+
+_ANSWER_COLUMNS = {
+    "artist_name": "string",
+    "song_title": "string",
+    "song_length": "double",
+    "item_in_session": "int",
+    "user_first_name": "string",
+    "user_last_name": "string",
+}
+
+
+def key_lookup_answers(by_session: DataFrame, by_user_session: DataFrame, by_song: DataFrame) -> DataFrame:
+    """The three key lookups with their default keys, as one numbered list of answers.
+
+    ``question`` is 1 for ``song_at_session_item``, 2 for ``user_session_playlist``
+    and 3 for ``listeners_of_song``; ``position`` counts a question's rows in
+    its order.  Columns a question does not answer are null.
+    """
+    answers = [
+        (song_at_session_item(by_session).withColumn("_order", F.lit(0)), []),
+        (user_session_playlist(by_user_session).withColumn("_order", F.col("item_in_session")), []),
+        (_title_rows(by_song, None).withColumn("_order", F.col("user_id")), ["song_title"]),
+    ]
+    parts = []
+    for question, (rows, unasked) in enumerate(answers, start=1):
+        rows = rows.drop(*unasked)
+        # numbered in blocks of the order, as a hit title can have very many listeners
+        numbered = key_sequence(rows, [F.col("_order")], F.floor(F.col("_order") / 100_000), "position")
+        columns = [
+            (F.col(c) if c in rows.columns else F.lit(None)).cast(t).alias(c) for c, t in _ANSWER_COLUMNS.items()
+        ]
+        parts.append(
+            numbered.select(F.lit(question).alias("question"), F.col("position").cast("int").alias("position"), *columns)
+        )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def consolidation_counts(event_csv_rows: DataFrame) -> DataFrame:
@@ -195,6 +233,21 @@ top AS (SELECT song_title FROM t GROUP BY song_title ORDER BY count(*) DESC, son
 SELECT user_first_name, user_last_name FROM t JOIN top USING (song_title) ORDER BY user_id
 """
 
+KEY_LOOKUP_ANSWERS_SQL = f"""
+WITH by_song AS ({LISTENERS_BY_SONG_SQL}),
+top AS (SELECT song_title FROM by_song GROUP BY song_title ORDER BY count(*) DESC, song_title LIMIT 1)
+SELECT 1 AS question, 1 AS position, artist_name, song_title, song_length, NULL AS item_in_session,
+       NULL AS user_first_name, NULL AS user_last_name
+FROM ({SONG_AT_SESSION_ITEM_SQL})
+UNION ALL
+SELECT 2, row_number() OVER (ORDER BY item_in_session), artist_name, song_title, NULL, item_in_session,
+       user_first_name, user_last_name
+FROM ({USER_SESSION_PLAYLIST_SQL})
+UNION ALL
+SELECT 3, row_number() OVER (ORDER BY user_id), NULL, NULL, NULL, NULL, user_first_name, user_last_name
+FROM by_song JOIN top USING (song_title)
+"""
+
 CONSOLIDATION_ROW_COUNTS_SQL = """
 SELECT count(DISTINCT file_name) AS files, count(*) AS rows_before,
        count(*) FILTER (WHERE artist <> '') AS rows_after

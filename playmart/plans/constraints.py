@@ -28,22 +28,17 @@ def star_input_rules() -> list[quality.Rule]:
 
 def check_and_load_star_inputs(
     spark: SparkSession, song_records: DataFrame, events: DataFrame, root: str
-) -> tuple[DataFrame, bool]:
-    """Check all rules, then write songs and plays only if every rule passed.
+) -> None:
+    """Check all rules and write their report, then write songs and plays only if every rule passed.
 
-    Returns the report and whether the load happened.  The report is cached
-    so that the figures shown are the ones the decision was made on.
+    Raises ``QualityCheckFailed`` naming the failed rules otherwise.
     """
     plays = filter_plays(events)
-    report = quality.constraint_report({"songs": song_records, "plays": plays}, star_input_rules()).cache()
+    report = ParquetTable(spark, f"{root}/constraint_report")
+    report.overwrite(quality.constraint_report({"songs": song_records, "plays": plays}, star_input_rules()))
 
     def write() -> None:
         ParquetTable(spark, f"{root}/songs").overwrite(song_records)
         ParquetTable(spark, f"{root}/plays").overwrite(plays)
 
-    try:
-        quality.load_checked(report, write, "star input load")
-        loaded = True
-    except quality.QualityCheckFailed:
-        loaded = False
-    return report, loaded
+    quality.load_checked(report.read(), write, "star input load")

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators import lookups
 from playmart.schemas import EXTRACT_FIELDS
-from playmart.sinks.files import read_csv_quoted, sink_clustered, sink_csv_quoted
+from playmart.sinks.files import read_csv_quoted, sink_csv_quoted
 from playmart.sinks.tables import ParquetTable
+from playmart.sources.files import read_event_csv
 
 log = logging.getLogger(__name__)
 
@@ -68,19 +69,30 @@ def load_lookup_tables(spark: SparkSession, event_csv_rows: DataFrame, root: str
     counts = consolidate_event_csv(event_csv_rows, f"{root}/extract_csv")
     extract = lookups.play_extract(event_csv_rows)
     tables = LookupTables(spark, root)
-    for name, (build, keys) in _BUILDERS.items():
-        rows = lookups.clustered(build(extract), name)
-        table = tables.table(name)
-        if table.exists():
-            stored = table.read()
-            rows = lookups.clustered(rows.unionByName(stored.join(rows.select(*keys), keys, "left_anti")), name)
-        table.overwrite(rows)
+    for name in _BUILDERS:
+        load_lookup_table(tables, name, extract)
     return tables, counts
 
 
-def write_clustered(df: DataFrame, path: str, table: str) -> None:
-    pk, ck = lookups.LOOKUP_LAYOUT[table]
-    sink_clustered(df, path, pk, ck)
+def load_lookup_table(tables: LookupTables, name: str, extract: DataFrame) -> DataFrame:
+    """Upsert one lookup table from the play extract and return it as stored."""
+    build, keys = _BUILDERS[name]
+    rows = build(extract)
+    table = tables.table(name)
+    if table.exists():
+        rows = rows.unionByName(table.read().join(rows.select(*keys), keys, "left_anti"))
+    table.overwrite(lookups.clustered(rows, name))
+    return table.read()
+
+
+def csv_lookup_answers(spark: SparkSession, csv_root: str, root: str) -> DataFrame:
+    """From a folder of raw CSV event files to the answers of the three key lookups.
+
+    The files are loaded into the lookup tables under ``root``; the answers
+    are then read from the stored tables by key.
+    """
+    tables, _ = load_lookup_tables(spark, read_event_csv(spark, csv_root), root)
+    return lookups.key_lookup_answers(*[tables.table(name).read() for name in _BUILDERS])
 
 
 # Expected-result SQL (DuckDB): the plays_by_user_session table a lookup-tables load writes.

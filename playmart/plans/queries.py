@@ -7,6 +7,8 @@ themselves live in ``playmart.operators`` and take and return DataFrames.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from playmart.operators import analytics, approx, catalogue, dims, facts, lookup
 from playmart.sources import log_lines as lines
 from playmart.sources.tables import INPUT_TABLES, event_csv_rows, log_events, log_lines, read_table, song_records
 
+log = logging.getLogger(__name__)
+
 
 # -- dimensions ----------------------------------------------------------------
 
@@ -118,34 +122,37 @@ def songs_by_artist_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- lookup tables from the CSV export -----------------------------------------
 
 
+def _stored_lookup(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Load one lookup table from the CSV export and return it as stored."""
+    from playmart.plans.lookup_tables import LookupTables, load_lookup_table
+
+    tables = LookupTables(spark, _run_dir(spark, name))
+    return load_lookup_table(tables, name, lookups.play_extract(event_csv_rows(spark, data_dir)))
+
+
 def plays_by_session_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session-item lookup table from the CSV export, stored clustered by session."""
-    extract = lookups.play_extract(event_csv_rows(spark, data_dir))
-    return lookups.clustered(lookups.plays_by_session(extract), "plays_by_session")
+    return _stored_lookup(spark, data_dir, "plays_by_session")
 
 
 def listeners_by_song_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title-listener lookup table from the CSV export, stored clustered by title."""
-    extract = lookups.play_extract(event_csv_rows(spark, data_dir))
-    return lookups.clustered(lookups.listeners_by_song(extract), "listeners_by_song")
+    return _stored_lookup(spark, data_dir, "listeners_by_song")
 
 
 def song_at_session_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key lookup: the song of the first item of the latest session."""
-    table = lookups.plays_by_session(lookups.play_extract(event_csv_rows(spark, data_dir)))
-    return lookups.song_at_session_item(table)
+    return lookups.song_at_session_item(_stored_lookup(spark, data_dir, "plays_by_session"))
 
 
 def user_session_playlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key lookup: user 9's latest session, in item order."""
-    table = lookups.plays_by_user_session(lookups.play_extract(event_csv_rows(spark, data_dir)))
-    return lookups.user_session_playlist(table)
+    return lookups.user_session_playlist(_stored_lookup(spark, data_dir, "plays_by_user_session"))
 
 
 def listeners_of_song(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key lookup: the listeners of the title with the most listeners."""
-    table = lookups.listeners_by_song(lookups.play_extract(event_csv_rows(spark, data_dir)))
-    return lookups.listeners_of_song(table)
+    return lookups.listeners_of_song(_stored_lookup(spark, data_dir, "listeners_by_song"))
 
 
 def consolidation_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,8 +183,11 @@ def log_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_lines_path_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw JSON log lines staged through a path list into typed columns."""
-    return lines.stage_json_paths(log_lines(spark, data_dir), lines.event_path_list())
+    """Raw JSON log lines staged through a path list into typed columns, replacing earlier staging."""
+    from playmart.plans.staging import stage
+
+    staged = lines.stage_json_paths(log_lines(spark, data_dir), lines.event_path_list())
+    return stage(spark, staged, _run_dir(spark, "log_lines_path_stage"))
 
 
 # -- reports ---------------------------------------------------------------------
@@ -296,6 +306,11 @@ def artist_version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.artist_version_conflicts(song_records(spark, data_dir))
 
 
+def played_song_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue song of every played song, found despite case, outer spaces and duration."""
+    return catalogue.played_song_resolution(log_events(spark, data_dir), song_records(spark, data_dir))
+
+
 def unmatched_play_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Played songs with no catalogue entry, and whether a loose match exists."""
     return catalogue.unmatched_play_report(log_events(spark, data_dir), song_records(spark, data_dir))
@@ -396,6 +411,31 @@ def keyed_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.songplays()
 
 
+def star_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the star under its required columns; returns the rejected rows per table, column and file."""
+    from playmart.plans.keyed_star import guarded_star_load, rejects_by_file
+
+    songs, events = song_records(spark, data_dir), log_events(spark, data_dir)
+    _, rejects = guarded_star_load(spark, songs, events, _run_dir(spark, "guarded_star"))
+    return rejects_by_file(rejects.read())
+
+
+def star_sql_tables(spark: SparkSession, data_dir: str, database: str = "playmart_star") -> DataFrame:
+    """Publishes the keyed star as SQL tables of a database, made anew; returns its columns and row counts."""
+    from playmart.sinks.catalog import describe_tables, publish
+
+    songs, events = song_records(spark, data_dir), log_events(spark, data_dir)
+    frames = {
+        "songplays": facts.keyed_songplays(events, songs).where("songplay_id IS NOT NULL"),
+        "users": dims.user_dim_first(events),
+        "songs": dims.song_dim_first(songs),
+        "artists": dims.artist_dim_first(songs),
+        "time": dims.time_dim_from_plays(events),
+    }
+    publish(spark, database, frames, _run_dir(spark, database))
+    return describe_tables(spark, database, list(frames))
+
+
 def lookup_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidates the CSV export and upserts the three lookup tables; returns plays_by_user_session."""
     from playmart.plans.lookup_tables import load_lookup_tables
@@ -422,15 +462,18 @@ def parquet_lake_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checked_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The refresh's check report; a failed check fails the run after the report is written."""
+    """The refresh's check report, also of a run that a failed check ended.
+
+    Schedulers call ``playmart.plans.checked_refresh``, which raises in that case.
+    """
     from playmart.plans.checked_refresh import checked_refresh_run as refresh
     from playmart.sinks.tables import ParquetTable
 
     root = _run_dir(spark, "checked_refresh")
     try:
         refresh(spark, song_records(spark, data_dir), log_events(spark, data_dir), root)
-    except quality.QualityCheckFailed:
-        pass
+    except quality.QualityCheckFailed as failed:
+        log.error("%s", failed)
     return ParquetTable(spark, f"{root}/check_report").read()
 
 
@@ -513,13 +556,19 @@ def users_replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def constraint_enforcement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The constraint report; when a rule fails the load is refused and nothing is written."""
+    """The constraint report, also of a refused load.
+
+    Schedulers call ``playmart.plans.constraints``, which raises in that case.
+    """
     from playmart.plans.constraints import check_and_load_star_inputs
+    from playmart.sinks.tables import ParquetTable
 
-    report, _ = check_and_load_star_inputs(
-        spark, song_records(spark, data_dir), log_events(spark, data_dir), _run_dir(spark, "constrained_load")
-    )
-    return report
+    root = _run_dir(spark, "constrained_load")
+    try:
+        check_and_load_star_inputs(spark, song_records(spark, data_dir), log_events(spark, data_dir), root)
+    except quality.QualityCheckFailed as refused:
+        log.error("%s", refused)
+    return ParquetTable(spark, f"{root}/constraint_report").read()
 
 
 def quality_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,8 +46,13 @@ def glob_to_regex(glob: str) -> str:
 
 
 def rows_of_run_day(events: DataFrame, run_date: dt.date, template: str = RUN_DAY_TEMPLATE) -> DataFrame:
-    """Landed log rows whose file matches the run day's path: chosen by file, not by ts."""
-    return events.where(F.col("file_name").rlike(glob_to_regex(render_template(template, run_date))))
+    """Landed log rows whose file matches the run day's path: chosen by file, not by ts.
+
+    The fixed start of the path is a filter of its own, which the scan can use.
+    """
+    glob = render_template(template, run_date)
+    name = F.col("file_name")
+    return events.where(name.startswith(re.split(r"[*?]", glob)[0]) & name.rlike(glob_to_regex(glob)))
 
 
 def read_run_day(spark: SparkSession, log_root: str, run_date: dt.date, schema, template: str = RUN_DAY_TEMPLATE):

@@ -7,8 +7,6 @@ into silent nulls.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
@@ -95,25 +93,5 @@ SONGS_COLUMNS = ["song_id", "title", "artist_id", "year", "duration"]
 ARTISTS_COLUMNS = ["artist_id", "name", "location", "latitude", "longitude"]
 TIME_COLUMNS = ["start_time", "hour", "day", "week", "month", "year", "weekday"]
 
-
-@dataclass(frozen=True)
-class TableSpec:
-    """Constraints a load enforces before writing: keys, not-null columns, text widths."""
-
-    name: str
-    columns: list[str]
-    key: list[str] = field(default_factory=list)
-    not_null: list[str] = field(default_factory=list)
-    widths: dict[str, int] = field(default_factory=dict)
-
-
 # Text columns of the warehouse tables hold at most 256 bytes.
 TEXT_WIDTH = 256
-
-STAR_SPECS = {
-    "songplays": TableSpec("songplays", SONGPLAYS_COLUMNS, ["songplay_id"], ["songplay_id", "start_time"]),
-    "users": TableSpec("users", USERS_COLUMNS, ["user_id"], ["user_id"]),
-    "songs": TableSpec("songs", SONGS_COLUMNS, ["song_id"], ["song_id"], {"title": TEXT_WIDTH}),
-    "artists": TableSpec("artists", ARTISTS_COLUMNS, ["artist_id"], ["artist_id"], {"name": TEXT_WIDTH}),
-    "time": TableSpec("time", TIME_COLUMNS, [], ["start_time"]),
-}

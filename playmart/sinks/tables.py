@@ -1,13 +1,14 @@
 """Parquet tables with load modes: append, replace, insert-if-absent and upsert.
 
 Parquet files have no keys and a plan must never overwrite the path it reads.
-So a table is a folder of numbered versions (``version-000001``, ...): a load that
+So a table is a folder of numbered versions (``version=000001-000``, ...): a load that
 rewrites the table writes the next version next to the current one, and the
 table switches to it when Spark's job commit has written its ``_SUCCESS``
 marker.  An append writes its rows as a new segment of the current version
-(``version-000001-001``, ...), again counted only once committed.  Every write goes
-to a folder no earlier attempt used, so a failed or lost job leaves nothing a
-later job could pick up, and readers always see committed data only.
+(``version=000001-001``, ...), again counted only once committed; stored rows are
+never copied for it, and one scan reads all segments.  Every write goes to a
+folder no earlier attempt used, so a failed or lost job leaves nothing a later
+job could pick up, and readers always see committed data only.
 """
 
 from __future__ import annotations
@@ -22,22 +23,21 @@ from pyspark.sql.types import StructType
 from playmart.operators.events import first_per_key, last_per_key
 from playmart.workspace import ensure_checkpoint_dir
 
-_PREFIX = "version-"
-# Written next to each version's data (readers skip names starting with "_"), so
-# a version or segment with no rows can still be read with its schema.
-_SCHEMA_FILE = "_schema.json"
+# Named like a partition, so that Spark reads any number of segments as one dataset.
+_COLUMN = "version"
+_PREFIX = f"{_COLUMN}="
+# Schemas are stored before the data they describe, so that every committed
+# version can be read, also one without rows.
+_SCHEMAS = "_schemas"
 
 
 class ParquetTable:
     """A versioned Parquet table at ``root``, optionally partitioned by ``partition_cols``."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, partition_cols: Sequence[str] = (), max_segments: int = 32
-    ):
+    def __init__(self, spark: SparkSession, root: str, partition_cols: Sequence[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition_cols = list(partition_cols)
-        self.max_segments = max_segments
 
     # -- versions -----------------------------------------------------------
 
@@ -59,7 +59,7 @@ class ParquetTable:
                 continue
             number, _, segment = name[len(_PREFIX):].partition("-")
             committed = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            found.append((int(number), int(segment or 0), committed))
+            found.append((int(number), int(segment), committed))
         return sorted(found)
 
     def versions(self) -> list[int]:
@@ -67,7 +67,7 @@ class ParquetTable:
         return [v for v, seg, ok in self._folders() if seg == 0 and ok]
 
     def _version_path(self, n: int, segment: int = 0) -> str:
-        return f"{self.root}/{_PREFIX}{n:06d}" + (f"-{segment:03d}" if segment else "")
+        return f"{self.root}/{_PREFIX}{n:06d}-{segment:03d}"
 
     def current_path(self) -> str | None:
         """The base folder of the current version (appended segments are in ``current_paths``)."""
@@ -92,37 +92,29 @@ class ParquetTable:
             if schema is None:
                 raise FileNotFoundError(f"table {self.root} has no committed version")
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read
-        schema = schema or self._stored_schema(paths[0])
-        if schema is not None:
-            reader = reader.schema(schema)
-        if not self.partition_cols:
-            return reader.parquet(*paths)
-        # partition discovery needs one root per read: read each segment, then union
-        frames = [reader.option("basePath", p).parquet(p) for p in paths]
-        out = frames[0]
-        for frame in frames[1:]:
-            out = out.unionByName(frame)
-        # partitioned reads put partition columns last; restore the table's own order
-        return out.select(*schema.fieldNames()) if schema is not None else out
-
-    def _write(self, df: DataFrame, path: str, mode: str) -> None:
-        writer = df.write.mode(mode)
+        schema = schema or self._stored_schema(self.versions()[-1])
+        # The version column and partition columns come last; restore the table's own order.
+        rows = self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
+        return rows.select(*schema.fieldNames())
+
+    def _write(self, df: DataFrame, version: int, segment: int = 0) -> None:
+        if segment == 0:
+            fs, _ = self._fs()
+            out = fs.create(self._schema_path(version), True)
+            out.write(bytearray(df.schema.json().encode("utf-8")))
+            out.close()
+        writer = df.write.mode("errorifexists")
         if self.partition_cols:
             writer = writer.partitionBy(*self.partition_cols)
-        writer.parquet(path)
-        fs, _ = self._fs()
-        out = fs.create(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{_SCHEMA_FILE}"), True)
-        out.write(bytearray(df.schema.json().encode("utf-8")))
-        out.close()
+        writer.parquet(self._version_path(version, segment))
+
+    def _schema_path(self, version: int):
+        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{_SCHEMAS}/{version:06d}.json")
 
-    def _stored_schema(self, path: str) -> StructType | None:
+    def _stored_schema(self, version: int) -> StructType:
         fs, _ = self._fs()
         jvm = self.spark.sparkContext._jvm
-        file = jvm.org.apache.hadoop.fs.Path(f"{path}/{_SCHEMA_FILE}")
-        if not fs.exists(file):
-            return None
-        stream = fs.open(file)
+        stream = fs.open(self._schema_path(version))
         try:
             text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
@@ -134,31 +126,26 @@ class ParquetTable:
     def overwrite(self, df: DataFrame) -> None:
         """Truncate and insert: the table becomes exactly ``df`` (written as a new version)."""
         used = [v for v, _, _ in self._folders()]
-        self._write(df, self._version_path(max(used, default=0) + 1), "errorifexists")
+        self._write(df, max(used, default=0) + 1)
 
     def append(self, df: DataFrame) -> None:
         """Append rows by column position, keeping duplicates; a rerun appends them again."""
-        path = self.current_path()
-        if path is None:
+        if not self.exists():
             self.overwrite(df)
             return
-        stored = self._stored_schema(path)
-        if stored is not None:
-            names = stored.fieldNames()  # the table's own column order
-        else:
-            data = [c for c in self.spark.read.parquet(path).columns if c not in self.partition_cols]
-            names = data + self.partition_cols
+        n = self.versions()[-1]
+        names = self._stored_schema(n).fieldNames()
         if len(names) != len(df.columns):
             raise ValueError(f"append of {len(df.columns)} columns into {len(names)}")
         positional = df.select(*[F.col(c).alias(n) for c, n in zip(df.columns, names)])
-        n = self.versions()[-1]
-        segment = max((seg for v, seg, _ in self._folders() if v == n), default=0) + 1
-        self._write(positional, self._version_path(n, segment), "errorifexists")
-        if len(self.current_paths()) > self.max_segments:
-            self.compact()
+        segment = max(seg for v, seg, _ in self._folders() if v == n) + 1
+        self._write(positional, n, segment)
 
     def compact(self) -> None:
-        """Rewrite the current version and its appended segments as one new version."""
+        """Rewrite the current version and its appended segments as one new version.
+
+        Only on request, for a table with very many small appends: it copies all rows.
+        """
         self.overwrite(self.read())
 
     def insert_ignore(

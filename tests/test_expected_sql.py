@@ -59,6 +59,8 @@ CASES = {
     "duplicate_song_ids": (q.duplicate_song_ids, catalogue.DUPLICATE_SONG_IDS_SQL),
     "catalogue_twin_songs": (q.catalogue_twin_songs, catalogue.CATALOGUE_TWIN_SONGS_SQL),
     "artist_version_conflicts": (q.artist_version_conflicts, catalogue.ARTIST_VERSION_CONFLICTS_SQL),
+    "played_song_resolution": (q.played_song_resolution, catalogue.PLAYED_SONG_RESOLUTION_SQL),
+    "star_load_rejects": (q.star_load_rejects, keyed_star.STAR_LOAD_REJECTS_SQL),
     "unmatched_play_report": (q.unmatched_play_report, catalogue.UNMATCHED_PLAY_REPORT_SQL),
     "null_key_check": (q.null_key_check, quality.NULL_KEY_CHECK_SQL),
     "has_records_check": (q.has_records_check, quality.HAS_RECORDS_CHECK_SQL),

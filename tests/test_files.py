@@ -116,7 +116,7 @@ def test_event_csv_reader_keeps_multiline_fields(spark):
     record = 'Band,Logged In,Ana,F,0,Ek,219.5,free,"Town, AB",PUT,NextSong,1.7E12,7,"Two\nLines",200,1700000000000,9'
     _write(os.path.join(root, "event_data/2025-11-24-events-000.csv"), header + "\n" + record + "\n")
     rows = read_event_csv(spark, root).collect()
-    assert len(rows) == 1
+    assert len(rows) == 1 and rows[0].file_name == "event_data/2025-11-24-events-000.csv"
     assert rows[0].song == "Two\nLines" and rows[0].location == "Town, AB" and rows[0].userId == "9"
 
 
@@ -130,3 +130,30 @@ def test_positional_projection_matches_named_extract(spark, small_dir):
     raw = rows.select(*EVENT_CSV_FIELDS)
     by_position = project_by_position(raw, EXTRACT_POSITIONS, EXTRACT_FIELDS).where("artist <> ''")
     assert sorted(map(tuple, by_position.collect())) == sorted(map(tuple, play_extract(rows, lineage=False).collect()))
+
+
+def test_raw_csv_to_stored_tables_to_key_lookups(spark):
+    from playmart.plans.lookup_tables import LookupTables, csv_lookup_answers
+    from playmart.operators.lookups import song_at_session_item
+    from playmart.schemas import EVENT_CSV_FIELDS
+
+    def record(**values):
+        return ",".join(values.get(f, "") for f in EVENT_CSV_FIELDS)
+
+    # records made up for the test: the later record of an item wins, also from a later file
+    first = record(artist="A", song="old", sessionId="7", itemInSession="0", userId="9", firstName="Ana", lastName="")
+    last = record(artist="A", song='"new,\nsong"', sessionId="7", itemInSession="0", userId="9", firstName="Ana", lastName="")
+    other = record(artist="B", song="old", sessionId="3", itemInSession="1", userId="8", firstName="Bo", lastName="Li")
+    header = ",".join(EVENT_CSV_FIELDS)
+    source, root = _scratch(), _scratch()
+    _write(os.path.join(source, "x/a.csv"), "\n".join([header, first, last, ""]))
+    _write(os.path.join(source, "y/b.csv"), "\n".join([header, other, ""]))
+    answers = csv_lookup_answers(spark, source, root).orderBy("question", "position").collect()
+    assert [(r.question, r.position, r.song_title, r.user_first_name, r.user_last_name) for r in answers] == [
+        (1, 1, "new,\nsong", None, None),
+        (2, 1, "new,\nsong", "Ana", ""),
+        (3, 1, None, "Bo", "Li"),
+        (3, 2, None, "Ana", ""),
+    ]
+    lookup = song_at_session_item(LookupTables(spark, root).table("plays_by_session").read(), 7, 0)
+    assert "EqualTo(session_id,7)" in lookup._jdf.queryExecution().toString()

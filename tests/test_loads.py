@@ -88,9 +88,9 @@ def test_failed_writes_leave_nothing_behind(spark):
     t = _table(spark)
     t.overwrite(spark.createDataFrame([Row(k=1, v="a")]))
     # simulate jobs that died before committing: folders without _SUCCESS markers
-    os.makedirs(t.root + "/version-000002")
-    os.makedirs(t.root + "/version-000001-001")
-    with open(t.root + "/version-000001-001/part-00000.parquet", "w") as fh:
+    os.makedirs(t.root + "/version=000002-000")
+    os.makedirs(t.root + "/version=000001-001")
+    with open(t.root + "/version=000001-001/part-00000.parquet", "w") as fh:
         fh.write("incomplete")
     t.append(spark.createDataFrame([Row(k=2, v="b")]))
     assert _rows(t.read()) == [(1, "a"), (2, "b")]
@@ -99,12 +99,22 @@ def test_failed_writes_leave_nothing_behind(spark):
     assert t.versions() == [1, 3]
 
 
-def test_many_appends_are_compacted(spark):
-    t = ParquetTable(spark, _table(spark).root, ["m"], max_segments=3)
-    for i in range(6):
-        t.append(spark.createDataFrame([Row(k=i, m=i % 2)]))
-    assert sorted(r.k for r in t.read().collect()) == list(range(6))
-    assert len(t.current_paths()) <= 4
+def test_many_appends_never_rewrite_the_base(spark):
+    t = ParquetTable(spark, _table(spark).root, ["m"])
+    for i in range(40):
+        t.append(spark.createDataFrame([Row(k=i, m=i % 2)]).coalesce(1))
+    assert t.versions() == [1] and len(t.current_paths()) == 40
+    rows = t.read()
+    assert sorted(r.k for r in rows.collect()) == list(range(40))
+    assert "Union" not in rows._jdf.queryExecution().toString()
+    t.compact()
+    assert t.versions() == [1, 2] and len(t.current_paths()) == 1 and t.read().count() == 40
+
+
+def test_a_committed_version_without_rows_keeps_its_schema(spark):
+    t = _table(spark)
+    t.overwrite(spark.createDataFrame([], "k int, v string"))
+    assert t.read().columns == ["k", "v"] and t.read().count() == 0
 
 
 def test_append_keeps_the_table_column_order_with_inner_partition_columns(spark):

@@ -50,9 +50,9 @@ def test_time_rows_survive_a_stop_between_two_writes(spark, small_dir, folder, m
 
     monkeypatch.setattr(ParquetTable, "insert_ignore", stop_at_time)
     with pytest.raises(RuntimeError, match="stopped"):
-        load_events(star, events, songs, dedupe_time=True)
+        load_events(star, events, dedupe_time=True)
     monkeypatch.undo()
-    load_events(star, events, songs, dedupe_time=True)
+    load_events(star, events, dedupe_time=True)
     starts = events.where("page = 'NextSong'").select("ts").distinct().count()
     assert star.table("time").read().count() == starts
 

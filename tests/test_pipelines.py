@@ -96,8 +96,11 @@ def test_checked_refresh_writes_report_then_fails(spark, small_dir):
 def test_constraints_refuse_the_whole_load(spark, small_dir):
     root = _scratch()
     songs = song_records(spark, small_dir).withColumn("title", F.concat(F.col("title"), F.lit("x" * 300)))
-    report, loaded = check_and_load_star_inputs(spark, songs, log_events(spark, small_dir), root)
-    assert loaded is False
+    with pytest.raises(quality.QualityCheckFailed, match="songs_title_width"):
+        check_and_load_star_inputs(spark, songs, log_events(spark, small_dir), root)
+    from playmart.sinks.tables import ParquetTable
+
+    report = ParquetTable(spark, f"{root}/constraint_report").read()
     failed = {r.rule: r.violations for r in report.collect() if not r.passed}
     assert failed["songs_title_width"] == songs.count()
     assert "songs_song_id_not_null" not in failed
@@ -105,7 +108,7 @@ def test_constraints_refuse_the_whole_load(spark, small_dir):
 
 
 def test_reset_tables_creates_empty_typed_tables(spark):
-    from playmart.schemas import STAR_SPECS
+    from playmart.schemas import USERS_COLUMNS
     from playmart.sinks.catalog import reset_tables
 
     location = _scratch()
@@ -116,7 +119,40 @@ def test_reset_tables_creates_empty_typed_tables(spark):
     spark.sql("INSERT INTO playmart_test.users VALUES (1, 'A', 'B', 'F', 'free')")
     reset_tables(spark, "playmart_test", schemas, location)
     assert spark.table(names[0]).count() == 0
-    assert spark.table(names[0]).columns == STAR_SPECS["users"].columns
+    assert spark.table(names[0]).columns == USERS_COLUMNS
+    spark.sql("CREATE TABLE playmart_test.own (a int) USING parquet")
+    with pytest.raises(ValueError, match="own"):
+        reset_tables(spark, "playmart_test", schemas, location)
+
+
+def test_star_is_open_to_sql_by_table_name(spark, small_dir):
+    from playmart.plans.queries import star_sql_tables
+
+    for _ in range(2):  # a second run leaves nothing over and doubles nothing
+        described = star_sql_tables(spark, small_dir, "playmart_star_test").collect()
+    types = {(r.table_name, r.column_name): r.data_type for r in described}
+    assert types["songplays", "start_time"] == "timestamp_ntz" and types["users", "user_id"] == "int"
+    assert [r.column_name for r in described if r.table_name == "users"] == ["user_id", "first_name", "last_name", "gender", "level"]
+    counts = {r.table_name: r.row_count for r in described}
+    assert counts["time"] == log_events(spark, small_dir).where("page = 'NextSong'").count()
+    joined = "SELECT count(*) FROM playmart_star_test.songplays JOIN playmart_star_test.users USING (user_id)"
+    assert 0 < spark.sql(joined).first()[0] <= counts["songplays"]
+
+
+def test_rows_without_required_columns_are_set_aside(spark, small_dir):
+    from playmart.plans.keyed_star import guarded_star_load
+
+    # made up for the test: the first record of song S has no title, the second is complete
+    songs = song_records(spark, small_dir)
+    one = songs.limit(1).withColumn("song_id", F.lit("S")).withColumn("artist_id", F.lit("A"))
+    bad = one.withColumn("file_name", F.lit("a.json")).withColumn("title", F.lit(None).cast("string"))
+    good = one.withColumn("file_name", F.lit("b.json")).withColumn("title", F.lit("kept"))
+    events = log_events(spark, small_dir).withColumn("firstName", F.lit(None).cast("string"))
+    star, rejects = guarded_star_load(spark, bad.unionByName(good), events, _scratch())
+    assert [r.title for r in star.table("songs").read().collect()] == ["kept"]
+    assert star.table("users").read().count() == 0 and star.songplays().count() > 0
+    broken = {(r.table_name, r.column_name) for r in rejects.read().collect()}
+    assert ("songs", "title") in broken and ("users", "first_name") in broken
 
 
 def test_sql_over_views_and_preview(spark, small_dir):
