@@ -54,11 +54,52 @@ def test_top_songs_within_allowance(spark, sf_dir):
     assert all(pair in returned for pair, c in exact.items() if c > 1.01 * kth)
 
 
+def _behaviour(spark):
+    """Events made up for the test: 60 users over 8 weeks; every third one meets errors, then cancels in week 7."""
+    users = spark.range(60).select(F.col("id").cast("string").alias("userId"), (F.col("id") % 3 == 0).alias("leaves"))
+    days = users.crossJoin(spark.range(56).select(F.col("id").alias("day")))
+    gone = F.col("leaves") & (F.col("day") > 44)
+    page = (
+        F.when(F.col("leaves") & (F.col("day") == 44), "Cancellation Confirmation")
+        .when(F.col("leaves") & (F.col("day") % 2 == 0) & (F.col("day") > 27), "Error")
+        .otherwise("NextSong")
+    )
+    return days.where(~gone).select(
+        "userId", page.alias("page"), (F.col("day") * 86_400_000).alias("ts"), F.col("day").alias("sessionId"),
+        F.lit(0.0).alias("registration"), F.lit(200.0).alias("length"), F.lit("free").alias("level"), F.lit("F").alias("gender"),
+    )
+
+
 def test_churn_model_ranks_held_out_users(spark):
     from playmart.operators.churn import churn_risk_model
 
-    result = churn_risk_model(log_events(spark, os.path.join(data_root(), "sf0.1")))
-    assert result.test_auc is not None and result.test_auc > 0.6
+    result = churn_risk_model(_behaviour(spark))
+    assert result.test_churners == 20 and result.test_auc > 0.9
+    risk = {r.churned: r.risk for r in result.scores.groupBy("churned").agg(F.avg("churn_risk").alias("risk")).collect()}
+    assert risk[1] > 0.5 > risk[0]
+
+
+def test_churn_features_use_no_event_of_the_predicted_time(spark):
+    from playmart.operators.churn import FEATURES, training_rows, window_features
+
+    events = _behaviour(spark)
+    cut = 41 * 86_400_000  # the last 14 days start after this event
+    changed = events.withColumn(
+        "length", F.when(F.col("ts") > cut, 9e9).otherwise(F.col("length"))
+    ).withColumn("level", F.when(F.col("ts") > cut, "paid").otherwise(F.col("level")))
+    before, after = [
+        sorted(map(tuple, training_rows(window_features(e)).where("window = 1").select("user_id", "label", *FEATURES).collect()))
+        for e in (events, changed)
+    ]
+    assert before == after and sum(r[1] for r in before) == 20
+
+
+def test_churn_model_scores_every_user(spark):
+    from playmart.operators.churn import churn_risk_model
+
+    events = log_events(spark, os.path.join(data_root(), "sf0.1"))
+    result = churn_risk_model(events)
     scores = result.scores
-    assert scores.count() == scores.select("user_id").distinct().count()
+    users = events.where("try_cast(nullif(userId, '') AS int) IS NOT NULL").select("userId").distinct().count()
+    assert scores.count() == scores.select("user_id").distinct().count() == users
     assert scores.where((F.col("churn_risk") < 0) | (F.col("churn_risk") > 1)).count() == 0
