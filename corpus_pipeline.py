@@ -1,6 +1,6 @@
 """From raw documents to token files for training: five stages, each a table written and read again.
 
-1. language: documents without a recognisable language go.
+1. language: documents without a language label get the recognised one; those without letters go.
 2. copies: of each group of near copies one document stays.
 3. leaks: documents that hold benchmark passages go.
 4. mix: documents are taken so that forms, languages and sources get their share of the tokens.
@@ -25,9 +25,12 @@ MIX_SHARE = 0.8
 
 
 def language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with a language; those without text or letters go."""
+    """Documents with a language, the recognised one where ``lang`` is null; those without text or letters go."""
     found = language_of(docs, train(docs.where(~held_out())))
-    return docs.where(F.coalesce(found["lang"] != UNKNOWN, F.lit(True)))
+    # As a generator's output the prediction is made once; a filter on a plain column would repeat it.
+    judged = docs.select("*", F.explode(F.array(found["lang"])).alias("__found"))
+    kept = judged.where(F.coalesce(F.col("__found") != UNKNOWN, F.lit(True)))
+    return kept.withColumn("lang", F.coalesce("lang", "__found")).select(*docs.columns)
 
 
 def copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
