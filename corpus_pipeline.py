@@ -17,6 +17,7 @@ from playmart.llm.language_id import UNKNOWN, language_of, train
 from playmart.llm.mixing import choose
 from playmart.llm.queries import FORM_WEIGHTS, held_out, mix_levels
 from playmart.llm.simhash_dedup import keep_one_of_each
+from playmart.llm.token_counts import token_count
 from playmart.llm.token_store import stored_documents, write_tokens
 from playmart.sources.tables import read_table
 from playmart.workspace import new_run_dir
@@ -45,7 +46,7 @@ def leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents taken, once each, for the target shares."""
-    return choose(docs, mix_levels(), FORM_WEIGHTS, MIX_SHARE).where("copies > 0").select(*docs.columns)
+    return choose(docs, mix_levels(), FORM_WEIGHTS, MIX_SHARE, tokens=token_count()("text")).where("copies > 0").select(*docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.workspace import new_run_dir
+
 BROADCAST_LEAVES = 100_000
 BUCKET_SHIFT = 52  # of 64 bits, leaves 12: one of 4096 buckets
 
@@ -83,7 +85,7 @@ def choose(
     node.  ``weights`` maps paths such as ("web", "en") to weights among siblings; nodes without
     one have weight 1, those with weight 0 get nothing.  The budget is ``budget_share`` of all
     tokens; a leaf repeats its documents at most ``max_epochs`` times.  ``tokens`` measures a
-    document and defaults to its words.
+    document and defaults to its words; it is computed once and stored in the shared folder.
 
     A document is taken if the leaf's budget is not full before it, so a leaf exceeds its budget by
     less than one document.  Whether it is taken depends on a hash of seed, epoch and doc_id and on
@@ -96,7 +98,9 @@ def choose(
     paths = {path: float(weight) for path, weight in weights.items()}
     tagged = docs.select("*", *[column.cast("string").alias(name) for name, column in zip(names, levels.values(), strict=True)])
     order = [F.xxhash64(F.lit(seed), F.lit(epoch), "doc_id") for epoch in range(max_epochs)]
-    light = tagged.select(*names, "doc_id", (word_count() if tokens is None else tokens).alias("tokens"))
+    measured = new_run_dir(docs.sparkSession, "mixing")
+    tagged.select(*names, "doc_id", (word_count() if tokens is None else tokens).alias("tokens")).write.parquet(measured)
+    light = docs.sparkSession.read.parquet(measured)
     supply = light.groupBy(*names).agg(F.sum("tokens").alias("supply"))
     total, leaves = supply.agg(F.sum("supply"), F.count("*")).first()
     given = leaf_budgets(supply, names, paths, (total or 0) * budget_share, max_epochs)

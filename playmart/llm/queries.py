@@ -15,9 +15,9 @@ from playmart.llm.hilbert_shards import shard_positions, text_position
 from playmart.llm.host_trust import Rule, judge_urls
 from playmart.llm.language_id import language_of, train
 from playmart.llm.line_dedup import drop_repeated_lines
-from playmart.llm.mixing import choose, word_count
+from playmart.llm.mixing import choose
 from playmart.llm.simhash_dedup import near_copies
-from playmart.llm.token_counts import section_tokens
+from playmart.llm.token_counts import section_tokens, token_count
 from playmart.llm.token_store import stored_documents, write_tokens
 from playmart.sources.tables import read_table
 from playmart.workspace import new_run_dir
@@ -76,9 +76,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each document is taken for a mix with target shares by form, language and source."""
+    measured = new_run_dir(spark, "source_mix")
     docs = read_table(spark, data_dir, "documents")
-    chosen = choose(docs, mix_levels(), FORM_WEIGHTS, budget_share=0.8, max_epochs=4)
-    return chosen.select("doc_id", text_form().alias("form"), "lang", "source", word_count().alias("n_tokens"), "copies")
+    docs.select("doc_id", text_form().alias("form"), "lang", "source", token_count()("text").alias("n_tokens")).write.parquet(measured)
+    levels = {name: F.col(name) for name in mix_levels()}
+    return choose(spark.read.parquet(measured), levels, FORM_WEIGHTS, budget_share=0.8, max_epochs=4, tokens=F.col("n_tokens"))
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

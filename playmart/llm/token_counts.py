@@ -10,8 +10,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from playmart.llm.encoding import TextEncoder, default_tokenizer_file
 
@@ -19,6 +21,26 @@ RULES = ("first", "last", "most")
 DOCS_AT_ONCE = 500
 
 
+def token_count(tokenizer: str | None = None) -> Callable[[Column | str], Column]:
+    """Column function: the tokens of a text; null or empty text has none.
+
+    ``tokenizer`` is the path of a byte-level BPE file on every machine, by default the one in the
+    folder that TOKENIZER_DIR names.
+    """
+    path = tokenizer or default_tokenizer_file()
+
+    @F.pandas_udf("long")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = TextEncoder(path)
+        for whole in batches:
+            sizes = np.zeros(len(whole), np.int64)
+            for at in range(0, len(whole), DOCS_AT_ONCE):
+                _, sizes[at : at + DOCS_AT_ONCE] = encoder.encode(list(whole[at : at + DOCS_AT_ONCE]))
+            yield pd.Series(sizes)
+
+    return count
+
+
 def line_starts(text: str) -> list[int]:
     """Sections that are lines, each with the line feed that ends it."""
     starts, at = [0], text.find("\n")
