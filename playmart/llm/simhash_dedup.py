@@ -132,10 +132,19 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = M
 def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents that are left when one of each group of near copies stays, the one with the smallest doc_id.
 
-    All columns of ``docs`` are kept.  Of rows that repeat a doc_id one stays; rows without a
-    doc_id cannot be grouped and stay.
+    All columns of ``docs`` are kept.  Texts are grouped whatever their doc_id, so unrelated texts
+    that share one all stay, and of repeated rows one does.  Rows without a doc_id cannot be
+    grouped and stay.
     """
-    first = near_copies(docs, shingle, max_bits).where("doc_id = component_id").select(F.col("doc_id").alias("__first")).distinct()
-    staying = docs.join(first, docs["doc_id"] == F.col("__first"), "left").where("__first is not null or doc_id is null")
-    repeat = F.row_number().over(Window.partitionBy("doc_id", "__first").orderBy(F.xxhash64("text")))
+    ensure_checkpoint_dir(docs.sparkSession)
+    content = F.xxhash64("text")
+    prints = docs.where("doc_id is not null").select("doc_id", content.alias("content"), simhash(shingle)("text").alias("node")).checkpoint()
+    # A fingerprint is its own node here: a doc_id may stand for several texts.
+    nodes = prints.groupBy("node").agg(F.min(F.struct("doc_id", "content")).alias("first"))
+    groups = connected_components(fingerprint_links(nodes.select("node", F.col("node").alias("fingerprint")), max_bits))
+    first = nodes.join(groups, "node", "left").groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first"))
+    first = first.select(F.col("first.doc_id").alias("__first"), F.col("first.content").alias("__first_content"))
+    marked = docs.withColumn("__content", content)
+    staying = marked.join(first, (F.col("doc_id") == F.col("__first")) & (F.col("__content") == F.col("__first_content")), "left").where("__first is not null or doc_id is null")
+    repeat = F.row_number().over(Window.partitionBy("doc_id", "__content").orderBy("__content"))
     return staying.withColumn("__repeat", repeat).where("__repeat = 1 or doc_id is null").select(*docs.columns)

@@ -111,3 +111,10 @@ def test_one_document_of_each_group_stays(spark):
     kept = keep_one_of_each(docs)
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0, r.fingerprint) for r in kept.collect()) == [(0, "q"), (2, "y"), (5, "n"), (9, "z")]
+
+
+def test_unrelated_texts_with_one_doc_id_all_stay(spark):
+    first, second = (" ".join(f"{word}{i}" for i in range(300)) for word in ("word", "other"))
+    rows = [(5, first, "a"), (5, second, "b"), (5, second, "b"), (3, first + " ", "c"), (7, second + " ", "d")]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert sorted((r.doc_id, r.source) for r in kept.collect()) == [(3, "c"), (5, "b")]
