@@ -3,7 +3,7 @@
 If a passage with at most k edits is cut into k + 1 pieces, one piece at least is
 unchanged.  All pieces of all items go into one Aho-Corasick automaton, which finds them
 in a single pass over a document; around each hit the whole item is compared by Myers'
-bit-parallel edit distance.
+bit-parallel edit distance.  Short items are searched as they are, between word boundaries.
 """
 
 from __future__ import annotations
@@ -60,13 +60,16 @@ def closest(pattern: str, text: str) -> tuple[int, int]:
 
 
 class Matcher:
-    """Finds items in texts; ``items`` are normal forms."""
+    """Finds items in texts; ``items`` are normal forms, those under ``min_chars`` characters match as whole words only."""
 
-    def __init__(self, items: list[str], edit_share: float) -> None:
+    def __init__(self, items: list[str], edit_share: float, min_chars: int) -> None:
         self.items = items
-        self.budget = [int(len(item) * edit_share) for item in items]
+        self.budget = [int(len(item) * edit_share) if len(item) >= min_chars else 0 for item in items]
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for i, item in enumerate(items):
+            if len(item) < min_chars:
+                pieces[f" {item} "].append((i, len(item) + 1))
+                continue
             cuts = [len(item) * j // (self.budget[i] + 1) for j in range(self.budget[i] + 2)]
             for a, b in zip(cuts, cuts[1:]):
                 pieces[item[a:b]].append((i, b))
@@ -82,9 +85,9 @@ class Matcher:
             return
         text = normal(text)
         starts: dict[int, list[int]] = defaultdict(list)
-        for end, places in self.automaton.iter(text):
+        for end, places in self.automaton.iter(f" {text} "):  # the first and last word have boundaries, too
             for i, offset in places:
-                starts[i].append(end + 1 - offset)
+                starts[i].append(end - offset)
         for i, found in starts.items():
             if match := self._closest(i, sorted(set(found)), text):
                 yield match
@@ -106,21 +109,21 @@ class Matcher:
         return best
 
 
-def _items_at_once(items: DataFrame, min_chars: int) -> Iterator[tuple[list, list[str]]]:
-    """Ids and normal texts of all long enough items, in portions that fit a task's memory."""
+def _items_at_once(items: DataFrame) -> Iterator[tuple[list, list[str]]]:
+    """Ids and normal texts of all items with words, in portions that fit a task's memory."""
     portions = max(1, -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // ITEM_CHARS_AT_ONCE))
     for i in range(portions):
         rows = [(r.item_id, normal(r.text)) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(portions)) == i).select("item_id", "text").collect()]
-        rows = [r for r in rows if len(r[1]) >= min_chars]
+        rows = [r for r in rows if r[1]]
         yield [r[0] for r in rows], [r[1] for r in rows]
 
 
-def _search(held: Broadcast, id_type: pa.DataType, edit_share: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _search(held: Broadcast, id_type: pa.DataType, edit_share: float, min_chars: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Function for ``mapInArrow``: the matches of (doc_id, text) rows with the (ids, normal texts) in ``held``."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, texts = held.value
-        matcher = Matcher(texts, edit_share)
+        matcher = Matcher(texts, edit_share, min_chars)
         for batch in batches:
             found = [(doc, ids[m.item], m.edits, m.passage) for doc, text in zip(batch["doc_id"], batch["text"], strict=True) for m in matcher.find(text.as_py())]
             if found:
@@ -139,14 +142,14 @@ def find_passages(docs: DataFrame, items: DataFrame, edit_share: float = EDIT_SH
     Returns a row for each document row and item found: doc_id, item_id, edits (insertions,
     deletions and replacements, at most ``edit_share`` of the item's length) and passage (the
     closest one found, in lower-case words).  Items whose words make fewer than ``min_chars``
-    characters also occur by chance and are not searched.  Null or empty texts match nothing.
+    characters must occur unchanged and as whole words, as similar texts occur by chance.  Null or empty texts match nothing.
     Items are a small set beside the documents; a large set is searched in several passes.
     """
     id_kind = items.schema["item_id"].dataType
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     found = None
-    for ids, texts in _items_at_once(items, min_chars):
-        search = _search(docs.sparkSession.sparkContext.broadcast((ids, texts)), to_arrow_type(id_kind), edit_share)
+    for ids, texts in _items_at_once(items):
+        search = _search(docs.sparkSession.sparkContext.broadcast((ids, texts)), to_arrow_type(id_kind), edit_share, min_chars)
         part = docs.select("doc_id", "text").mapInArrow(search, f"doc_id {doc_type}, item_id {id_kind.simpleString()}, edits int, passage string")
         found = part if found is None else found.union(part)
     return found
@@ -154,17 +157,17 @@ def find_passages(docs: DataFrame, items: DataFrame, edit_share: float = EDIT_SH
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, edit_share: float = EDIT_SHARE, min_chars: int = MIN_CHARS) -> DataFrame:
     """The rows of ``docs``, all columns, whose text holds none of the ``items``, by the rules of ``find_passages``."""
-    for _, texts in _items_at_once(items, min_chars):
-        docs = docs.where(_clean(docs.sparkSession.sparkContext.broadcast(texts), edit_share)("text"))
+    for _, texts in _items_at_once(items):
+        docs = docs.where(_clean(docs.sparkSession.sparkContext.broadcast(texts), edit_share, min_chars)("text"))
     return docs
 
 
-def _clean(held: Broadcast, edit_share: float) -> Callable[[str], Column]:
+def _clean(held: Broadcast, edit_share: float, min_chars: int) -> Callable[[str], Column]:
     """Column function: whether a text holds none of the normal texts in ``held``."""
 
     @F.pandas_udf("boolean")
     def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        matcher = Matcher(held.value, edit_share)
+        matcher = Matcher(held.value, edit_share, min_chars)
         for batch in batches:
             yield batch.map(lambda text: next(matcher.find(text), None) is None).astype(bool)
 

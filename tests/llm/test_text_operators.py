@@ -61,6 +61,14 @@ def test_passages_are_found_despite_small_edits(spark):
     assert find_passages(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    texts = ["Q: What is 7 times 8? A: 56", "what is 7 times 8", "what is 7 times 80", "somewhat is 7 times 8", "what is 7 times 9", "So, WHAT is\n7 times 8", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "What is 7 times 8?"), (2, "?!"), (3, None)], "item_id long, text string")
+    assert {tuple(r) for r in find_passages(docs, items).collect()} == {(i, 1, 0, "what is 7 times 8") for i in (0, 1, 5)}
+    assert sorted(r.doc_id for r in drop_contaminated(docs, items).collect()) == [2, 3, 4, 6]
+
+
 def test_languages_of_held_out_documents(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").where("lang is not null")
     held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
