@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.llm.collocations import collocations
 from playmart.llm.decontaminate import find_passages
 from playmart.llm.embedding_dedup import near_vectors
 from playmart.llm.hilbert_shards import shard_positions, text_position
@@ -16,6 +17,7 @@ from playmart.llm.host_trust import Rule, judge_urls
 from playmart.llm.language_id import language_of, train
 from playmart.llm.line_dedup import drop_repeated_lines
 from playmart.llm.mixing import choose
+from playmart.llm.ranked_search import search
 from playmart.llm.simhash_dedup import near_copies
 from playmart.llm.token_counts import section_tokens, token_count
 from playmart.llm.token_store import stored_documents, write_tokens
@@ -117,3 +119,13 @@ def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     dimensions = {"lang": text_position("lang"), "source": text_position("source"), "size": F.col("size").cast("double")}
     placed = shard_positions(docs, dimensions, SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "lang", "source")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of two or three words in each language."""
+    return collocations(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, by the weight of the words they hold."""
+    return search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
