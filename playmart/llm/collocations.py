@@ -21,28 +21,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.batches import by_size
+from playmart.llm.hash_parts import ODD, SpanHashes, bitmap_of, deal, is_set, mix, share_of_bitmap, short
 from playmart.workspace import new_run_dir
 
 PORTION_BYTES = 4 << 20
 CAPACITY = 1 << 20
-BITMAP_BITS = 27
 NO_LANG = "und"
 BREAK = b"\n"
 #: A-Z as a-z, tabs as spaces, and the marks that no phrase crosses as line feeds.
 PLAIN = bytes(0x0A if b in b".,;:!?\n\x0b\x0c\r" else 0x20 if b == 0x09 else b for b in bytes(range(256)).lower())
 SPACES = re.compile(rb"  +")
-ODD = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
-
-
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number and of its inverse, modulo 2^64."""
-    inverse = np.uint64(pow(int(ODD), -1, 1 << 64))
-    return tuple(np.cumprod(np.append(np.uint64(1), np.full(n, base)), dtype=np.uint64) for base in (ODD, inverse))
 
 
 def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[str], list[bytes]]]:
@@ -78,16 +66,14 @@ class Words:
         self.piece = np.cumsum(raw == 0x0A)[self.start]
         self.langs, lang = np.unique(np.array(langs, object), return_inverse=True)
         self.lang = lang[np.searchsorted(np.cumsum([len(text) + 1 for text in texts]), self.start, side="right")]
-        up, down = _powers(len(raw))
-        total = np.append(np.uint64(0), np.cumsum((raw + np.uint64(1)) * up[:-1], dtype=np.uint64))
-        self.hash = _mix((total[self.end] - total[self.start]) * down[self.start])
+        self.hash = SpanHashes(raw)(self.start, self.end)
 
     def phrases(self, most: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each number of words up to ``most``: the first words and the hashes of all phrases in their language."""
         seen = np.array([_hash_text(lang) for lang in self.langs], np.uint64)[self.lang]
         for size in range(1, min(most, len(self.hash)) + 1):
             n = len(self.hash) - size + 1
-            seen = _mix(seen[:n] * ODD + self.hash[size - 1 :])
+            seen = mix(seen[:n] * ODD + self.hash[size - 1 :])
             first = np.flatnonzero(self.piece[:n] == self.piece[size - 1 :])
             yield size, first, seen[first]
 
@@ -96,8 +82,7 @@ class Words:
         numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
         word = np.fromiter(map(numbers.__getitem__, self.text.split()), np.int64, len(self.start))
         for size, first, hashes in self.phrases(most):
-            place = hashes >> np.uint64(64 - BITMAP_BITS)
-            first = first[(bitmap[place >> np.uint64(3)] >> (7 - (place & np.uint64(7))).astype(np.uint8)) & 1 == 1]
+            first = first[is_set(bitmap, hashes)]
             code = self.lang[first]
             for i in range(size):
                 code = code * len(numbers) + word[first + i]
@@ -150,20 +135,14 @@ def _first_pass(docs: DataFrame, min_count: int, most: int, bits: int, capacity:
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for langs, texts in _portions(batches):
             hashes = np.concatenate([np.zeros(0, np.uint64), *(hashes for _, _, hashes in Words(langs, texts).phrases(most))])
-            hashes, counts = np.unique(hashes >> np.uint64(32 - bits), return_counts=True)
-            part = hashes >> np.uint64(32)
-            starts = np.flatnonzero(np.diff(part, prepend=np.uint64(1 << 63)))
-            keys, counts = hashes.astype(np.uint32), counts.astype(np.uint32)
-            spans = list(zip(starts, np.append(starts[1:], len(part)), strict=True))
-            yield pa.RecordBatch.from_arrays([pa.array(part[starts].astype(np.int32)), *(pa.array([x[a:b].tobytes() for a, b in spans], pa.binary()) for x in (keys, counts))], names=["part", "keys", "counts"])
+            hashes, counts = np.unique(short(hashes, bits), return_counts=True)
+            yield deal(hashes, counts=counts.astype(np.uint32))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def result() -> pa.RecordBatch:
             summary.merge()
             frequent = summary.keys[summary.counts + summary.error >= min_count]
-            held = np.zeros(1 << (BITMAP_BITS - bits), bool)
-            held[frequent >> np.uint32(32 - BITMAP_BITS + bits)] = True
-            return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([summary.error], pa.int64()), pa.array([np.packbits(held).tobytes()], pa.binary())], names=["part", "error", "held"])
+            return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([summary.error], pa.int64()), pa.array([share_of_bitmap(frequent, bits)], pa.binary())], names=["part", "error", "held"])
 
         part, summary = None, None
         for batch in batches:
@@ -195,11 +174,7 @@ def frequent_phrases(docs: DataFrame, min_count: int, most: int, capacity: int =
         if all(r.error < min_count for r in parts):
             break
         bits += 1  # phrases were dealt out unevenly: smaller parts
-    held = np.zeros((1 << BITMAP_BITS) // 8, np.uint8)
-    share = len(held) >> bits
-    for r in parts:
-        held[r.part * share : (r.part + 1) * share] = np.frombuffer(r.held, np.uint8)
-    bitmap = spark.sparkContext.broadcast(held)
+    bitmap = spark.sparkContext.broadcast(bitmap_of(parts, bits))
 
     def count_exactly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for langs, texts in _portions(batches):

@@ -17,6 +17,7 @@ from playmart.llm.host_trust import Rule, judge_urls
 from playmart.llm.language_id import language_of, train
 from playmart.llm.line_dedup import drop_repeated_lines
 from playmart.llm.mixing import choose
+from playmart.llm.passage_dedup import drop_repeated_passages
 from playmart.llm.ranked_search import search
 from playmart.llm.simhash_dedup import near_copies
 from playmart.llm.token_counts import section_tokens, token_count
@@ -129,3 +130,9 @@ def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 documents that share most with each benchmark item, by the weight of the words they hold."""
     return search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def repeated_passages_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the passages of 50 bytes or more that an earlier one holds: sizes and a digest of what is left."""
+    left = drop_repeated_passages(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
