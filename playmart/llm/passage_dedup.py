@@ -8,23 +8,23 @@ but only where it can matter:
 2. The remaining runs of neighbouring strings are cut out, equal ones are merged, and all with one
    gram come to one shard, whatever documents they are from.
 3. Each shard sorts the suffixes of its runs, so that equal strings lie side by side, and finds
-   the smallest document of each.
+   the smallest document of each.  A run that is alone with its gram shares no string with others.
 4. Documents lose the strings for which that is another one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.batches import by_size
 from playmart.llm.hash_parts import SpanHashes, bitmap_of, deal, is_set, share_of_bitmap, short
-from playmart.llm.suffix_sort import ROOM, scratch, stored, suffix_neighbours
+from playmart.llm.suffix_sort import ROOM, Spool, scratch, suffix_neighbours
 from playmart.workspace import new_run_dir
 
 WIDTH = 50
@@ -47,7 +47,7 @@ class Runs:
         n = len(self.text) - width + 1
         if n <= 0:
             self.start = self.doc = self.offset = self.strings = np.zeros(0, np.int64)
-            self.hash = np.zeros(0, np.uint64)
+            self.hash = self.name = np.zeros(0, np.uint64)
             return
         hashes = SpanHashes(np.frombuffer(self.text, np.uint8))
         least, seen, wanted = hashes(slice(0, -gram), slice(gram, None)), 1, width - gram + 1
@@ -64,6 +64,7 @@ class Runs:
         stop = np.flatnonzero(np.append(opening[1:] | ~inside[1:], True) & inside) + 1
         self.strings = stop - self.start
         self.hash = least[self.start]
+        self.name = hashes(self.start, self.start + self.strings + width - 1)
         self.doc = np.searchsorted(end, self.start, side="right")
         self.offset = self.start - (end - size)[self.doc]
 
@@ -116,38 +117,55 @@ def _cut_out(batches: Iterator[pa.RecordBatch], width: int, bitmap: np.ndarray)
         runs = Runs(batch, width)
         wanted = np.flatnonzero(is_set(bitmap, runs.hash))
         start, end = runs.start[wanted], runs.start[wanted] + runs.strings[wanted] + width - 1
-        texts = [runs.text[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)]
-        name = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, texts)), "<i8").reshape(-1, 2)
+        name = np.column_stack([runs.hash[wanted], runs.name[wanted]]).view(np.int64)
         doc = batch["doc_id"].to_numpy()[runs.doc[wanted]]
         order = np.lexsort([doc, name[:, 1], name[:, 0]])
-        name, doc = name[order], doc[order]
-        first = np.append(True, (name[1:] != name[:-1]).any(axis=1))[: len(name)]
-        last = np.append(first[1:], True)[: len(name)]
-        least, most = np.zeros(len(name), np.int64), np.zeros(len(name), np.int64)
+        opening = np.flatnonzero(np.append(True, (name[order[1:]] != name[order[:-1]]).any(axis=1))[: len(order)])
+        first, last = order[opening], order[np.append(opening[1:], len(order)) - 1] if len(order) else order
+        texts, least, most = np.full(len(wanted), None, object), np.zeros(len(wanted), np.int64), np.zeros(len(wanted), np.int64)
+        texts[first] = [runs.text[a:b] for a, b in zip(start[first].tolist(), end[first].tolist(), strict=True)]
         least[first], most[first] = doc[first], doc[last]
-        columns = {
-            "doc_id": pa.array(doc), "text_hash": batch["text_hash"].take(pa.array(runs.doc[wanted][order])), "high": pa.array(name[:, 0]), "low": pa.array(name[:, 1]), "start": pa.array(runs.offset[wanted][order]),
-            "gram": pa.array(runs.hash[wanted][order].view(np.int64), mask=~first), "least": pa.array(least, mask=~first), "most": pa.array(most, mask=~first),
-            "text": pa.array([texts[i] if new else None for i, new in zip(order.tolist(), first.tolist(), strict=True)], pa.binary()),
-        }
-        yield pa.RecordBatch.from_pydict(columns)
+        columns = [pa.array(doc), batch["text_hash"].take(pa.array(runs.doc[wanted])), pa.array(runs.offset[wanted]), pa.array(name[:, 0]), pa.array(name[:, 1]), pa.array(least), pa.array(most), pa.array(texts, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "start", "gram", "name", "least", "most", "text"])
+
+
+def _different(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
+    """Sorted runs (gram, name, least, most) with equal ones merged, whether others have the same gram, and their texts."""
+    rows, texts, before = np.zeros((0, 4), np.int64), [], None
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            rows = np.concatenate([rows, np.column_stack([batch[name].to_numpy() for name in ("gram", "name", "least", "most")])])
+            texts += batch["text"].to_pylist()
+        if not len(rows):
+            continue
+        first = np.flatnonzero(np.append(True, (rows[1:, :2] != rows[:-1, :2]).any(axis=1)))
+        rows = np.column_stack([rows[first, :2], np.minimum.reduceat(rows[:, 2], first), np.maximum.reduceat(rows[:, 3], first)])
+        texts = [texts[i] for i in first]
+        same = np.append(rows[0, 0] == before, rows[1:, 0] == rows[:-1, 0])
+        n = len(rows) - (batch is not None)  # the last run may go on in the next batch
+        yield rows[:n], (same | np.append(same[1:], False))[:n], texts[:n]
+        before = rows[n - 1, 0] if n else before
+        rows, texts = rows[n:], texts[n:]
 
 
 def _sort_shard(batches: Iterator[pa.RecordBatch], width: int, room: int) -> Iterator[pa.RecordBatch]:
-    """Stretches of strings in the runs (high, low, least, most, text) that an earlier document holds, with the earliest."""
-    texts, found = [], [np.zeros((0, 4), np.int64)]
-    for batch in batches:  # equal runs follow each other
-        rows = np.column_stack([batch[name].to_numpy() for name in ("high", "low", "least", "most")])
-        new = (rows[:, :2] != np.concatenate([found[-1][-1:, :2], rows[:, :2]])[-len(rows) - 1 : -1]).any(axis=1) if len(found[-1]) else np.append(True, (rows[1:, :2] != rows[:-1, :2]).any(axis=1))
-        found.append(rows)
+    """Stretches of strings in the runs (gram, name, least, most, text) that an earlier document holds, with the earliest."""
+
+    def stretches(rows: np.ndarray, skip: np.ndarray, strings: np.ndarray, earliest: np.ndarray) -> pa.RecordBatch:
+        lost = earliest < rows[:, 3]
+        return pa.RecordBatch.from_arrays([pa.array(x[lost]) for x in (rows[:, 0], rows[:, 1], skip, strings, earliest)], names=["gram", "name", "skip", "strings", "earliest"])
+
+    spooled, held = Spool(np.uint8, room), Spool(np.int64, room)
+    for rows, several, texts in _different(batches):
+        alone = np.flatnonzero(~several)
+        yield stretches(rows[alone], np.zeros(len(alone), np.int64), np.array([len(texts[i]) - width + 1 for i in alone], np.int64), rows[alone, 2])
+        held.add(rows[several].ravel())
         # No byte of UTF-8 is 0xFE; 0 is kept for the end.
-        texts.append(np.frombuffer(b"".join(text + b"\xfe" for text in batch["text"].filter(pa.array(new)).to_pylist()), np.uint8) + np.uint8(1))
-    rows = np.concatenate(found)
-    if not len(rows):
+        spooled.add(np.frombuffer(b"".join(texts[i] + b"\xfe" for i in np.flatnonzero(several)), np.uint8) + np.uint8(1))
+    if not held.size:
         return
-    text = stored([*texts, np.zeros(1, np.uint8)], room)
-    first = np.flatnonzero(np.append(True, (rows[1:, :2] != rows[:-1, :2]).any(axis=1)))
-    least, most = np.minimum.reduceat(rows[:, 2], first), np.maximum.reduceat(rows[:, 3], first)
+    spooled.add(np.zeros(1, np.uint8))
+    text, rows = spooled.array(), held.array().reshape(-1, 4)
     ends = np.flatnonzero(text == 0xFF) + 1
     at, common = suffix_neighbours(text, width, room)
     earliest = scratch(len(text), room)
@@ -158,7 +176,7 @@ def _sort_shard(batches: Iterator[pa.RecordBatch], width: int, room: int) -> Ite
             stop += 1
         here = at[start:stop]
         group = np.flatnonzero(np.append(True, common[start + 1 : stop] < width))
-        owner = least[np.minimum(np.searchsorted(ends, here, side="right"), len(least) - 1)]
+        owner = rows[np.searchsorted(ends, here, side="right"), 2]
         earliest[here] = np.repeat(np.minimum.reduceat(owner, group), np.diff(np.append(group, len(here))))
         start = stop
     begins = np.append(0, ends[:-1])
@@ -168,11 +186,7 @@ def _sort_shard(batches: Iterator[pa.RecordBatch], width: int, room: int) -> Ite
         offset = np.arange(len(run)) - np.repeat(np.cumsum(strings) - strings, strings)
         owner = earliest[begins[i : i + RUNS_AT_ONCE][run] + offset]
         opening = np.flatnonzero(np.append(True, (run[1:] != run[:-1]) | (owner[1:] != owner[:-1])))
-        length = np.diff(np.append(opening, len(run)))
-        lost = owner[opening] < most[i + run[opening]]
-        opening, length = opening[lost], length[lost]
-        name = rows[first[i + run[opening]]]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (name[:, 0], name[:, 1], offset[opening], length, owner[opening])], names=["high", "low", "skip", "strings", "earliest"])
+        yield stretches(rows[i + run[opening]], offset[opening], np.diff(np.append(opening, len(run))), owner[opening])
 
 
 def _identified(docs: DataFrame) -> DataFrame:
@@ -194,13 +208,13 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH, room: int = ROOM) -> Dat
         return _sort_shard(batches, width, room)
 
     path = new_run_dir(spark, "passage_runs")
-    docs.mapInArrow(cut_out, "doc_id long, text_hash long, high long, low long, start long, gram long, least long, most long, text binary").write.parquet(path)
+    docs.mapInArrow(cut_out, "doc_id long, text_hash long, start long, gram long, name long, least long, most long, text binary").write.option("compression", "zstd").parquet(path)
     runs = spark.read.parquet(path)
-    texts = runs.where("text is not null").select("gram", "high", "low", "least", "most", "text")
+    texts = runs.where("text is not null").select("gram", "name", "least", "most", "text")
     shards = max(spark.sparkContext.defaultParallelism, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES)
-    found = texts.repartition(shards, "gram").sortWithinPartitions("high", "low").mapInArrow(sort_shard, "high long, low long, skip long, strings long, earliest long")
+    found = texts.repartition(shards, "gram").sortWithinPartitions("gram", "name").mapInArrow(sort_shard, "gram long, name long, skip long, strings long, earliest long")
     begin = F.col("start") + F.col("skip")
-    spans = runs.select("doc_id", "text_hash", "high", "low", "start").join(found, ["high", "low"]).where("earliest < doc_id")
+    spans = runs.select("doc_id", "text_hash", "gram", "name", "start").join(found, ["gram", "name"]).where("earliest < doc_id")
     return spans.select("doc_id", "text_hash", begin.alias("begin"), (begin + F.col("strings") + width - 1).alias("end"))
 
 

@@ -21,16 +21,35 @@ LOW = 16
 MOST_SHARED = (1 << LOW) - 1
 
 
-def stored(parts: list[np.ndarray], room: int) -> np.ndarray:
-    """The parts as one array: in memory, or above ``room`` elements in a file that ends with its last user."""
-    size = sum(map(len, parts))
-    if size <= room:
-        return np.concatenate(parts)
-    with tempfile.TemporaryFile() as file:
-        for part in parts:
-            part.tofile(file)
-        file.flush()
-        return np.memmap(file, parts[0].dtype, "r", shape=size)
+class Spool:
+    """An array that grows: in memory, or above ``room`` elements in a file that ends with its last user."""
+
+    def __init__(self, kind: type, room: int) -> None:
+        self.kind, self.room, self.size = kind, room, 0
+        self.parts: list[np.ndarray] = []
+        self.file = None
+
+    def add(self, part: np.ndarray) -> None:
+        self.parts.append(part.astype(self.kind, copy=False))
+        self.size += len(part)
+        if self.size > self.room:
+            self.file = self.file or tempfile.TemporaryFile()
+            for part in self.parts:
+                part.tofile(self.file)
+            self.parts = []
+
+    def array(self) -> np.ndarray:
+        if not self.file:
+            return np.concatenate([np.zeros(0, self.kind), *self.parts])
+        self.file.flush()
+        return np.memmap(self.file, self.kind, "r", shape=self.size)
+
+
+def stored(column: np.ndarray) -> np.ndarray:
+    """The same values, in a file."""
+    spool = Spool(column.dtype, 0)
+    spool.add(column)
+    return spool.array()
 
 
 def scratch(size: int, room: int) -> np.ndarray:
@@ -62,7 +81,7 @@ class ValueQueue:
     def push(self, keys: np.ndarray, values: np.ndarray) -> None:
         self.runs.append(self._sorted([(keys, values)]))
         if sum(len(keys) for keys, _ in self.runs) > self.room:
-            self.on_disk.append(tuple(stored([column], 0) for column in self._sorted(self.runs)))
+            self.on_disk.append(tuple(map(stored, self._sorted(self.runs))))
             self.runs = []
         while len(self.runs) >= self.RUNS and len(self.runs[-self.RUNS][0]) < self.RUNS * len(self.runs[-1][0]):
             self.runs[-self.RUNS :] = [self._sorted(self.runs[-self.RUNS :])]
@@ -152,7 +171,7 @@ def _induce(text: np.ndarray, flip: int, seeds: np.ndarray, limit: int, room: in
     for i in range(0, len(seeds), room):
         queue.push((2 * symbol(seeds[i : i + room] >> LOW) + 1).astype(kind), seeds[i : i + room])
     since = _LeastSince(top + 1, limit) if limit else None
-    done, seeded, last_key, last_at, step = [np.zeros(0, np.int64)], [np.zeros(0, bool)], -1, 0, AT_ONCE
+    done, seeded, last_key, last_at, step = Spool(np.int64, room), Spool(bool, room), -1, 0, AT_ONCE
     while True:
         key, value = queue.first(step)
         if not len(key):
@@ -178,10 +197,10 @@ def _induce(text: np.ndarray, flip: int, seeds: np.ndarray, limit: int, room: in
             new |= since(shared, induces, before[induces])
         if len(new):
             queue.push((2 * before[induces]).astype(kind), new)
-        done.append(value)
-        seeded.append(key & 1 == 1)
+        done.add(value)
+        seeded.add(key & 1 == 1)
         last_key, last_at, step = key[-1], at[-1], min(AT_ONCE, max(256, 2 * n))
-    return stored(done, room), stored(seeded, room)
+    return done.array(), seeded.array()
 
 
 def _sort_all(text: np.ndarray, firsts: np.ndarray, limit: int, room: int) -> np.ndarray:
