@@ -592,3 +592,30 @@ def churn_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from playmart.operators.churn import churn_risk_model as fit
 
     return fit(log_events(spark, data_dir)).scores
+
+
+def lake_user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds the data lake and erases all users who cancelled; returns what was removed per user."""
+    from playmart.plans.lake_erasure import Lake, cancelled_users
+
+    events = log_events(spark, data_dir)
+    return Lake(spark, song_records(spark, data_dir), events).erase_users(cancelled_users(events))
+
+
+# -- recommendations ---------------------------------------------------------------
+
+
+def artist_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unplayed artists per listener; logs how often they hit a play kept from the model."""
+    from playmart.operators.recommendations import artist_recommendations as recommend
+
+    found = recommend(log_events(spark, data_dir))
+    log.warning("held-out artists recommended: %s; by popularity alone: %s", found.hit_rate, found.popular_hit_rate)
+    return found.table
+
+
+def artists_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every artist, the ten others most often played in the same sessions."""
+    from playmart.operators.recommendations import artists_played_together as together
+
+    return together(log_events(spark, data_dir))
