@@ -47,12 +47,14 @@ class _Table:
 
     def __init__(self, tokenizer, lead: str, spaced: np.ndarray) -> None:
         self.tokenizer, self.lead, self.spaced, self.pieces = tokenizer, lead, spaced, _Pieces()
+        self.characters = 0
         self.start = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(0, np.int32)
 
     def encode_new(self, spans: bool) -> None:
         new, self.pieces.new = self.pieces.new, []
+        self.characters += sum(map(len, new))
         for i in range(0, len(new), self.AT_ONCE):
             self._add(new[i : i + self.AT_ONCE], spans)
 
@@ -83,16 +85,15 @@ class _Table:
 class TextEncoder:
     """Encodes lists of texts with the vocabulary in ``path``.
 
-    Special-token strings inside a text are ordinary text.  ``remember`` bounds the
-    pieces kept in memory; beyond it the encoder starts anew.
+    ``remember`` bounds the characters of the pieces kept in memory; beyond it the
+    encoder starts anew.  Text without spaces has long pieces, so their number bounds nothing.
     """
 
-    def __init__(self, path: str, remember: int = 400_000) -> None:
+    def __init__(self, path: str, remember: int = 2_500_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.remember = remember
         self.spaced = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.spaced[[i for token, i in self.tokenizer.get_vocab().items() if token[0] == SPACE]] = True
@@ -111,7 +112,7 @@ class TextEncoder:
         return self._encode(texts, spans=True)
 
     def _encode(self, texts: Sequence[str | None], spans: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        if len(self.first.pieces) + len(self.later.pieces) > self.remember:
+        if self.first.characters + self.later.characters > self.remember:
             self._forget()
         first, later = self.first.pieces, self.later.pieces
         numbers, words, lengths = [], np.zeros(len(texts), np.int64), []

@@ -111,7 +111,7 @@ def train(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> La
     # A common language is thinned out by hash before its documents are ranked, to about four times what is used.
     sizes = usable.groupBy("lang").agg(F.count("*").alias("docs"))
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(1 << 30)
-    thinned = usable.select("doc_id", "lang").join(sizes, "lang").where(share * F.col("docs") <= 4 * docs_per_language)
+    thinned = usable.select("doc_id", "lang").join(F.broadcast(sizes), "lang").where(share * F.col("docs") <= 4 * docs_per_language)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = thinned.select("doc_id", "lang", F.row_number().over(order).alias("place")).where(F.col("place") <= docs_per_language).select("doc_id").distinct()
 

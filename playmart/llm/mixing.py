@@ -10,6 +10,8 @@ a seeded order until its budget is full, whole epochs first if the leaf must rep
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,6 +47,9 @@ def _share_out(nodes: DataFrame, parent: list[str]) -> DataFrame:
 def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tuple[str, ...], float], budget: float, max_epochs: float) -> DataFrame:
     """Token budget of each leaf (``levels`` columns and ``supply``), as column ``given``."""
     nodes = leaves.withColumn("capacity", F.col("supply") * F.lit(float(max_epochs)))
+    for names, value in weights.items():
+        if value <= 0:  # what gets nothing must not count as room either
+            nodes = nodes.where(~reduce(and_, [F.col(level).eqNullSafe(F.lit(name)) for level, name in zip(levels, names, strict=False)]))
     root = nodes.agg(F.sum("capacity").alias("capacity"))
     parents = root.select(F.least("capacity", F.lit(float(budget))).alias("budget"))
     for depth in range(1, len(levels) + 1):
@@ -78,8 +83,9 @@ def choose(
     max_epochs: int = 1,
     seed: int = 0,
     tokens: Column | None = None,
+    column: str = "copies",
 ) -> DataFrame:
-    """Every row of ``docs`` with the number of times it is taken, as column ``copies`` (0 if it is not).
+    """Every row of ``docs`` with the number of times it is taken (0 if it is not), as a new ``column``.
 
     ``levels`` names the tree's levels from the top, each with the column that gives a document's
     node.  ``weights`` maps paths such as ("web", "en") to weights among siblings; nodes without
@@ -133,4 +139,4 @@ def choose(
     for name in names:
         match &= F.col(name).eqNullSafe(F.col(f"{name}_"))
     taken = F.coalesce(F.col("__whole") + F.when(rank <= F.col("__bound"), 1).otherwise(0), F.lit(0)).cast("int")
-    return tagged.join(plan, match, "left").select(*[docs[c] for c in docs.columns], taken.alias("copies"))
+    return tagged.join(plan, match, "left").select(*[docs[c] for c in docs.columns], taken.alias(column))

@@ -39,3 +39,13 @@ def test_shares_are_of_tokens_not_words(spark, tmp_path):
     few = min(supply, key=supply.get)
     expected = {lang: min(supply[few], 0.4 * total) if lang == few else 0.8 * total - min(supply[few], 0.4 * total) for lang in supply}
     assert all(abs(taken[lang] - expected[lang]) <= size[lang] for lang in supply)
+
+
+def test_the_whole_pipeline_runs_on_awkward_rows(spark, odd_dir, tmp_path):
+    docs = spark.read.parquet(f"{odd_dir}/documents.parquet").withColumns({"copies": F.lit("clash"), "cell": F.lit(1)})
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(f"{odd_dir}/benchmark.parquet").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path)).orderBy("start").collect()
+    assert 0 < len(found) < docs.count()
+    assert [r.start for r in found[1:]] == [r.start + r.n_tokens for r in found[:-1]]
+    assert {r.doc_id for r in found} <= {r.doc_id for r in docs.select("doc_id").collect()}

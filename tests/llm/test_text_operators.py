@@ -98,6 +98,16 @@ def test_shortage_goes_to_siblings_before_others(spark):
     assert all(abs(taken[leaf] - n) <= 1 for leaf, n in expected.items())
 
 
+def test_what_weighs_nothing_leaves_its_room_to_others(spark):
+    leaves = [("a", "x")] * 6 + [("a", "y")] * 60 + [("b", "x")] * 60
+    docs = spark.createDataFrame([(i, "w", *leaf, "clash") for i, leaf in enumerate(leaves)], "doc_id long, text string, top string, leaf string, copies string")
+    chosen = choose(docs, {"top": F.col("top"), "leaf": F.col("leaf")}, {("a", "y"): 0.0}, budget_share=40 / 126, column="taken")
+    taken = defaultdict(int)
+    for r in chosen.collect():
+        taken[r.top, r.leaf] += r.taken
+    assert taken == {("a", "x"): 6, ("a", "y"): 0, ("b", "x"): 34}
+
+
 def test_small_sources_repeat_up_to_the_allowed_epochs(spark):
     docs = spark.createDataFrame([(i, "w w w w", "few" if i < 10 else "many") for i in range(110)], "doc_id long, text string, source string")
     chosen = choose(docs, {"source": F.col("source")}, {}, budget_share=0.5, max_epochs=3).collect()

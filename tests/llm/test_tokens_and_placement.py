@@ -18,13 +18,12 @@ from playmart.llm.host_trust import Rule, host_scores, judge_urls
 from playmart.llm.token_counts import owners, section_tokens
 from playmart.llm.token_store import read_blocks, stored_documents, write_tokens
 
-TEXTS = [None, "", " a", "a ", "a  b", "\n\n x y", "don't  you 's ok", " ", "<|endoftext|> x", "日本 語 é è", "a  b", "x\n y \n z", "a\t b", "long words " * 30_000]
+TEXTS = [None, "", " a", "a ", "a  b", "\n\n x y", "don't  you 's ok", " ", "<|endoftext|> x", "mid<|endoftext|>word <|endoftext|>\n\nx", "日本語" * 3000, "日本 語 é è", "a  b", "x\n y \n z", "a\t b", "long words " * 30_000]
 
 
 @pytest.fixture(scope="module")
 def library():
     tokenizer = Tokenizer.from_file(default_tokenizer_file())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False)
 
 
