@@ -46,7 +46,8 @@ def leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents taken, once each, for the target shares."""
-    return choose(docs, mix_levels(), FORM_WEIGHTS, MIX_SHARE, tokens=token_count()("text")).where("copies > 0").select(*docs.columns)
+    chosen = choose(docs, mix_levels(), FORM_WEIGHTS, MIX_SHARE, tokens=token_count()("text"), column="__copies")
+    return chosen.where("__copies > 0").select(*docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
