@@ -24,7 +24,7 @@ from playmart.llm.batches import by_size
 from playmart.llm.hash_parts import ODD, SpanHashes, bitmap_of, deal, is_set, mix, share_of_bitmap, short
 from playmart.workspace import new_run_dir
 
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 1_000_000
 CAPACITY = 1 << 20
 NO_LANG = "und"
 BREAK = b"\n"

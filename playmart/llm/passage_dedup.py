@@ -28,7 +28,7 @@ from playmart.llm.suffix_sort import ROOM, Spool, scratch, suffix_neighbours
 from playmart.workspace import new_run_dir
 
 WIDTH = 50
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 4_000_000
 PART_BYTES = 16 << 20
 SHARD_BYTES = 8 << 20
 RUNS_AT_ONCE = 50_000
