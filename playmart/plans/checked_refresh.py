@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators import dims, facts, quality
 from playmart.plans.staging import stage
-from playmart.sinks.tables import ParquetTable
+from playmart.sinks.tables import CatalogTable
 
 
 @dataclass(frozen=True)
@@ -64,8 +64,8 @@ def key_check_report(tables: dict[str, DataFrame], checks: list[KeyCheck]) -> Da
 
 @dataclass
 class RefreshResult:
-    report_path: str
-    tables: dict[str, str]
+    report: CatalogTable
+    tables: dict[str, CatalogTable]
 
 
 def checked_refresh_run(
@@ -76,13 +76,12 @@ def checked_refresh_run(
     staged_events = stage(spark, events, f"{root}/staging_events")
     staged_songs = stage(spark, song_records, f"{root}/staging_songs")
 
-    paths = {}
+    tables = {}
 
     def replace(name: str, df: DataFrame) -> DataFrame:
-        table = ParquetTable(spark, f"{root}/{name}")
-        table.overwrite(df)
-        paths[name] = table.current_path()
-        return table.read()
+        tables[name] = CatalogTable(spark, f"{root}/{name}")
+        tables[name].overwrite(df)
+        return tables[name].read()
 
     fact = replace("songplays", facts.songplays_hashed_fact(staged_events, staged_songs))
     users = replace("users", dims.user_dim_distinct(staged_events))
@@ -91,12 +90,11 @@ def checked_refresh_run(
     replace("time", dims.time_dim_from_fact(fact, "sunday"))
 
     report = key_check_report({"users": users, "songs": songs}, REFRESH_CHECKS)
-    report_table = ParquetTable(spark, f"{root}/check_report")
+    report_table = CatalogTable(spark, f"{root}/check_report")
     report_table.overwrite(report.coalesce(1))
-    result = RefreshResult(report_table.current_path(), paths)
     if strict:
         quality.enforce(report_table.read(), "refresh")
-    return result
+    return RefreshResult(report_table, tables)
 
 
 # Expected-result SQL (DuckDB): the refresh's check report.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.operators import quality
 from playmart.operators.events import filter_plays
 from playmart.schemas import TEXT_WIDTH
-from playmart.sinks.tables import ParquetTable
+from playmart.sinks.tables import CatalogTable
 
 def star_input_rules() -> list[quality.Rule]:
     """Not-null and width rules of the star's inputs (built when a session is active)."""
@@ -34,11 +34,11 @@ def check_and_load_star_inputs(
     Raises ``QualityCheckFailed`` naming the failed rules otherwise.
     """
     plays = filter_plays(events)
-    report = ParquetTable(spark, f"{root}/constraint_report")
+    report = CatalogTable(spark, f"{root}/constraint_report")
     report.overwrite(quality.constraint_report({"songs": song_records, "plays": plays}, star_input_rules()))
 
     def write() -> None:
-        ParquetTable(spark, f"{root}/songs").overwrite(song_records)
-        ParquetTable(spark, f"{root}/plays").overwrite(plays)
+        CatalogTable(spark, f"{root}/songs").overwrite(song_records)
+        CatalogTable(spark, f"{root}/plays").overwrite(plays)
 
     quality.load_checked(report.read(), write, "star input load")

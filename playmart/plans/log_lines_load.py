@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.schemas import EVENT_FIELDS
-from playmart.sinks.tables import ParquetTable
+from playmart.sinks.tables import CatalogTable
 from playmart.sources.log_lines import classified_rows
 
 log = logging.getLogger(__name__)
@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class LoadedLines:
-    table: ParquetTable
+    table: CatalogTable
 
     def events(self) -> DataFrame:
         """Typed event rows of the loadable lines, with file name and line number."""
@@ -40,7 +40,7 @@ def load_log_lines(spark: SparkSession, lines: DataFrame, root: str) -> LoadedLi
         "outcome", F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("quarantined"))
     )
     rows = rows.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
-    table = ParquetTable(spark, f"{root.rstrip('/')}/log_lines_loaded", ["outcome"])
+    table = CatalogTable(spark, f"{root.rstrip('/')}/log_lines_loaded", ["outcome"])
     table.overwrite(rows)
     loaded = LoadedLines(table)
     counts = {r.outcome: r["count"] for r in table.read().groupBy("outcome").count().collect()}

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.operators import lookups
 from playmart.schemas import EXTRACT_FIELDS
 from playmart.sinks.files import read_csv_quoted, sink_csv_quoted
-from playmart.sinks.tables import ParquetTable
+from playmart.sinks.tables import CatalogTable
 from playmart.sources.files import read_event_csv
 
 log = logging.getLogger(__name__)
@@ -47,8 +47,8 @@ class LookupTables:
     spark: SparkSession
     root: str
 
-    def table(self, name: str) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.root}/{name}")
+    def table(self, name: str) -> CatalogTable:
+        return CatalogTable(self.spark, f"{self.root}/{name}")
 
 
 _BUILDERS = {

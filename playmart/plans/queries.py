@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.operators import analytics, approx, catalogue, dims, facts, lookups, quality, reports
+from playmart.operators import analytics, approx, catalogue, dims, facts, income, lookups, quality, reports
 from playmart.sources import log_lines as lines
 from playmart.sources.tables import INPUT_TABLES, event_csv_rows, log_events, log_lines, read_table, song_records
 
@@ -467,14 +467,14 @@ def checked_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     Schedulers call ``playmart.plans.checked_refresh``, which raises in that case.
     """
     from playmart.plans.checked_refresh import checked_refresh_run as refresh
-    from playmart.sinks.tables import ParquetTable
+    from playmart.sinks.tables import CatalogTable
 
     root = _run_dir(spark, "checked_refresh")
     try:
         refresh(spark, song_records(spark, data_dir), log_events(spark, data_dir), root)
     except quality.QualityCheckFailed as failed:
         log.error("%s", failed)
-    return ParquetTable(spark, f"{root}/check_report").read()
+    return CatalogTable(spark, f"{root}/check_report").read()
 
 
 def run_day_stage(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
@@ -513,9 +513,9 @@ def input_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_append_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends calendar rows for the plays of two batches (log, then new lines)."""
-    from playmart.sinks.tables import ParquetTable
+    from playmart.sinks.tables import CatalogTable
 
-    table = ParquetTable(spark, _run_dir(spark, "time_append") + "/time")
+    table = CatalogTable(spark, _run_dir(spark, "time_append") + "/time")
     for batch in (log_events(spark, data_dir), _valid_line_events(spark, data_dir)):
         table.append(dims.time_dim_from_plays(batch))
     return table.read()
@@ -523,9 +523,9 @@ def time_append_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def users_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads users from the log, then the new lines; stored users are never overwritten."""
-    from playmart.sinks.tables import ParquetTable
+    from playmart.sinks.tables import CatalogTable
 
-    table = ParquetTable(spark, _run_dir(spark, "users_insert_ignore") + "/users")
+    table = CatalogTable(spark, _run_dir(spark, "users_insert_ignore") + "/users")
     for batch in (log_events(spark, data_dir), _valid_line_events(spark, data_dir)):
         table.insert_ignore(dims.user_dim_first(batch), ["user_id"], ["first_name", "last_name", "gender", "level"])
     return table.read()
@@ -533,9 +533,9 @@ def users_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def users_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keeps each user's latest row over both batches, whatever their load order."""
-    from playmart.sinks.tables import ParquetTable
+    from playmart.sinks.tables import CatalogTable
 
-    table = ParquetTable(spark, _run_dir(spark, "users_upsert") + "/users")
+    table = CatalogTable(spark, _run_dir(spark, "users_upsert") + "/users")
     order = ["ts", "sessionId", "itemInSession"]
     for batch in (log_events(spark, data_dir), _valid_line_events(spark, data_dir)):
         rows = dims.user_rows_ordered(batch)
@@ -545,9 +545,9 @@ def users_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def users_replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Truncate-and-insert users: the table ends as the second run's rows."""
-    from playmart.sinks.tables import ParquetTable
+    from playmart.sinks.tables import CatalogTable
 
-    table = ParquetTable(spark, _run_dir(spark, "users_replace") + "/users")
+    table = CatalogTable(spark, _run_dir(spark, "users_replace") + "/users")
     table.overwrite(dims.user_dim_distinct(log_events(spark, data_dir)))
     second = dims.user_dim_distinct(_valid_line_events(spark, data_dir))
     table.overwrite(second)
@@ -561,26 +561,26 @@ def constraint_enforcement(spark: SparkSession, data_dir: str) -> DataFrame:
     Schedulers call ``playmart.plans.constraints``, which raises in that case.
     """
     from playmart.plans.constraints import check_and_load_star_inputs
-    from playmart.sinks.tables import ParquetTable
+    from playmart.sinks.tables import CatalogTable
 
     root = _run_dir(spark, "constrained_load")
     try:
         check_and_load_star_inputs(spark, song_records(spark, data_dir), log_events(spark, data_dir), root)
     except quality.QualityCheckFailed as refused:
         log.error("%s", refused)
-    return ParquetTable(spark, f"{root}/constraint_report").read()
+    return CatalogTable(spark, f"{root}/constraint_report").read()
 
 
 def quality_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the keyed star's check suite; writes the report and fails on a failed check."""
     from playmart.plans.keyed_star import keyed_star_load as load
-    from playmart.sinks.tables import ParquetTable
+    from playmart.sinks.tables import CatalogTable
 
     root = _run_dir(spark, "quality_suite")
     star = load(spark, song_records(spark, data_dir), log_events(spark, data_dir), f"{root}/star")
     frames = star.frames()
     report = quality.run_check_suite(spark, frames, quality.STAR_CHECKS)
-    table = ParquetTable(spark, f"{root}/check_report")
+    table = CatalogTable(spark, f"{root}/check_report")
     table.overwrite(report)
     written = table.read()
     quality.enforce(written, "quality suite")
@@ -619,3 +619,54 @@ def artists_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
     from playmart.operators.recommendations import artists_played_together as together
 
     return together(log_events(spark, data_dir))
+
+
+# -- imported plays, periods and sequences -------------------------------------------
+
+
+def imported_play_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue song of every play imported from another player, typing mistakes allowed for."""
+    from playmart.operators.typed_songs import closest_songs
+
+    return closest_songs(read_table(spark, data_dir, "imported_plays"), song_records(spark, data_dir))
+
+
+def listening_period_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores a summary of each day; estimates listeners and session lengths of weeks and months from them."""
+    from playmart.operators.periods import daily_summaries, period_estimates
+    from playmart.sinks.tables import CatalogTable
+
+    days = CatalogTable(spark, _run_dir(spark, "listening_days") + "/days")
+    days.upsert(daily_summaries(log_events(spark, data_dir)), ["day"], [])
+    return period_estimates(days.read())
+
+
+def frequent_song_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs that at least one session in fifty plays in the same order."""
+    from playmart.operators.song_sequences import frequent_song_sequences as mine
+
+    return mine(log_events(spark, data_dir))
+
+
+def late_catalogue_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adds songs that arrive after the star was loaded, and credits stored plays with them; returns its songplays."""
+    from playmart.plans.keyed_star import keyed_star_load as load
+    from playmart.plans.keyed_star import load_late_songs
+
+    events = log_events(spark, data_dir)
+    star = load(spark, song_records(spark, data_dir), events, _run_dir(spark, "late_catalogue"))
+    load_late_songs(star, read_table(spark, data_dir, "late_song_records"), events)
+    return star.songplays()
+
+
+# -- income --------------------------------------------------------------------------
+
+
+def artist_revenue_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist's share of a month's subscription income, pooled and listener by listener."""
+    return income.artist_revenue_shares(log_events(spark, data_dir))
+
+
+def account_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of accounts still held at each age at which one cancels, in the own and the partner edition."""
+    return income.account_survival({"own": log_events(spark, data_dir), "partner": read_table(spark, data_dir, "partner_log_events")})

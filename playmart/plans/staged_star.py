@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.operators import dims, facts
 from playmart.plans.staging import stage
 from playmart.schemas import TEXT_WIDTH
-from playmart.sinks.tables import ParquetTable
+from playmart.sinks.tables import CatalogTable
 
 
 @dataclass
@@ -21,8 +21,8 @@ class StagedStar:
     spark: SparkSession
     root: str
 
-    def table(self, name: str) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.root}/{name}")
+    def table(self, name: str) -> CatalogTable:
+        return CatalogTable(self.spark, f"{self.root}/{name}")
 
 
 def staged_star_load(spark: SparkSession, song_records: DataFrame, events: DataFrame, root: str) -> StagedStar:

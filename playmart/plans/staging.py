@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType
 
 from playmart.functions.casts import truncate_to_width
 from playmart.schemas import TEXT_WIDTH
-from playmart.sinks.tables import ParquetTable
+from playmart.sinks.tables import CatalogTable
 
 # Where one day's activity-log files sit, relative to the log root.
 RUN_DAY_TEMPLATE = "log_data/{YYYY}/{MM}/{YYYY-MM-DD}-events-*.json"
@@ -73,7 +73,7 @@ def truncate_text(df: DataFrame, width: int = TEXT_WIDTH) -> DataFrame:
 
 def stage(spark: SparkSession, df: DataFrame, path: str, width: int | None = None) -> DataFrame:
     """Clear the staging table at ``path``, load ``df`` (optionally cut to ``width``) and return it."""
-    table = ParquetTable(spark, path)
+    table = CatalogTable(spark, path)
     table.overwrite(truncate_text(df, width) if width else df)
     return table.read()
 

@@ -1,152 +1,93 @@
-"""Parquet tables with load modes: append, replace, insert-if-absent and upsert.
-
-Parquet files have no keys and a plan must never overwrite the path it reads.
-So a table is a folder of numbered versions (``version=000001-000``, ...): a load that
-rewrites the table writes the next version next to the current one, and the
-table switches to it when Spark's job commit has written its ``_SUCCESS``
-marker.  An append writes its rows as a new segment of the current version
-(``version=000001-001``, ...), again counted only once committed; stored rows are
-never copied for it, and one scan reads all segments.  Every write goes to a
-folder no earlier attempt used, so a failed or lost job leaves nothing a later
-job could pick up, and readers always see committed data only.
+"""Tables that loads keep current: append, replace, insert-if-absent and upsert.
+
+Every table is a Parquet table of Spark's catalog, with its files under a folder of the caller's
+choice.  A plan must never overwrite what it reads, so a load that replaces rows writes a new
+table, and a view, the name that readers use, is then pointed at it.  Appends go into the table
+that the view shows.  A load that fails leaves the view as it was.
+
+Tables loaded by key are stored in buckets of that key.  The next load brings its own rows to the
+buckets, and the stored rows, which may be many times more, are not shuffled.
+
+A catalog without a metastore forgets its tables when Spark stops: sessions that go on with tables
+of earlier ones need a metastore.
 """
 
 from __future__ import annotations
 
-import json
+import hashlib
+import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from playmart.operators.events import first_per_key, last_per_key
 from playmart.workspace import ensure_checkpoint_dir
 
-# Named like a partition, so that Spark reads any number of segments as one dataset.
-_COLUMN = "version"
-_PREFIX = f"{_COLUMN}="
-# Schemas are stored before the data they describe, so that every committed
-# version can be read, also one without rows.
-_SCHEMAS = "_schemas"
 
+class CatalogTable:
+    """The table with its files under ``root``, optionally partitioned by ``partition_cols``.
 
-class ParquetTable:
-    """A versioned Parquet table at ``root``, optionally partitioned by ``partition_cols``."""
+    ``buckets`` is the number of buckets of a table loaded by key, by default one per core of the cluster.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, partition_cols: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, root: str, partition_cols: Sequence[str] = (), buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition_cols = list(partition_cols)
-
-    # -- versions -----------------------------------------------------------
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
-
-    def _folders(self) -> list[tuple[int, int, bool]]:
-        """(version, segment, committed) of every version folder; segment 0 is the version's base."""
-        fs, root = self._fs()
-        if not fs.exists(root):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if not (status.isDirectory() and name.startswith(_PREFIX)):
-                continue
-            number, _, segment = name[len(_PREFIX):].partition("-")
-            committed = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            found.append((int(number), int(segment), committed))
-        return sorted(found)
-
-    def versions(self) -> list[int]:
-        """Committed versions, oldest first."""
-        return [v for v, seg, ok in self._folders() if seg == 0 and ok]
-
-    def _version_path(self, n: int, segment: int = 0) -> str:
-        return f"{self.root}/{_PREFIX}{n:06d}-{segment:03d}"
-
-    def current_path(self) -> str | None:
-        """The base folder of the current version (appended segments are in ``current_paths``)."""
-        versions = self.versions()
-        return self._version_path(versions[-1]) if versions else None
-
-    def current_paths(self) -> list[str]:
-        """The base and the committed appended segments of the current version."""
-        versions = self.versions()
-        if not versions:
-            return []
-        n = versions[-1]
-        return [self._version_path(n, seg) for v, seg, ok in self._folders() if v == n and ok]
+        self.buckets = buckets or spark.sparkContext.defaultParallelism
+        label = re.sub(r"\W", "_", self.root.rpartition("/")[2])
+        self.name = f"default.{label}_{hashlib.md5(self.root.encode()).hexdigest()[:16]}"
 
     def exists(self) -> bool:
-        return self.current_path() is not None
-
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """The current version; an empty frame of ``schema`` when nothing is committed yet."""
-        paths = self.current_paths()
-        if not paths:
-            if schema is None:
-                raise FileNotFoundError(f"table {self.root} has no committed version")
-            return self.spark.createDataFrame([], schema)
-        schema = schema or self._stored_schema(self.versions()[-1])
-        # The version column and partition columns come last; restore the table's own order.
-        rows = self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
-        return rows.select(*schema.fieldNames())
-
-    def _write(self, df: DataFrame, version: int, segment: int = 0) -> None:
-        if segment == 0:
-            fs, _ = self._fs()
-            out = fs.create(self._schema_path(version), True)
-            out.write(bytearray(df.schema.json().encode("utf-8")))
-            out.close()
-        writer = df.write.mode("errorifexists")
-        if self.partition_cols:
-            writer = writer.partitionBy(*self.partition_cols)
-        writer.parquet(self._version_path(version, segment))
+        return self.spark.catalog.tableExists(self.name)
+
+    def read(self) -> DataFrame:
+        """The table's rows as of now, those that other sessions have added included."""
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
+
+    def _described(self, name: str) -> dict[str, str]:
+        return {r.col_name: r.data_type for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
 
-    def _schema_path(self, version: int):
-        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{_SCHEMAS}/{version:06d}.json")
+    def _shown(self) -> str:
+        """The table that the view shows."""
+        return self._described(self.name)["View Text"].rpartition(" ")[2]
 
-    def _stored_schema(self, version: int) -> StructType:
-        fs, _ = self._fs()
-        jvm = self.spark.sparkContext._jvm
-        stream = fs.open(self._schema_path(version))
-        try:
-            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        return StructType.fromJson(json.loads(text))
+    def _to_buckets(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return rows.repartition(self.buckets, *keys)
+
+    def _replace(self, rows: DataFrame, keys: Sequence[str] = ()) -> None:
+        """Write ``rows`` as a new table, in buckets of ``keys`` if given, and show it from then on."""
+        run = uuid.uuid4().hex[:12]
+        new = f"{self.name}_{run}"
+        writer = rows.write.format("parquet").option("path", f"{self.root}/{run}")
+        if self.partition_cols:
+            writer = writer.partitionBy(*self.partition_cols)
+        if keys:
+            writer = writer.bucketBy(self.buckets, *keys).sortBy(*keys)
+        writer.saveAsTable(new)
+        # Tables have their partition columns last; the view has the order of the rows.
+        columns = ", ".join("`" + c.replace("`", "``") + "`" for c in rows.columns)
+        self.spark.sql(f"{'ALTER' if self.exists() else 'CREATE'} VIEW {self.name} AS SELECT {columns} FROM {new}")
 
     # -- load modes -----------------------------------------------------------
 
     def overwrite(self, df: DataFrame) -> None:
-        """Truncate and insert: the table becomes exactly ``df`` (written as a new version)."""
-        used = [v for v, _, _ in self._folders()]
-        self._write(df, max(used, default=0) + 1)
+        """Truncate and insert: the table becomes exactly ``df``."""
+        self._replace(df)
 
     def append(self, df: DataFrame) -> None:
         """Append rows by column position, keeping duplicates; a rerun appends them again."""
         if not self.exists():
-            self.overwrite(df)
+            self._replace(df)
             return
-        n = self.versions()[-1]
-        names = self._stored_schema(n).fieldNames()
+        names = self.read().columns
         if len(names) != len(df.columns):
             raise ValueError(f"append of {len(df.columns)} columns into {len(names)}")
-        positional = df.select(*[F.col(c).alias(n) for c, n in zip(df.columns, names)])
-        segment = max(seg for v, seg, _ in self._folders() if v == n) + 1
-        self._write(positional, n, segment)
-
-    def compact(self) -> None:
-        """Rewrite the current version and its appended segments as one new version.
-
-        Only on request, for a table with very many small appends: it copies all rows.
-        """
-        self.overwrite(self.read())
+        shown = self._shown()
+        df.toDF(*names).select(*self.spark.table(shown).columns).write.insertInto(shown)
 
     def insert_ignore(
         self,
@@ -158,21 +99,22 @@ class ParquetTable:
     ) -> DataFrame:
         """Insert rows whose key is not stored yet; stored rows win, then the first incoming row by ``order``.
 
-        Returns the inserted rows.  ``target_filter`` may restrict the stored
-        rows compared against (for example to the partitions the batch
-        touches), which Spark turns into partition pruning.  ``unique`` states
-        that ``df`` already holds one row per key, which saves a shuffle.
-        Rerunning the same rows inserts nothing.
+        Returns the inserted rows.  Rows with a null in their key are left out.  ``target_filter``
+        may restrict the stored rows compared against (for example to the partitions the batch
+        touches), which Spark turns into partition pruning.  ``unique`` states that ``df`` already
+        holds one row per key, which saves a shuffle.  Rerunning the same rows inserts nothing.
         """
+        df = df.dropna(subset=list(keys))
         cols = [c for c in df.columns if c not in keys]
         incoming = df if unique else first_per_key(df, keys, order, cols).select(*df.columns)
+        incoming = self._to_buckets(incoming, keys)
         if not self.exists():
-            self.overwrite(incoming)
+            self._replace(incoming, keys)
             return self.read()
-        stored = self.read().select(*keys)
+        stored = self.read()
         if target_filter is not None:
-            stored = self.read().where(target_filter).select(*keys)
-        new = incoming.join(stored, list(keys), "left_anti").select(*df.columns)
+            stored = stored.where(target_filter)
+        new = incoming.join(stored.select(*keys), list(keys), "left_anti").select(*df.columns)
         # Pin the inserted rows before the append: re-reading them afterwards
         # would compare them with the table that now holds them.
         ensure_checkpoint_dir(self.spark)
@@ -180,24 +122,28 @@ class ParquetTable:
         self.append(new)
         return new
 
-    def upsert(self, df: DataFrame, keys: Sequence[str], order: Sequence, keep: str = "incoming") -> None:
+    def upsert(self, df: DataFrame, keys: Sequence[str], order: Sequence[str], keep: str = "incoming") -> None:
         """Replace stored rows by incoming rows with the same key (the last incoming row by ``order``).
 
-        With ``keep='latest'`` the stored and incoming rows compete on
-        ``order`` and the later one stays, so the result does not depend on
-        the order in which batches are loaded.  The merged table is written as
-        a new version; the current one is only read.
+        With ``keep='latest'`` the stored and incoming rows compete on ``order`` and the later one
+        stays, so the result does not depend on the order in which batches are loaded.  Rows with a
+        null in their key are left out.
         """
+        if keep not in ("incoming", "latest"):
+            raise ValueError(f"keep must be 'incoming' or 'latest', not {keep!r}")
+        df = df.dropna(subset=list(keys))
         cols = [c for c in df.columns if c not in keys]
-        incoming = last_per_key(df, keys, order, cols).select(*df.columns)
+        incoming = self._to_buckets(last_per_key(df, keys, order, cols).select(*df.columns), keys)
         if not self.exists():
-            self.overwrite(incoming)
+            self._replace(incoming, keys)
             return
-        stored = self.read().select(*df.columns)
-        if keep == "incoming":
-            merged = incoming.unionByName(stored.join(incoming.select(*keys), list(keys), "left_anti"))
-        elif keep == "latest":
-            merged = last_per_key(stored.unionByName(incoming), keys, order, cols).select(*df.columns)
-        else:
-            raise ValueError(f"keep must be 'incoming' or 'latest', not {keep!r}")
-        self.overwrite(merged)
+        self._replace(self._merged(incoming, keys, order, keep), keys)
+
+    def _merged(self, incoming: DataFrame, keys: Sequence[str], order: Sequence[str], keep: str) -> DataFrame:
+        """Stored and incoming rows with one row per key."""
+        ranked = [c for c in dict.fromkeys([*order, *incoming.columns]) if c not in keys]
+        stored = self.read().select(*keys, F.struct(*ranked).alias("_stored"))
+        both = stored.join(incoming.select(*keys, F.struct(*ranked).alias("_incoming")), list(keys), "full")
+        # Rows compare by their columns in turn, nulls being smallest.
+        row = F.greatest("_stored", "_incoming") if keep == "latest" else F.coalesce("_incoming", "_stored")
+        return both.select(*keys, row.alias("_row")).select(*keys, "_row.*").select(*incoming.columns)

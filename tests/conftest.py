@@ -73,7 +73,7 @@ def duck_rows(sql: str, data_dir: str) -> list[tuple]:
     import duckdb
 
     con = duckdb.connect()
-    for name in ("song_records", "log_events", "event_csv_rows", "log_lines"):
+    for name in ("song_records", "log_events", "event_csv_rows", "log_lines", "late_song_records", "partner_log_events"):
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

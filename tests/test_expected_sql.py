@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from conftest import duck_rows, rows_of
 
-from playmart.operators import analytics, approx, catalogue, dims, facts, lookups, quality, reports
+from playmart.operators import analytics, approx, catalogue, dims, facts, income, lookups, quality, reports
 from playmart.plans import checked_refresh, keyed_star, lookup_tables, staging
 from playmart.plans import queries as q
 from playmart.sources import inventory
@@ -69,6 +69,9 @@ CASES = {
     "quality_check_suite": (q.quality_check_suite, quality.QUALITY_CHECK_SUITE_SQL),
     "approx_top_songs": (q.approx_top_songs, approx.TOP_SONGS_EXACT_SQL),
     "keyed_star_load": (q.keyed_star_load, keyed_star.KEYED_STAR_LOAD_SQL),
+    "late_catalogue_load": (q.late_catalogue_load, keyed_star.LATE_CATALOGUE_LOAD_SQL),
+    "artist_revenue_shares": (q.artist_revenue_shares, income.ARTIST_REVENUE_SHARES_SQL),
+    "account_survival": (q.account_survival, income.ACCOUNT_SURVIVAL_SQL),
     "lookup_tables_load": (q.lookup_tables_load, lookup_tables.LOOKUP_TABLES_LOAD_SQL),
     "run_day_stage": (q.run_day_stage, staging.RUN_DAY_STAGE_SQL),
     "checked_refresh_run": (q.checked_refresh_run, checked_refresh.CHECKED_REFRESH_RUN_SQL),
@@ -82,7 +85,8 @@ def test_matches_expected_sql(spark, odd_dir, name):
     assert rows_of(query(spark, odd_dir)) == duck_rows(sql, odd_dir)
 
 
-@pytest.mark.parametrize("name", ["most_active_users", "songplays_lookup_fact", "user_level_history", "keyed_star_load"])
+@pytest.mark.parametrize("name", ["most_active_users", "songplays_lookup_fact", "user_level_history", "keyed_star_load",
+                                  "late_catalogue_load", "artist_revenue_shares", "account_survival"])
 def test_matches_expected_sql_at_scale(spark, sf_dir, name):
     query, sql = CASES[name]
     assert rows_of(query(spark, sf_dir)) == duck_rows(sql, sf_dir)

@@ -1,16 +1,18 @@
-"""Load modes: append, replace, insert-if-absent and upsert on a versioned Parquet table."""
+"""Load modes: append, replace, insert-if-absent and upsert on stored tables."""
 
 from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
-from playmart.sinks.tables import ParquetTable
+from playmart.sinks.tables import CatalogTable
 
 
 def _table(spark, parts=()):
-    return ParquetTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t", parts)
+    return CatalogTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t", parts)
 
 
 def _rows(df):
@@ -38,7 +40,6 @@ def test_overwrite_replaces(spark):
     t.overwrite(spark.createDataFrame([Row(k=2, v="b")]))
     t.overwrite(spark.createDataFrame([Row(k=2, v="b")]))
     assert _rows(t.read()) == [(2, "b")]
-    assert len(t.versions()) == 3
 
 
 def test_insert_ignore_first_write_wins_and_is_idempotent(spark):
@@ -74,8 +75,6 @@ def test_upsert_incoming_replaces(spark):
 
 
 def test_insert_ignore_with_partition_pruning(spark):
-    from pyspark.sql import functions as F
-
     t = _table(spark, ["m"])
     t.insert_ignore(spark.createDataFrame([Row(k="a", m=1), Row(k="b", m=2)]), ["k"], ["m"])
     t.insert_ignore(spark.createDataFrame([Row(k="a", m=1), Row(k="c", m=1)]), ["k"], ["m"], F.col("m") == 1)
@@ -83,42 +82,71 @@ def test_insert_ignore_with_partition_pruning(spark):
 
 
 def test_failed_writes_leave_nothing_behind(spark):
-    import os
-
     t = _table(spark)
     t.overwrite(spark.createDataFrame([Row(k=1, v="a")]))
-    # simulate jobs that died before committing: folders without _SUCCESS markers
-    os.makedirs(t.root + "/version=000002-000")
-    os.makedirs(t.root + "/version=000001-001")
-    with open(t.root + "/version=000001-001/part-00000.parquet", "w") as fh:
-        fh.write("incomplete")
+    broken = spark.range(2, 6, 1, 4).select("id", F.when(F.col("id") == 5, F.raise_error(F.lit("stopped"))).otherwise("b").alias("v"))
+    for load in (t.append, t.overwrite, lambda rows: t.upsert(rows.withColumnRenamed("id", "k"), ["k"], ["v"])):
+        with pytest.raises(Exception, match="stopped"):
+            load(broken)
+        assert _rows(t.read()) == [(1, "a")]
     t.append(spark.createDataFrame([Row(k=2, v="b")]))
     assert _rows(t.read()) == [(1, "a"), (2, "b")]
-    t.overwrite(spark.createDataFrame([Row(k=3, v="c")]))
-    assert _rows(t.read()) == [(3, "c")]
-    assert t.versions() == [1, 3]
 
 
-def test_many_appends_never_rewrite_the_base(spark):
-    t = ParquetTable(spark, _table(spark).root, ["m"])
-    for i in range(40):
+def test_many_appends_are_read_in_one_scan(spark):
+    t = CatalogTable(spark, _table(spark).root, ["m"])
+    for i in range(20):
         t.append(spark.createDataFrame([Row(k=i, m=i % 2)]).coalesce(1))
-    assert t.versions() == [1] and len(t.current_paths()) == 40
     rows = t.read()
-    assert sorted(r.k for r in rows.collect()) == list(range(40))
+    assert sorted(r.k for r in rows.collect()) == list(range(20))
     assert "Union" not in rows._jdf.queryExecution().toString()
-    t.compact()
-    assert t.versions() == [1, 2] and len(t.current_paths()) == 1 and t.read().count() == 40
 
 
-def test_a_committed_version_without_rows_keeps_its_schema(spark):
+def test_a_reader_keeps_the_rows_it_began_with_while_a_table_is_replaced(spark):
+    t = _table(spark)
+    t.overwrite(spark.createDataFrame([Row(k=1, v="a")]))
+    before = t.read()
+    t.overwrite(before.selectExpr("k + 1 AS k", "v"))
+    assert _rows(before) == [(1, "a")] and _rows(t.read()) == [(2, "a")]
+
+
+def test_stored_rows_are_not_shuffled_by_keyed_loads(spark):
+    t = CatalogTable(spark, _table(spark).root, buckets=5)
+    t.insert_ignore(spark.range(1000).selectExpr("id AS k", "id % 7 AS o"), ["k"], ["o"])
+    files = [f.rpartition("_")[2].partition(".")[0] for f in t.read().inputFiles()]
+    assert sorted(files) == [f"{i:05}" for i in range(5)]  # one file per bucket
+    incoming = t._to_buckets(spark.range(900, 1100).selectExpr("id AS k", "-1L AS o"), ["k"])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        upsert = t._merged(incoming, ["k"], ["o"], "incoming")
+        insert = incoming.join(t.read().select("k"), ["k"], "left_anti")
+        for merged in (upsert, insert):
+            plan = merged._jdf.queryExecution().executedPlan().toString()
+            assert plan.count("Exchange") == 1, plan  # the incoming rows
+        t.upsert(incoming, ["k"], ["o"])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert t.read().count() == 1100 and t.read().where("o = -1").count() == 200
+    assert len(t.read().inputFiles()) == 5
+
+
+def test_rows_without_their_key_are_left_out_of_keyed_loads(spark):
+    rows = spark.createDataFrame([(None, 1), (1, 1)], "k int, o int")
+    for load in ("insert_ignore", "upsert"):
+        t = _table(spark)
+        for _ in range(2):
+            getattr(t, load)(rows, ["k"], ["o"])
+        assert _rows(t.read()) == [(1, 1)]
+
+
+def test_a_table_without_rows_keeps_its_schema(spark):
     t = _table(spark)
     t.overwrite(spark.createDataFrame([], "k int, v string"))
     assert t.read().columns == ["k", "v"] and t.read().count() == 0
 
 
 def test_append_keeps_the_table_column_order_with_inner_partition_columns(spark):
-    t = ParquetTable(spark, _table(spark).root, ["month"])
+    t = CatalogTable(spark, _table(spark).root, ["month"])
     t.append(spark.createDataFrame([Row(a=1, month=5, b="x")]))
     t.append(spark.createDataFrame([Row(p=2, q=6, r="y")]))
     assert t.read().columns == ["a", "month", "b"]

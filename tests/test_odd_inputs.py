@@ -12,7 +12,7 @@ from playmart.functions.keys import key_sequence
 from playmart.functions.text import loose_key
 from playmart.plans.keyed_star import KeyedStar, load_events, load_songs
 from playmart.sinks.files import sink_parquet_partitioned
-from playmart.sinks.tables import ParquetTable
+from playmart.sinks.tables import CatalogTable
 from playmart.sources.files import read_event_tree
 from playmart.sources.log_lines import infer_line_schema, parse_log_lines, quarantine_log_lines
 from playmart.sources.tables import log_events, song_records
@@ -41,14 +41,14 @@ def test_time_rows_survive_a_stop_between_two_writes(spark, small_dir, folder, m
     songs, events = song_records(spark, small_dir), log_events(spark, small_dir).limit(200)
     star = KeyedStar(spark, folder)
     load_songs(star, songs)
-    write = ParquetTable.insert_ignore
+    write = CatalogTable.insert_ignore
 
     def stop_at_time(table, *args, **kwargs):
         if table.root.endswith("time"):
             raise RuntimeError("stopped")
         return write(table, *args, **kwargs)
 
-    monkeypatch.setattr(ParquetTable, "insert_ignore", stop_at_time)
+    monkeypatch.setattr(CatalogTable, "insert_ignore", stop_at_time)
     with pytest.raises(RuntimeError, match="stopped"):
         load_events(star, events, dedupe_time=True)
     monkeypatch.undo()

@@ -87,9 +87,9 @@ def test_checked_refresh_writes_report_then_fails(spark, small_dir):
     bad_events = events.withColumn("userId", F.when(F.col("page") == "NextSong", F.lit(None)).otherwise(F.col("userId")))
     with pytest.raises(quality.QualityCheckFailed):
         checked_refresh_run(spark, songs, bad_events, root)
-    from playmart.sinks.tables import ParquetTable
+    from playmart.sinks.tables import CatalogTable
 
-    report = {(r.check_table, r.check_type): r.passed for r in ParquetTable(spark, f"{root}/check_report").read().collect()}
+    report = {(r.check_table, r.check_type): r.passed for r in CatalogTable(spark, f"{root}/check_report").read().collect()}
     assert report[("users", "Records")] is False
 
 
@@ -98,9 +98,9 @@ def test_constraints_refuse_the_whole_load(spark, small_dir):
     songs = song_records(spark, small_dir).withColumn("title", F.concat(F.col("title"), F.lit("x" * 300)))
     with pytest.raises(quality.QualityCheckFailed, match="songs_title_width"):
         check_and_load_star_inputs(spark, songs, log_events(spark, small_dir), root)
-    from playmart.sinks.tables import ParquetTable
+    from playmart.sinks.tables import CatalogTable
 
-    report = ParquetTable(spark, f"{root}/constraint_report").read()
+    report = CatalogTable(spark, f"{root}/constraint_report").read()
     failed = {r.rule: r.violations for r in report.collect() if not r.passed}
     assert failed["songs_title_width"] == songs.count()
     assert "songs_song_id_not_null" not in failed
@@ -163,3 +163,19 @@ def test_sql_over_views_and_preview(spark, small_dir):
     assert top.where("page = 'NextSong'").first().n == events.where("page = 'NextSong'").count()
     rows = preview(events.select("ts"), 5, ["ts"]).collect()
     assert [r.ts for r in rows] == sorted(r.ts for r in events.select("ts").collect())[:5]
+
+
+def test_late_songs_credit_open_plays_once(spark, small_dir):
+    from playmart.plans.keyed_star import keyed_star_load, load_late_songs
+
+    events = spark.read.parquet(f"{small_dir}/log_events.parquet")
+    late = spark.read.parquet(f"{small_dir}/late_song_records.parquet")
+    star = keyed_star_load(spark, spark.read.parquet(f"{small_dir}/song_records.parquet"), events, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    before = {r.songplay_id: r.song_id for r in star.songplays().collect()}
+    credited = load_late_songs(star, late, events)
+    tables = {name: sorted(map(repr, rows.collect())) for name, rows in star.frames().items()}
+    after = {r.songplay_id: r.song_id for r in star.songplays().collect()}
+    assert after.keys() == before.keys() and all(after[key] == song for key, song in before.items() if song)
+    assert credited == sum(after[key] != song for key, song in before.items()) > 0
+    assert load_late_songs(star, late, events) == 0
+    assert {name: sorted(map(repr, rows.collect())) for name, rows in star.frames().items()} == tables
