@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.util import as_col
+from playmart.workspace import new_run_dir
 
 _FORMATS = {"s": "yyyy-MM-dd HH:mm:ss", "ms": "yyyy-MM-dd HH:mm:ss.SSS"}
 
@@ -32,9 +33,12 @@ def key_sequence(df: DataFrame, order: list[Column], bucket: Column, name: str =
     minute of the start time).  Rows are numbered inside each bucket, in
     parallel across buckets, and each bucket adds the number of rows of all
     earlier buckets.  The per-bucket counts form a small table (one row per
-    bucket), so only that table is ordered as a whole.
+    bucket), so only that table is ordered as a whole.  The rows are stored
+    first, as they are read twice: to count them and to number them.
     """
-    keyed = df.withColumn("_bucket", bucket)
+    path = new_run_dir(df.sparkSession, "sequence")
+    df.withColumn("_bucket", bucket).write.parquet(path)
+    keyed = df.sparkSession.read.parquet(path)
     counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_bucket",

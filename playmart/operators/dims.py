@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.time import calendar_columns, epoch_ms_to_second, epoch_ms_to_timestamp
 from playmart.operators.events import filter_plays, first_per_key, with_user_id
+from playmart.operators.projections import project_rename
 from playmart.schemas import ARTISTS_COLUMNS, SONGS_COLUMNS, TIME_COLUMNS, USERS_COLUMNS
 
 # -- songs -------------------------------------------------------------------
@@ -35,39 +36,35 @@ def song_dim_nonnull(song_records: DataFrame) -> DataFrame:
 
 # -- artists -----------------------------------------------------------------
 
-_ARTIST_SOURCE = {
+_ARTIST_NAMES = {
     "artist_id": "artist_id",
-    "name": "artist_name",
-    "location": "artist_location",
-    "latitude": "artist_latitude",
-    "longitude": "artist_longitude",
+    "artist_name": "name",
+    "artist_location": "location",
+    "artist_latitude": "latitude",
+    "artist_longitude": "longitude",
 }
 
 
-def _artist_rows(song_records: DataFrame) -> DataFrame:
-    return song_records.select(*[F.col(src).alias(dst) for dst, src in _ARTIST_SOURCE.items()])
-
-
 def artist_dim_first(song_records: DataFrame) -> DataFrame:
     """One row per artist id, from its record with the smallest file name."""
     rows = song_records.where(F.col("artist_id").isNotNull())
-    first = first_per_key(rows, ["artist_id"], ["file_name"], list(_ARTIST_SOURCE.values())[1:])
-    return first.select(*[F.col(src).alias(dst) for dst, src in _ARTIST_SOURCE.items()])
+    first = first_per_key(rows, ["artist_id"], ["file_name"], list(_ARTIST_NAMES)[1:])
+    return project_rename(first, _ARTIST_NAMES)
 
 
 def artist_dim_distinct(song_records: DataFrame) -> DataFrame:
     """Distinct artist rows with an id; an artist recorded at two locations gives two rows."""
-    return _artist_rows(song_records.where(F.col("artist_id").isNotNull())).distinct().select(*ARTISTS_COLUMNS)
+    return project_rename(song_records.where(F.col("artist_id").isNotNull()), _ARTIST_NAMES).distinct().select(*ARTISTS_COLUMNS)
 
 
 # -- users -------------------------------------------------------------------
 
-_USER_SOURCE = {"first_name": "firstName", "last_name": "lastName", "gender": "gender", "level": "level"}
+_USER_NAMES = {"user_id": "user_id", "firstName": "first_name", "lastName": "last_name", "gender": "gender", "level": "level"}
 
 
 def user_rows(events: DataFrame) -> DataFrame:
     """Typed user columns of event rows (user_id may be null)."""
-    return with_user_id(events).select("user_id", *[F.col(src).alias(dst) for dst, src in _USER_SOURCE.items()])
+    return project_rename(with_user_id(events), _USER_NAMES)
 
 
 def user_dim_first(events: DataFrame, plays_only: bool = True) -> DataFrame:
@@ -77,8 +74,8 @@ def user_dim_first(events: DataFrame, plays_only: bool = True) -> DataFrame:
     """
     rows = filter_plays(events) if plays_only else events
     rows = with_user_id(rows).where(F.col("user_id").isNotNull())
-    first = first_per_key(rows, ["user_id"], ["ts", "sessionId", "itemInSession"], list(_USER_SOURCE.values()))
-    return first.select("user_id", *[F.col(src).alias(dst) for dst, src in _USER_SOURCE.items()])
+    first = first_per_key(rows, ["user_id"], ["ts", "sessionId", "itemInSession"], list(_USER_NAMES)[1:])
+    return project_rename(first, _USER_NAMES)
 
 
 def user_dim_distinct(events: DataFrame) -> DataFrame:
@@ -89,9 +86,8 @@ def user_dim_distinct(events: DataFrame) -> DataFrame:
 def user_rows_ordered(events: DataFrame) -> DataFrame:
     """User columns of plays with a user id, with the event order (ts, sessionId, itemInSession)."""
     rows = with_user_id(filter_plays(events)).where(F.col("user_id").isNotNull())
-    return rows.select(
-        "user_id", *[F.col(src).alias(dst) for dst, src in _USER_SOURCE.items()], "ts", "sessionId", "itemInSession"
-    )
+    order = ["ts", "sessionId", "itemInSession"]
+    return project_rename(rows, _USER_NAMES | {c: c for c in order})
 
 
 # -- time --------------------------------------------------------------------

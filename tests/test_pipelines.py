@@ -179,3 +179,25 @@ def test_late_songs_credit_open_plays_once(spark, small_dir):
     assert credited == sum(after[key] != song for key, song in before.items()) > 0
     assert load_late_songs(star, late, events) == 0
     assert {name: sorted(map(repr, rows.collect())) for name, rows in star.frames().items()} == tables
+
+
+def test_checks_of_one_table_share_a_pass(spark):
+    spark.range(5).selectExpr("id AS user_id").createOrReplaceTempView("users")
+    checks = [c for c in quality.STAR_CHECKS if c.table == "users"]
+    found = quality.observations(spark, checks)
+    assert [tuple(r) for r in found.collect()] == [(0, 5)]
+    spark.catalog.dropTempView("users")
+    assert "ReusedSubquery" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_check_without_a_row_does_not_pass(spark):
+    checks = [quality.Check("none", "SELECT id FROM t WHERE id > 9", 0), quality.Check("one", "SELECT max(id) FROM t", 1)]
+    assert [tuple(r) for r in quality.run_check_suite(spark, {"t": spark.range(2)}, checks).collect()] == [("none", None, False), ("one", 1, True)]
+
+
+def test_numbering_the_staged_plays_joins_the_catalogue_once(spark, small_dir):
+    from playmart.operators.facts import songplays_sequenced
+
+    numbered = songplays_sequenced(log_events(spark, small_dir), song_records(spark, small_dir))
+    plan = numbered._jdf.queryExecution().optimizedPlan().toString()
+    assert "artist_name" not in plan and numbered.count() > 0  # the matched plays are stored, then numbered
