@@ -55,8 +55,13 @@ class CatalogTable:
         """The table that the view shows."""
         return self._described(self.name)["View Text"].rpartition(" ")[2]
 
+    def _bucket_count(self) -> int:
+        """Of the stored table, whose cluster may have had another size, else of a new one."""
+        stored = self._described(self._shown()).get("Num Buckets") if self.exists() else None
+        return int(stored or self.buckets)
+
     def _to_buckets(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return rows.repartition(self.buckets, *keys)
+        return rows.repartition(self._bucket_count(), *keys)
 
     def _replace(self, rows: DataFrame, keys: Sequence[str] = ()) -> None:
         """Write ``rows`` as a new table, in buckets of ``keys`` if given, and show it from then on."""
@@ -66,7 +71,7 @@ class CatalogTable:
         if self.partition_cols:
             writer = writer.partitionBy(*self.partition_cols)
         if keys:
-            writer = writer.bucketBy(self.buckets, *keys).sortBy(*keys)
+            writer = writer.bucketBy(self._bucket_count(), *keys).sortBy(*keys)
         writer.saveAsTable(new)
         # Tables have their partition columns last; the view has the order of the rows.
         columns = ", ".join("`" + c.replace("`", "``") + "`" for c in rows.columns)

@@ -3,8 +3,11 @@
 The four raw inputs of the service are kept as Parquet tables in one folder:
 ``song_records`` (one row per catalogue JSON file), ``log_events`` (one row
 per activity-log line), ``event_csv_rows`` (one row per CSV export record) and
-``log_lines`` (raw JSON lines that arrive after the batch log).  Parquet scans
-prune columns and push filters down, so readers select only what they use.
+``log_lines`` (raw JSON lines that arrive after the batch log).  Some jobs also
+read ``late_song_records`` (catalogue files that arrive after the load),
+``imported_plays`` (plays listeners bring from other players) or
+``partner_log_events`` (the log of a partner edition).  Parquet scans prune
+columns and push filters down, so readers select only what they use.
 """
 
 from __future__ import annotations

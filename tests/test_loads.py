@@ -115,6 +115,7 @@ def test_stored_rows_are_not_shuffled_by_keyed_loads(spark):
     t.insert_ignore(spark.range(1000).selectExpr("id AS k", "id % 7 AS o"), ["k"], ["o"])
     files = [f.rpartition("_")[2].partition(".")[0] for f in t.read().inputFiles()]
     assert sorted(files) == [f"{i:05}" for i in range(5)]  # one file per bucket
+    t = CatalogTable(spark, t.root, buckets=3)  # opened by a smaller cluster
     incoming = t._to_buckets(spark.range(900, 1100).selectExpr("id AS k", "-1L AS o"), ["k"])
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
