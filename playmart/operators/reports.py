@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from playmart.functions.text import platform_of, region_of
 from playmart.functions.time import epoch_ms_to_date, epoch_ms_to_timestamp
 from playmart.operators.events import filter_plays, non_empty, with_user_id
+from playmart.operators.sequences import runs, with_next, with_running_sum
 
 _DAY_IN_NAME = r"(\d{4}-\d{2}-\d{2})"
 
@@ -47,8 +48,6 @@ def peak_concurrent_plays(events: DataFrame) -> DataFrame:
     parallel.  A play that runs over midnight adds a moment there, at which the new day begins
     with what is still playing.  Repeated log rows count once.
     """
-    from playmart.operators.sequences import with_running_sum
-
     plays = filter_plays(events).where(F.col("length").isNotNull()).distinct()
     runs = plays.select("ts", (F.col("ts") + F.floor("length") * 1000).alias("stop")).where("stop > ts")
     day_ms = 86_400_000
@@ -220,8 +219,6 @@ def skipped_plays(events: DataFrame) -> DataFrame:
     play is found per session in minute chunks (``with_next``), so a session
     with a huge share of the log is still spread over many tasks.
     """
-    from playmart.operators.sequences import with_next
-
     plays = filter_plays(events).distinct().select("sessionId", "ts", "itemInSession", "song", "artist", "length", "level")
     # the full row breaks ties between plays of one instant, so "next" is well defined
     order = ["ts", "itemInSession", "song", "artist", "length", "level"]
@@ -238,28 +235,27 @@ def session_gap_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
     One row per derived session: user, start and end time, events, how many
     app session ids it spans and its length in whole minutes, for comparing
-    the app's sessions with observed activity.  Events are ordered per user
-    only within hour chunks (``with_next``, ``with_running_sum``), so a shared
-    account with a large share of the log is spread over many tasks; the
-    final grouping is an aggregate with map-side combining.
-    """
-    from playmart.operators.sequences import with_next, with_running_sum
+    the app's sessions with observed activity.
 
-    rows = with_user_id(events).where(F.col("user_id").isNotNull()).select(
-        "user_id", "ts", "sessionId", "itemInSession", "page"
+    Events in one interval as long as the gap always belong together, so they are
+    reduced to a row per user, interval and app session before the shuffle.  Only
+    intervals are ordered per user: a shared account has no more of them than the log has.
+    """
+    gap = gap_minutes * 60_000
+    rows = with_user_id(events).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    parts = rows.groupBy("user_id", F.floor(F.col("ts") / gap).alias("_interval"), "sessionId").agg(
+        F.min("ts").alias("_start"), F.max("ts").alias("_end"), F.count(F.lit(1)).alias("_events")
     )
-    order = ["ts", "sessionId", "itemInSession", "page"]
-    hour = F.floor(F.col("ts") / 3_600_000)
-    nexts = with_next(rows, ["user_id"], order, hour, ["ts"])
-    ends = nexts.withColumn(
-        "_ends",
-        (F.col("next_ts").isNull() | (F.col("next_ts") - F.col("ts") > gap_minutes * 60_000)).cast("int"),
+    intervals = parts.groupBy("user_id", "_interval").agg(F.min("_start").alias("_first"), F.max("_end").alias("_last"))
+    by_time = Window.partitionBy("user_id").orderBy("_interval")
+    starts = F.coalesce(F.col("_first") - F.lag("_last").over(by_time) > gap, F.lit(True)).cast("int")
+    numbered = intervals.withColumn("_starts", starts).select(
+        "user_id", "_interval", F.sum("_starts").over(by_time).alias("_session")
     )
-    numbered = with_running_sum(ends, ["user_id"], order, hour, "_ends", "_session")
-    sessions = numbered.groupBy("user_id", "_session").agg(
-        F.min("ts").alias("_start"),
-        F.max("ts").alias("_end"),
-        F.count(F.lit(1)).alias("events"),
+    sessions = parts.join(numbered, ["user_id", "_interval"]).groupBy("user_id", "_session").agg(
+        F.min("_start").alias("_start"),
+        F.max("_end").alias("_end"),
+        F.sum("_events").alias("events"),
         F.count_distinct("sessionId").alias("app_sessions"),
     )
     start, end = epoch_ms_to_timestamp("_start"), epoch_ms_to_timestamp("_end")
@@ -298,36 +294,20 @@ def user_level_history(events: DataFrame) -> DataFrame:
     """Periods of unchanged service tier per user (a slowly changing dimension).
 
     A period is a maximal run of a user's consecutive events (by ts,
-    sessionId, itemInSession) with one level.  An event ends a period when
-    the user's next event has another level (``with_next``); numbering the
-    periods is a running count of ends (``with_running_sum``).  Both order
-    events only within (user, hour) chunks, so a very active user is spread
-    over many tasks; only the periods (one row per tier change) are ordered
-    per user.
+    sessionId, itemInSession) with one level.  The log is read and shuffled
+    once (``runs``); a very active user is spread over many tasks.
     """
-    from playmart.operators.sequences import with_next, with_running_sum
-
-    rows = with_user_id(events).where(F.col("user_id").isNotNull()).select(
-        "user_id", "ts", "sessionId", "itemInSession", "level"
-    )
+    rows = with_user_id(events).where(F.col("user_id").isNotNull())
     # level last breaks ties between events of one instant, so the order is total
     order = ["ts", "sessionId", "itemInSession", "level"]
-    hour = F.floor(F.col("ts") / 3_600_000)
-    nexts = with_next(rows, ["user_id"], order, hour, ["level"])
-    ends = nexts.withColumn(
-        "_ends", (F.col("next_level").isNull() | (F.col("next_level") != F.col("level"))).cast("int")
-    )
-    numbered = with_running_sum(ends, ["user_id"], order, hour, "_ends", "_period")
-    periods = numbered.groupBy("user_id", "_period").agg(
-        F.min("ts").alias("_from"), F.min("level").alias("level"), F.count(F.lit(1)).alias("events")
-    )
-    by_period = Window.partitionBy("user_id").orderBy("_period")
+    periods = runs(rows, ["user_id"], order, F.floor(F.col("ts") / 3_600_000), "level")
+    by_time = Window.partitionBy("user_id").orderBy("run")
     return periods.select(
         "user_id",
-        epoch_ms_to_timestamp("_from").alias("valid_from"),
-        epoch_ms_to_timestamp(F.lead("_from").over(by_period)).alias("valid_to"),
+        epoch_ms_to_timestamp("first_ts").alias("valid_from"),
+        epoch_ms_to_timestamp(F.lead("first_ts").over(by_time)).alias("valid_to"),
         "level",
-        "events",
+        F.col("rows").alias("events"),
     )
 
 

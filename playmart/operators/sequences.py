@@ -1,4 +1,4 @@
-"""Looking at the next row of a sequence without ordering a whole key in one task."""
+"""Runs, next rows and running sums of a sequence without ordering a whole key in one task."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from playmart.operators.events import first_per_key
 
@@ -55,3 +56,24 @@ def with_running_sum(
     offsets = totals.select(*keys, "_chunk", F.coalesce(F.sum("_total").over(by_chunk), F.lit(0)).alias("_offset"))
     joined = staged.join(offsets, keys + ["_chunk"])
     return joined.select(*df.columns, (F.col("_offset") + F.col("_in")).alias(name))
+
+
+def runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, value: str) -> DataFrame:
+    """Maximal runs of consecutive rows of a key, by ``order``, that have one ``value`` (nulls are one value).
+
+    Returns ``keys``, ``run`` (numbered from 1 in each key), ``value``, ``first_<o>`` for the
+    leading column of ``order`` and ``rows``.  Each (key, chunk) is reduced to its runs where
+    its rows are ordered; only these are ordered per key, and neighbours of equal value joined.
+    """
+    keys, lead = list(keys), order[0]
+
+    def numbered(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        same = F.lag(F.struct(value)).over(window).eqNullSafe(F.struct(value))  # no struct before the first row
+        return rows.withColumn("_starts", (~same).cast("int")).withColumn("run", F.sum("_starts").over(window))
+
+    chunks = df.select(*dict.fromkeys([*keys, *order, value]), chunk.alias("_chunk"))
+    inside = numbered(chunks, Window.partitionBy(*keys, "_chunk").orderBy(*order))
+    short = inside.groupBy(*keys, "_chunk", "run", value).agg(F.min(lead).alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    short = short.withColumnRenamed("run", "_place")
+    whole = numbered(short, Window.partitionBy(*keys).orderBy("_chunk", "_place"))
+    return whole.groupBy(*keys, "run", value).agg(F.min("_first").alias(f"first_{lead}"), F.sum("_rows").alias("rows"))
