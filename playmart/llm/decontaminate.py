@@ -3,7 +3,8 @@
 If a passage with at most k edits is cut into k + 1 pieces, one piece at least is
 unchanged.  All pieces of all items go into one Aho-Corasick automaton, which finds them
 in a single pass over a document; around each hit the whole item is compared by Myers'
-bit-parallel edit distance.  Short items are searched as they are, between word boundaries.
+bit-parallel edit distance.  Short items must also begin and end with a word, where words
+are written with spaces between them.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from typing import NamedTuple
 import ahocorasick
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ EDIT_SHARE = 0.05
 MIN_CHARS = 40
 ITEM_CHARS_AT_ONCE = 16_000_000
 NOT_WORDS = re.compile(r"[\W_]+")
+#: Scripts that put no spaces between words.
+UNSPACED = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]")
 
 
 class Match(NamedTuple):
@@ -59,18 +63,21 @@ def closest(pattern: str, text: str) -> tuple[int, int]:
     return best
 
 
+def whole_words(item: str) -> str:
+    """The normal form ``item`` with a space at each end where its script has spaces between words."""
+    before, after = ("" if UNSPACED.match(char) else " " for char in (item[0], item[-1]))
+    return before + item + after
+
+
 class Matcher:
     """Finds items in texts; ``items`` are normal forms, those under ``min_chars`` characters match as whole words only."""
 
     def __init__(self, items: list[str], edit_share: float, min_chars: int) -> None:
-        self.items = items
-        self.budget = [int(len(item) * edit_share) if len(item) >= min_chars else 0 for item in items]
+        self.items = [whole_words(item) if len(item) < min_chars else item for item in items]
+        self.budget = [int(len(item) * edit_share) for item in items]  # the spaces do not count
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
-        for i, item in enumerate(items):
-            if len(item) < min_chars:
-                pieces[f" {item} "].append((i, len(item) + 1))
-                continue
-            cuts = [len(item) * j // (self.budget[i] + 1) for j in range(self.budget[i] + 2)]
+        for i, (item, budget) in enumerate(zip(self.items, self.budget, strict=True)):
+            cuts = [len(item) * j // (budget + 1) for j in range(budget + 2)]
             for a, b in zip(cuts, cuts[1:]):
                 pieces[item[a:b]].append((i, b))
         self.automaton = ahocorasick.Automaton()
@@ -83,11 +90,11 @@ class Matcher:
         """The closest passage for each item found within its budget."""
         if not self.items:
             return
-        text = normal(text)
+        text = f" {normal(text)} "  # the first and last word have boundaries, too
         starts: dict[int, list[int]] = defaultdict(list)
-        for end, places in self.automaton.iter(f" {text} "):  # the first and last word have boundaries, too
+        for last, places in self.automaton.iter(text):
             for i, offset in places:
-                starts[i].append(end - offset)
+                starts[i].append(last + 1 - offset)
         for i, found in starts.items():
             if match := self._closest(i, sorted(set(found)), text):
                 yield match
@@ -101,10 +108,10 @@ class Matcher:
                 b += 1
             window = text[max(0, starts[a] - budget) : starts[b] + len(item) + budget]
             if item in window:
-                return Match(i, 0, item)
+                return Match(i, 0, item.strip())
             edits, end = closest(item, window)
             if edits <= budget and (best is None or edits < best.edits):
-                best = Match(i, edits, window[max(0, end - len(item)) : end])
+                best = Match(i, edits, window[max(0, end - len(item)) : end].strip())
             a = b + 1
         return best
 
@@ -142,7 +149,8 @@ def find_passages(docs: DataFrame, items: DataFrame, edit_share: float = EDIT_SH
     Returns a row for each document row and item found: doc_id, item_id, edits (insertions,
     deletions and replacements, at most ``edit_share`` of the item's length) and passage (the
     closest one found, in lower-case words).  Items whose words make fewer than ``min_chars``
-    characters must occur unchanged and as whole words, as similar texts occur by chance.  Null or empty texts match nothing.
+    characters must stand there as whole words, as parts of words resemble them by chance; in scripts
+    without spaces they may stand anywhere.  Null or empty texts match nothing.
     Items are a small set beside the documents; a large set is searched in several passes.
     """
     id_kind = items.schema["item_id"].dataType

@@ -13,9 +13,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from playmart.workspace import ensure_checkpoint_dir
 
 GRID_BITS = 4
-SPREAD = 1024
+TEXT_GROUPS = 256
+SPREAD = 64
 
 
 def hilbert_index(cell: tuple[int, ...], bits: int) -> int:
@@ -45,19 +49,36 @@ def hilbert_index(cell: tuple[int, ...], bits: int) -> int:
     return index
 
 
-def text_position(column: Column | str) -> Column:
-    """A number that orders strings as their first six bytes do."""
-    return F.conv(F.rpad(F.hex(F.substring(F.col(column) if isinstance(column, str) else column, 1, 6).cast("binary")).substr(1, 12), 12, "0"), 16, 10).cast("double")
+def text_cuts(values: DataFrame, parts: int) -> list[str]:
+    """Strings that cut the rows of ``values``, one string column, into ``parts`` portions of similar size.
+
+    Each distinct string is counted, the counts are added up in order in parallel, and only the
+    cuts come to the driver.  Nulls are left out.
+    """
+    ensure_checkpoint_dir(values.sparkSession)
+    counts = values.toDF("value").where("value IS NOT NULL").groupBy("value").agg(F.count("*").alias("n"))
+    ranges = counts.repartitionByRange("value").select("*", F.spark_partition_id().alias("range")).checkpoint()
+    sizes = ranges.groupBy("range").agg(F.sum("n").alias("size"))
+    before = F.sum("size").over(Window.orderBy("range")) - F.col("size")  # one row for each partition
+    sizes = sizes.select("range", before.alias("before"), F.sum("size").over(Window.partitionBy()).alias("total"))
+    upto = F.sum("n").over(Window.partitionBy("range").orderBy("value")) + F.col("before")
+    ranked = ranges.join(F.broadcast(sizes), "range").select("value", (upto * parts / F.col("total")).cast("int").alias("portion"))
+    firsts = ranked.groupBy("portion").agg(F.min("value").alias("value")).collect()
+    return [min(r["value"] for r in firsts if r["portion"] >= i) for i in range(1, parts)] if firsts else []
 
 
 def curve_position(docs: DataFrame, dimensions: Mapping[str, Column], bits: int = GRID_BITS) -> Column:
     """Column: the place on the curve of each row's cell.
 
-    Each dimension, a numeric column, is cut at its approximate quantiles, so cells hold similar
-    numbers of rows whatever its distribution; nulls share the lowest cell.
+    Each dimension, a column of numbers or strings, is cut into portions with similar numbers of rows
+    whatever its distribution (numbers at approximate quantiles); nulls share the lowest cell.
     """
     sides = (1 << bits) - 1
-    cuts = docs.select(*[F.percentile_approx(column, [i / (sides + 1) for i in range(1, sides + 1)], 10_000).alias(name) for name, column in dimensions.items()]).first()
+    texts = {name for name, column in dimensions.items() if docs.select(column).schema[0].dataType == StringType()}
+    cuts = {name: text_cuts(docs.select(dimensions[name]), sides + 1) for name in texts}
+    numbers = [F.percentile_approx(column, [i / (sides + 1) for i in range(1, sides + 1)], 10_000).alias(name) for name, column in dimensions.items() if name not in texts]
+    if numbers:
+        cuts |= docs.select(*numbers).first().asDict()
     cell = F.lit(0)
     for name, column in dimensions.items():
         step = sum((F.when(column > F.lit(cut), 1).otherwise(0) for cut in sorted(set(cuts[name] or []))), F.lit(0))
@@ -67,36 +88,38 @@ def curve_position(docs: DataFrame, dimensions: Mapping[str, Column], bits: int
     return F.get(F.lit(order), cell.cast("int"))
 
 
-def shard_positions(docs: DataFrame, dimensions: Mapping[str, Column], shards: int, bits: int = GRID_BITS) -> DataFrame:
+def shard_positions(docs: DataFrame, dimensions: Mapping[str, Column], shards: int, bits: int = GRID_BITS, together: Column | str = "doc_id") -> DataFrame:
     """Rows of ``docs`` with ``shard`` and ``slot``, their place in it, gapless from 0.
 
-    Shards are runs of the curve with row counts at most one apart.  Rows of one cell are ordered by
-    a hash of doc_id.  Row numbers are counted within small parts of cells and moved up by the
-    sizes of the parts before, so neither a global sort nor a cell with a third of all rows
-    meets in one task.  ``docs`` needs a column doc_id; rows with a null or repeated one are
-    numbered like any other.
+    Shards are runs of the curve with row counts at most one apart.  Rows of one cell that are equal in
+    ``together`` lie close to each other, so few such groups are split.  Row numbers are counted
+    within small parts of cells and moved up by the sizes of the parts before, so neither a global
+    sort nor a cell or group with a third of all rows meets in one task.  ``docs`` needs a column
+    doc_id; rows with a null or repeated one are numbered like any other.  Its other columns may have
+    any names; only ``shard`` and ``slot`` are replaced.
     """
-    placed = docs.withColumn("__cell", curve_position(docs, dimensions, bits)).withColumn("__part", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int"))
-    parts = placed.groupBy("__cell", "__part").agg(F.count("*").alias("rows"))
-    cells = parts.groupBy("__cell").agg(F.sum("rows").alias("cell_rows"))
-    above = F.sum("cell_rows").over(Window.orderBy("__cell")) - F.col("cell_rows")  # as many rows as the grid has cells
-    cells = cells.select(F.col("__cell").alias("cell"), above.alias("above"), F.sum("cell_rows").over(Window.partitionBy()).alias("__total"))
-    inside = F.sum("rows").over(Window.partitionBy("__cell").orderBy("__part")) - F.col("rows")
-    starts = parts.withColumn("inside", inside).join(F.broadcast(cells), F.col("__cell") == F.col("cell"))
-    starts = starts.select(F.col("__cell").alias("cell"), F.col("__part").alias("part"), (F.col("above") + F.col("inside")).alias("__start"), "__total")
-    own = F.row_number().over(Window.partitionBy("__cell", "__part").orderBy("doc_id")) - 1
-    rank = placed.join(starts, (F.col("__cell") == F.col("cell")) & (F.col("__part") == F.col("part"))).withColumn("__rank", own + F.col("__start"))
-    shard = F.expr(f"__rank * {shards} div __total")
-    first = F.expr(f"(shard * __total + {shards - 1}) div {shards}")
-    kept = [c for c in docs.columns if c not in ("shard", "slot")]
-    return rank.select(*[docs[c] for c in kept], shard.cast("int").alias("shard"), "__rank", "__total").select(*kept, "shard", (F.col("__rank") - first).alias("slot"))
-
-
-def write_shards(positions: DataFrame, path: str, files_per_shard: int = 1) -> None:
+    together = F.xxhash64(together)
+    part = F.pmod(together, F.lit(TEXT_GROUPS)) * SPREAD + F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(SPREAD))
+    rows = docs.select(F.struct("*").alias("doc"), F.struct("doc_id", together).alias("place"), curve_position(docs, dimensions, bits).alias("cell"), part.alias("part"))
+    parts = rows.groupBy("cell", "part").agg(F.count("*").alias("n"))
+    cells = parts.groupBy("cell").agg(F.sum("n").alias("size"))
+    above = F.sum("size").over(Window.orderBy("cell")) - F.col("size")  # as many rows as the grid has cells
+    cells = cells.select("cell", above.alias("above"), F.sum("size").over(Window.partitionBy()).alias("total"))
+    inside = F.sum("n").over(Window.partitionBy("cell").orderBy("part")) - F.col("n")
+    starts = parts.withColumn("inside", inside).join(F.broadcast(cells), "cell").select("cell", "part", (F.col("above") + F.col("inside")).alias("start"), "total")
+    own = F.row_number().over(Window.partitionBy("cell", "part").orderBy("place")) - 1
+    ranked = rows.join(starts, ["cell", "part"]).select("doc", "total", (own + F.col("start")).alias("rank"))
+    placed = ranked.withColumn("to", F.expr(f"rank * {shards} div total"))
+    slot = F.col("rank") - F.expr(f"(to * total + {shards - 1}) div {shards}")
+    kept = [F.col("doc").getField(c).alias(c) for c in docs.columns if c.lower() not in ("shard", "slot")]
+    return placed.select(*kept, F.col("to").cast("int").alias("shard"), slot.alias("slot"))
+
+
+def write_shards(positions: DataFrame, path: str, files: int | None = None) -> None:
     """Write the result of ``shard_positions`` to ``path``, a folder for each shard, in curve order.
 
-    A shard may be split into several files, each again a run of the curve.
+    Every file is a run of the curve.  Their number is about ``files``, or left to the session's settings for shuffles.
     """
-    shards = (positions.agg(F.max("shard")).first()[0] or 0) + 1
-    ordered = positions.repartitionByRange(shards * files_per_shard, "shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+    order = ["shard", "slot"]
+    ordered = positions.repartitionByRange(files, *order) if files else positions.repartitionByRange(*order)
+    ordered.sortWithinPartitions(*order).write.partitionBy("shard").parquet(path)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playmart.llm.collocations import collocations
 from playmart.llm.decontaminate import find_passages
 from playmart.llm.embedding_dedup import near_vectors
-from playmart.llm.hilbert_shards import shard_positions, text_position
+from playmart.llm.hilbert_shards import shard_positions, write_shards
 from playmart.llm.host_trust import Rule, judge_urls
 from playmart.llm.language_id import language_of, train
 from playmart.llm.line_dedup import drop_repeated_lines
@@ -108,18 +108,27 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents in eight shards of equal row counts, each a run of a curve over language, source and size."""
-    text = F.col("text")
-    docs = read_table(spark, data_dir, "documents").select(
+    """Write all documents to eight shards of equal row counts, each a run of a curve over language, source and size.
+
+    Lists each document as read back from the files, with its size in bytes and the checksum of its text.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    path = new_run_dir(spark, "shards")
+    dimensions = {"lang": F.col("lang"), "source": F.col("source"), "size": F.octet_length("text")}
+    placed = shard_positions(docs, dimensions, SHARDS, together="text")
+    write_shards(placed, path)
+    text = F.coalesce("text", F.lit(""))
+    return spark.read.schema(placed.schema).parquet(path).select(
         "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
         "lang",
         "source",
-        (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
     )
-    dimensions = {"lang": text_position("lang"), "source": text_position("source"), "size": F.col("size").cast("double")}
-    placed = shard_positions(docs, dimensions, SHARDS)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "lang", "source")
 
 
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:

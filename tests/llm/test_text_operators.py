@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.llm.decontaminate import closest, drop_contaminated, find_passages
+from playmart.llm.decontaminate import Matcher, closest, drop_contaminated, find_passages, normal
 from playmart.llm.language_id import language_of, train
 from playmart.llm.line_dedup import drop_repeated_lines
 from playmart.llm.mixing import choose
@@ -69,6 +69,40 @@ def test_short_items_are_found_as_whole_words(spark):
     assert sorted(r.doc_id for r in drop_contaminated(docs, items).collect()) == [2, 3, 4, 6]
 
 
+def test_short_items_are_found_despite_edits_and_in_text_without_spaces(spark):
+    question, chinese = "How many moons does the planet have?", "中国历史上第一个统一的封建王朝是哪一个朝代请回答"
+    texts = [f"Q: {question} A: 2", "how many moons does the plamet have", f"他问我{chinese}然后就走了", "how many suns does any planet have", "chow many moons does the planet haven"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, question), (2, chinese)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.edits) for r in find_passages(docs, items).collect()} == {(0, 1, 0), (1, 1, 1), (2, 2, 0)}
+
+
+def test_passages_found_equal_brute_force():
+    pick = random.Random(5)
+
+    def words(n: int) -> str:
+        return " ".join("".join(pick.choices("abcde", k=pick.randint(1, 6))) for _ in range(n))
+
+    def edited(text: str) -> str:
+        for _ in range(pick.randint(0, 5)):
+            at = pick.randrange(len(text))
+            text = text[:at] + pick.choice(["", "x", text[at] + "y"]) + text[at + 1 :]
+        return text
+
+    items = [words(pick.randint(1, 25)) for _ in range(60)]
+    matcher, hits = Matcher(items, 0.05, 40), 0
+    for _ in range(300):
+        text = f"{words(5)}{pick.choice([' ', ''])}{edited(pick.choice(items))}{pick.choice([' ', ''])}{words(5)}"
+        want = {}
+        for i, item in enumerate(items):
+            edits, _ = closest(item if len(item) >= 40 else f" {item} ", f" {normal(text)} ")
+            if edits <= len(item) * 0.05:
+                want[i] = edits
+        assert {m.item: m.edits for m in matcher.find(text)} == want
+        hits += len(want)
+    assert hits > 150
+
+
 def test_languages_of_held_out_documents(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").where("lang is not null")
     held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from playmart.llm import id_coder
 from playmart.llm.encoding import TextEncoder, default_tokenizer_file
-from playmart.llm.hilbert_shards import hilbert_index, shard_positions, text_position, write_shards
+from playmart.llm.hilbert_shards import hilbert_index, shard_positions, text_cuts, write_shards
 from playmart.llm.host_trust import Rule, host_scores, judge_urls
 from playmart.llm.token_counts import owners, section_tokens
 from playmart.llm.token_store import read_blocks, stored_documents, write_tokens
@@ -87,16 +87,42 @@ def test_curve_visits_neighbours(dimensions, bits):
 
 
 def test_shards_are_equal_gapless_runs(spark, tmp_path):
-    rows = [(i if i % 50 else None, ["en", None, "de"][i % 3] if i > 300 else "en", i % 97, "kept") for i in range(1003)]
-    docs = spark.createDataFrame(rows, "doc_id long, lang string, size long, shard string")
-    placed = shard_positions(docs, {"lang": text_position("lang"), "size": F.col("size").cast("double")}, 4)
+    rows = [(i if i % 50 else None, ["en", None, "de"][i % 3] if i > 300 else "en", i % 97, "kept", i) for i in range(1003)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, size long, shard string, part int")
+    docs = docs.select("*", *[F.col("part").alias(name) for name in ("cell", "rank", "total", "doc", "n", "start")])
+    placed = shard_positions(docs, {"lang": F.col("lang"), "size": F.col("size")}, 4)
     found = placed.collect()
     slots = [sorted(r.slot for r in found if r.shard == s) for s in range(4)]
     assert sorted(map(len, slots)) == [250, 251, 251, 251] and all(s == list(range(len(s))) for s in slots)
-    write_shards(placed, str(tmp_path / "shards"), files_per_shard=2)
+    assert sorted(r.part for r in found) == sorted(r.doc for r in found) == list(range(1003))
+    write_shards(placed, str(tmp_path / "shards"), files=8)
     assert spark.read.parquet(str(tmp_path / "shards")).count() == 1003
     assert len([d for d in os.listdir(tmp_path / "shards") if d.startswith("shard=")]) == 4
-    assert shard_positions(docs.limit(0), {"size": F.col("size").cast("double")}, 4).count() == 0
+    assert shard_positions(docs.limit(0), {"size": F.col("size"), "lang": F.col("lang")}, 4).count() == 0
+
+
+def test_strings_are_cut_at_equal_shares_of_rows(spark):
+    values = [f"https://example.org/{i * i % 101:03}" for i in range(1000)] + ["https://example.org/"] * 500
+    cuts = text_cuts(spark.createDataFrame([(v,) for v in values] + [(None,)], "v string"), 6)
+    ordered = sorted(values)
+    assert cuts == [ordered[len(values) * i // 6 - 1] for i in range(1, 6)]
+    assert text_cuts(spark.createDataFrame([(None,)], "v string"), 6) == []
+
+
+def test_a_filter_on_any_dimension_skips_files(spark):
+    rows = [(i, f"https://example.org/{i * 7919 % 16:02}", i * 104_729 % 1_000, f"text {i // 4}") for i in range(4_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size int, text string")
+    found = shard_positions(docs, {"source": F.col("source"), "size": F.col("size")}, 16).collect()
+    for column in ("source", "size"):
+        own = [[r[column] for r in found if r.shard == s] for s in range(16)]
+        held = [sum(min(o) <= value <= max(o) for o in own) for value in {r[column] for r in found}]
+        assert max(held) <= 8 and np.mean(held) < 6
+
+
+def test_equal_texts_of_a_cell_are_seldom_split(spark):
+    docs = spark.range(4_000).selectExpr("id AS doc_id", "concat('text ', id % 500) AS text", "1 AS size")
+    found = shard_positions(docs, {"size": F.col("size")}, 8, together="text")
+    assert found.groupBy("text").agg(F.count_distinct("shard").alias("n")).where("n > 1").count() < 30
 
 
 def test_rules_and_links_judge_pages(spark):
