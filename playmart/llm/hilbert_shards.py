@@ -10,6 +10,7 @@ with the first only.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from pyspark.sql.types import StringType
 from playmart.workspace import ensure_checkpoint_dir
 
 GRID_BITS = 4
-TEXT_GROUPS = 256
-SPREAD = 64
+PARTS = 65_536
+GROUPS = 256
 
 
 def hilbert_index(cell: tuple[int, ...], bits: int) -> int:
@@ -92,34 +93,40 @@ def shard_positions(docs: DataFrame, dimensions: Mapping[str, Column], shards: i
     """Rows of ``docs`` with ``shard`` and ``slot``, their place in it, gapless from 0.
 
     Shards are runs of the curve with row counts at most one apart.  Rows of one cell that are equal in
-    ``together`` lie close to each other, so few such groups are split.  Row numbers are counted
-    within small parts of cells and moved up by the sizes of the parts before, so neither a global
-    sort nor a cell or group with a third of all rows meets in one task.  ``docs`` needs a column
+    ``together`` lie close to each other, so few such groups are split.  ``docs`` needs a column
     doc_id; rows with a null or repeated one are numbered like any other.  Its other columns may have
     any names; only ``shard`` and ``slot`` are replaced.
+
+    Whole rows are shuffled once, by ranges of the curve.  Cells are divided into parts by hash, the more
+    the larger they are; rows are numbered within parts and moved up by the sizes of the parts before.
+    So neither a cell nor a group with a third of all rows meets in one task, and the table of parts
+    that is broadcast has at most ``PARTS`` rows and one for each cell, whatever the input's size.
     """
     together = F.xxhash64(together)
-    part = F.pmod(together, F.lit(TEXT_GROUPS)) * SPREAD + F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(SPREAD))
-    rows = docs.select(F.struct("*").alias("doc"), F.struct("doc_id", together).alias("place"), curve_position(docs, dimensions, bits).alias("cell"), part.alias("part"))
-    parts = rows.groupBy("cell", "part").agg(F.count("*").alias("n"))
-    cells = parts.groupBy("cell").agg(F.sum("n").alias("size"))
-    above = F.sum("size").over(Window.orderBy("cell")) - F.col("size")  # as many rows as the grid has cells
-    cells = cells.select("cell", above.alias("above"), F.sum("size").over(Window.partitionBy()).alias("total"))
+    fraction = (F.pmod(together, F.lit(GROUPS)) + F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(PARTS)) / PARTS) / GROUPS
+    rows = docs.select(F.struct("*").alias("doc"), F.struct("doc_id", together).alias("place"), fraction.alias("fraction"), curve_position(docs, dimensions, bits).alias("cell"))
+    held = {r["cell"]: r["count"] for r in rows.groupBy("cell").count().collect()}
+    sizes = [held.get(cell, 0) for cell in range(1 << bits * len(dimensions))]
+    total = sum(sizes)
+    divided = F.lit([1 + PARTS * size // max(total, 1) for size in sizes])
+    rows = rows.withColumn("part", F.floor(F.col("fraction") * F.get(divided, F.col("cell"))).cast("int"))
+
+    counts = rows.groupBy("cell", "part").agg(F.count("*").alias("n"))
     inside = F.sum("n").over(Window.partitionBy("cell").orderBy("part")) - F.col("n")
-    starts = parts.withColumn("inside", inside).join(F.broadcast(cells), "cell").select("cell", "part", (F.col("above") + F.col("inside")).alias("start"), "total")
+    above = F.lit([upto - size for upto, size in zip(accumulate(sizes), sizes)])
+    starts = counts.select("cell", "part", (inside + F.get(above, F.col("cell"))).alias("start"))
     own = F.row_number().over(Window.partitionBy("cell", "part").orderBy("place")) - 1
-    ranked = rows.join(starts, ["cell", "part"]).select("doc", "total", (own + F.col("start")).alias("rank"))
-    placed = ranked.withColumn("to", F.expr(f"rank * {shards} div total"))
-    slot = F.col("rank") - F.expr(f"(to * total + {shards - 1}) div {shards}")
+    numbered = rows.repartitionByRange("cell", "part").withColumn("own", own).join(F.broadcast(starts), ["cell", "part"])
+    placed = numbered.select("doc", (F.col("own") + F.col("start")).alias("rank")).withColumn("to", F.expr(f"rank * {shards} div {max(total, 1)}"))
+    slot = F.col("rank") - F.expr(f"(to * {total} + {shards - 1}) div {shards}")
     kept = [F.col("doc").getField(c).alias(c) for c in docs.columns if c.lower() not in ("shard", "slot")]
     return placed.select(*kept, F.col("to").cast("int").alias("shard"), slot.alias("slot"))
 
 
-def write_shards(positions: DataFrame, path: str, files: int | None = None) -> None:
+def write_shards(positions: DataFrame, path: str) -> None:
     """Write the result of ``shard_positions`` to ``path``, a folder for each shard, in curve order.
 
-    Every file is a run of the curve.  Their number is about ``files``, or left to the session's settings for shuffles.
+    Its rows come in ranges of the curve already, so every task writes a run of it; how many files
+    that makes is left to the session's settings for shuffles.
     """
-    order = ["shard", "slot"]
-    ordered = positions.repartitionByRange(files, *order) if files else positions.repartitionByRange(*order)
-    ordered.sortWithinPartitions(*order).write.partitionBy("shard").parquet(path)
+    positions.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -95,7 +95,7 @@ def test_shards_are_equal_gapless_runs(spark, tmp_path):
     slots = [sorted(r.slot for r in found if r.shard == s) for s in range(4)]
     assert sorted(map(len, slots)) == [250, 251, 251, 251] and all(s == list(range(len(s))) for s in slots)
     assert sorted(r.part for r in found) == sorted(r.doc for r in found) == list(range(1003))
-    write_shards(placed, str(tmp_path / "shards"), files=8)
+    write_shards(placed, str(tmp_path / "shards"))
     assert spark.read.parquet(str(tmp_path / "shards")).count() == 1003
     assert len([d for d in os.listdir(tmp_path / "shards") if d.startswith("shard=")]) == 4
     assert shard_positions(docs.limit(0), {"size": F.col("size"), "lang": F.col("lang")}, 4).count() == 0
@@ -122,6 +122,7 @@ def test_a_filter_on_any_dimension_skips_files(spark):
 def test_equal_texts_of_a_cell_are_seldom_split(spark):
     docs = spark.range(4_000).selectExpr("id AS doc_id", "concat('text ', id % 500) AS text", "1 AS size")
     found = shard_positions(docs, {"size": F.col("size")}, 8, together="text")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange rangepartitioning") == 1
     assert found.groupBy("text").agg(F.count_distinct("shard").alias("n")).where("n > 1").count() < 30
 
 
