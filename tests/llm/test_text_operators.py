@@ -34,6 +34,26 @@ def test_shared_lines_stay_in_one_document(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_dropped_lines_equal_brute_force(spark):
+    pick = random.Random(3)
+    lines = [f"{'é' * pick.randint(0, 4)}line {i} {'x' * pick.randint(5, 15)}" for i in range(40)]
+    rows = [(i, "\n".join(pick.choice([str.upper, str.title, " {}\t".format, str])(pick.choice(lines)) for _ in range(pick.randint(0, 6)))) for i in range(80)]
+
+    def key(line: str) -> str:
+        return "".join(c.lower() if c.isascii() else c for c in line.strip(" \t\n\v\f\r"))
+
+    holders = defaultdict(set)
+    for i, text in rows:
+        for line in text.split("\n"):
+            holders[key(line)].add(i)
+    want = {}
+    for i, text in rows:
+        kept = [line for line in text.split("\n") if len(key(line)) < 20 or len(holders[key(line)]) < 3 or i == max(holders[key(line)])]
+        want[i] = "\n".join(kept)
+    found = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == want and want != dict(rows)
+
+
 def test_edit_distance_to_a_part_matches_the_plain_table():
     pick = random.Random(1)
     for _ in range(200):
