@@ -14,7 +14,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns (node, component).  Alternates the large-star and small-star steps of Kiveris et
     al., which hang every node's neighbours on the smallest one, until nothing changes: a few
     joins per round and a number of rounds that grows with the logarithm of the graph, however
-    long its chains are.  Edges never leave the executors, a hub's neighbours are reduced to
+    long its chains are.  Edges never leave the executors, as no join broadcasts them, a hub's neighbours are reduced to
     their minimum before the shuffle, and each round is checkpointed, so lost executors cost
     no more than the round.  Edges with a null end and loops are ignored.
     """
@@ -34,11 +34,11 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Connect each node's larger neighbours to its smallest neighbour or itself."""
     both = links.union(links.select("b", "a"))
     least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    return both.where("b > a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Connect each node's smaller neighbours, and the node, to the smallest of them."""
     least = links.groupBy("a").agg(F.min("b").alias("least"))
-    moved = links.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    moved = links.join(least.hint("merge"), "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return moved.union(least).distinct()

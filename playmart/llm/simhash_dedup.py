@@ -103,7 +103,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, segments: int
         moved = placed.select("node", "fingerprint", "point", steps.alias("step"))
         return moved.select((F.col("point") + F.col("step")).alias("point"), F.col("node").alias(node), F.col("fingerprint").alias(fingerprint))
 
-    met = visits(near, "a", "fa").join(visits(far, "b", "fb"), "point")
+    # Spark sizes the visits like the fingerprints, of which they are a multiple, and might send them all through the driver.
+    met = visits(near, "a", "fa").join(visits(far, "b", "fb").hint("merge"), "point")
     differ = F.bit_count(F.col("fa").bitwiseXOR(F.col("fb")))
     return met.where((F.col("fa") < F.col("fb")) if near == far else (F.col("fa") != F.col("fb"))).where(differ <= max_bits).select("a", "b").distinct()
 
@@ -121,8 +122,8 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = M
     prints = docs.select("doc_id", simhash(shingle)("text").alias("fingerprint")).checkpoint()
     nodes = prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     groups = connected_components(fingerprint_links(nodes, max_bits))
-    labels = nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(labels, "fingerprint", "left").select(
+    labels = nodes.join(groups.hint("merge"), "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    return prints.join(labels.hint("merge"), "fingerprint", "left").select(
         "doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"),
