@@ -143,9 +143,9 @@ def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: in
     # A fingerprint is its own node here: a doc_id may stand for several texts.
     nodes = prints.groupBy("node").agg(F.min(F.struct("doc_id", "content")).alias("first"))
     groups = connected_components(fingerprint_links(nodes.select("node", F.col("node").alias("fingerprint")), max_bits))
-    first = nodes.join(groups, "node", "left").groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first"))
+    first = nodes.join(groups.hint("merge"), "node", "left").groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first"))
     first = first.select(F.col("first.doc_id").alias("__first"), F.col("first.content").alias("__first_content"))
     marked = docs.withColumn("__content", content)
-    staying = marked.join(first, (F.col("doc_id") == F.col("__first")) & (F.col("__content") == F.col("__first_content")), "left").where("__first is not null or doc_id is null")
+    staying = marked.join(first.hint("merge"), (F.col("doc_id") == F.col("__first")) & (F.col("__content") == F.col("__first_content")), "left").where("__first is not null or doc_id is null")
     repeat = F.row_number().over(Window.partitionBy("doc_id", "__content").orderBy("__content"))
     return staying.withColumn("__repeat", repeat).where("__repeat = 1 or doc_id is null").select(*docs.columns)

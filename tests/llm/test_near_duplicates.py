@@ -124,5 +124,5 @@ def test_near_copies_are_found_without_a_broadcast(spark):
     """A few rows by Spark's estimate may be very many visits and links, too many for the driver."""
     docs = spark.createDataFrame([(i, f"text number {i} of a few") for i in range(50)], "doc_id long, text string")
     prints = spark.createDataFrame([(i, i * 3) for i in range(50)], "node long, fingerprint long")
-    for found in (near_copies(docs), fingerprint_links(prints)):
+    for found in (near_copies(docs), keep_one_of_each(docs), fingerprint_links(prints)):
         assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
