@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.time import epoch_ms_to_date
-from playmart.operators.events import filter_plays, with_user_id
+from playmart.operators.events import filter_plays, with_short_texts, with_user_id
 
 DAY_MS = 24 * 60 * 60 * 1000
 
@@ -23,7 +23,7 @@ def artist_revenue_shares(events: DataFrame) -> DataFrame:
     """
     plays = with_user_id(filter_plays(events)).where("level = 'paid' AND artist IS NOT NULL AND user_id IS NOT NULL AND length > 0 AND NOT isnan(length)")
     month = F.to_date(F.date_trunc("month", epoch_ms_to_date("ts"))).alias("month")
-    heard = plays.distinct().groupBy(month, "user_id", "artist").agg(F.sum("length").alias("time"))
+    heard = with_short_texts(plays, ["artist"]).distinct().groupBy(month, "user_id", "artist").agg(F.sum("length").alias("time"))
     # Totals of listeners are small beside the log, and joining them spares a window over all artists of a month.
     listeners = heard.groupBy("month", "user_id").agg(F.sum("time").alias("listener_time"))
     months = listeners.groupBy("month").agg(F.sum("listener_time").alias("month_time"), F.count("*").alias("listeners"))

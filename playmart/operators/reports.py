@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.text import platform_of, region_of
 from playmart.functions.time import epoch_ms_to_date, epoch_ms_to_timestamp
-from playmart.operators.events import filter_plays, non_empty, with_user_id
+from playmart.operators.events import filter_plays, non_empty, with_short_texts, with_user_id
 from playmart.operators.sequences import runs, with_next, with_running_sum
 
 _DAY_IN_NAME = r"(\d{4}-\d{2}-\d{2})"
@@ -116,7 +116,7 @@ def hourly_plays_by_tier(events: DataFrame) -> DataFrame:
 
 def listening_time_per_user_month(events: DataFrame) -> DataFrame:
     """Plays and listened seconds per user and UTC month; repeated log rows count once."""
-    plays = with_user_id(filter_plays(events).distinct()).where(F.col("user_id").isNotNull())
+    plays = with_user_id(with_short_texts(filter_plays(events), ["userId"]).distinct()).where(F.col("user_id").isNotNull())
     t = epoch_ms_to_timestamp("ts")
     return plays.groupBy("user_id", F.year(t).alias("year"), F.month(t).alias("month")).agg(
         F.count(F.lit(1)).alias("plays"), F.sum("length").alias("listened_seconds")
