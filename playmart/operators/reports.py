@@ -70,7 +70,8 @@ def duplicate_event_report(events: DataFrame) -> DataFrame:
     very large file ships one partial count per task).  Shuffling the log on
     the file name instead would put all rows of the largest file in one task.
     """
-    per_row = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_n"))
+    rows = with_short_texts(events, ["file_name"])
+    per_row = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
     return per_row.groupBy("file_name").agg(
         F.sum("_n").cast("long").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
