@@ -199,7 +199,7 @@ def session_summary(events: DataFrame) -> DataFrame:
 
     Repeated log rows count once.
     """
-    rows = with_user_id(events.distinct())
+    rows = with_user_id(with_short_texts(events, ["userId", "page", "level"]).distinct())
     is_play = F.col("page") == "NextSong"
     return rows.groupBy(F.col("sessionId").alias("session_id")).agg(
         F.min("user_id").alias("user_id"),
