@@ -220,7 +220,7 @@ def skipped_plays(events: DataFrame) -> DataFrame:
     play is found per session in minute chunks (``with_next``), so a session
     with a huge share of the log is still spread over many tasks.
     """
-    plays = filter_plays(events).distinct().select("sessionId", "ts", "itemInSession", "song", "artist", "length", "level")
+    plays = with_short_texts(filter_plays(events), ["song", "artist", "level"]).distinct().select("sessionId", "ts", "itemInSession", "song", "artist", "length", "level")
     # the full row breaks ties between plays of one instant, so "next" is well defined
     order = ["ts", "itemInSession", "song", "artist", "length", "level"]
     nexts = with_next(plays, ["sessionId"], order, F.floor(F.col("ts") / 60_000), ["ts"])
