@@ -48,7 +48,7 @@ def peak_concurrent_plays(events: DataFrame) -> DataFrame:
     parallel.  A play that runs over midnight adds a moment there, at which the new day begins
     with what is still playing.  Repeated log rows count once.
     """
-    plays = filter_plays(events).where(F.col("length").isNotNull()).distinct()
+    plays = with_short_texts(filter_plays(events).where(F.col("length").isNotNull()), []).distinct()
     runs = plays.select("ts", (F.col("ts") + F.floor("length") * 1000).alias("stop")).where("stop > ts")
     day_ms = 86_400_000
     midnights = F.expr(f"sequence((ts div {day_ms} + 1) * {day_ms}, stop - 1, {day_ms})")

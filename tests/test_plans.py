@@ -52,7 +52,7 @@ def test_catalogue_join_is_not_forced_to_broadcast(spark, small_dir):
     assert "BROADCAST" not in logical.upper().replace("BROADCASTEXCHANGE", "")
 
 
-@pytest.mark.parametrize("name", ["listening_time_per_user_month", "artist_revenue_shares", "duplicate_event_report", "session_summary", "skipped_plays"])
+@pytest.mark.parametrize("name", ["listening_time_per_user_month", "artist_revenue_shares", "duplicate_event_report", "session_summary", "skipped_plays", "peak_concurrent_plays"])
 def test_repeated_rows_are_found_without_moving_their_texts(spark, small_dir, name):
     exchanges = [line for line in _plan(getattr(q, name)(spark, small_dir)).splitlines() if "Exchange hashpartitioning" in line]
     assert exchanges and not any("userAgent" in line or "location" in line for line in exchanges)
