@@ -131,21 +131,31 @@ def artists_played_together(events: DataFrame, top: int = TOP, at_once: int = AR
     Returns artist, companion, rank (from 1), artist_sessions and shared_sessions; equal companions
     go by name.  A session's artists are dealt to blocks of about ``at_once``, and each pair of
     blocks is counted on its own, so a session with very many artists runs over many tasks.
+    Pairs are by far the most rows, so they are counted once for both artists, and as numbers in
+    the order of the names.
     """
+    path = new_run_dir(events.sparkSession, "artists_played_together")
     held = filter_plays(events).where("sessionId IS NOT NULL AND artist IS NOT NULL").select("sessionId", "artist").distinct()
+    held.write.parquet(f"{path}/held")
+    held = events.sparkSession.read.parquet(f"{path}/held")
+    totals = held.groupBy("artist").agg(F.count("*").alias("artist_sessions"))
+    key_sequence(totals, [F.col("artist")], F.substring("artist", 1, 8), "number").write.parquet(f"{path}/artists")
+    artists = events.sparkSession.read.parquet(f"{path}/artists")
+    held = held.join(artists, "artist").select("sessionId", F.col("number").cast("int").alias("number"))
     sizes = held.groupBy("sessionId").agg(F.ceil(F.count("*") / at_once).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("artist"), F.col("blocks")).cast("int")
-    blocks = held.join(sizes, "sessionId").groupBy("sessionId", "blocks", block.alias("block")).agg(F.collect_list("artist").alias("artists"))
+    block = F.pmod(F.xxhash64("number"), F.col("blocks")).cast("int")
+    blocks = held.join(sizes, "sessionId").groupBy("sessionId", "blocks", block.alias("block")).agg(F.collect_list("number").alias("numbers"))
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = blocks.select("sessionId", "block", every_block.alias("other"), F.col("artists").alias("ours"))
-    right = blocks.select("sessionId", F.col("block").alias("other"), every_block.alias("block"), F.col("artists").alias("theirs"))
-    pairs = left.join(right, ["sessionId", "block", "other"]).select(F.explode("ours").alias("artist"), "theirs")
-    pairs = pairs.select("artist", F.explode("theirs").alias("companion")).where("artist <> companion")
-    shared = pairs.groupBy("artist", "companion").agg(F.count("*").alias("shared_sessions"))
-    rank = F.row_number().over(Window.partitionBy("artist").orderBy(F.desc("shared_sessions"), "companion"))
-    best = shared.withColumn("rank", rank).where(F.col("rank") <= top)
-    totals = held.groupBy("artist").agg(F.count("*").alias("artist_sessions"))
-    return best.join(totals, "artist").select("artist", "companion", "rank", "artist_sessions", "shared_sessions")
+    left = blocks.select("sessionId", "block", every_block.alias("other"), F.col("numbers").alias("ours"))
+    right = blocks.select("sessionId", F.col("block").alias("other"), every_block.alias("block"), F.col("numbers").alias("theirs"))
+    pairs = left.join(right, ["sessionId", "block", "other"]).select(F.explode("ours").alias("low"), "theirs")
+    pairs = pairs.select("low", F.explode("theirs").alias("high")).where("low < high")
+    shared = pairs.groupBy("low", "high").agg(F.count("*").alias("shared_sessions"))
+    both_ways = F.inline(F.array(F.struct(F.col("low").alias("number"), F.col("high").alias("other")), F.struct(F.col("high").alias("number"), F.col("low").alias("other"))))
+    rank = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("shared_sessions"), "other"))
+    best = shared.select("shared_sessions", both_ways).withColumn("rank", rank).where(F.col("rank") <= top)
+    companions = artists.select(F.col("number").alias("other"), F.col("artist").alias("companion"))
+    return best.join(artists, "number").join(companions, "other").select("artist", "companion", "rank", "artist_sessions", "shared_sessions")
 
 
 ARTISTS_PLAYED_TOGETHER_SQL = """

@@ -56,3 +56,8 @@ def test_catalogue_join_is_not_forced_to_broadcast(spark, small_dir):
 def test_repeated_rows_are_found_without_moving_their_texts(spark, small_dir, name):
     exchanges = [line for line in _plan(getattr(q, name)(spark, small_dir)).splitlines() if "Exchange hashpartitioning" in line]
     assert exchanges and not any("userAgent" in line or "location" in line for line in exchanges)
+
+
+def test_pairs_of_artists_are_counted_as_numbers(spark, small_dir):
+    plan = _plan(q.artists_played_together(spark, small_dir))
+    assert "hashpartitioning(low" in plan and "hashpartitioning(artist" not in plan.split("hashpartitioning(low")[1]
