@@ -20,6 +20,7 @@ TOP = 10
 RANK, ALPHA, REGULARISATION = 16, 3.0, 1.0
 TRAITS_AT_ONCE = 1 << 24
 SCORES_AT_ONCE = 1 << 22
+USERS_AT_ONCE = 1024
 ARTISTS_AT_ONCE = 500
 
 
@@ -35,11 +36,46 @@ class Recommendations:
     popular_hit_rate: float | None
 
 
+def best_unplayed(
+    taste: np.ndarray, listener: np.ndarray, played: np.ndarray, numbers: np.ndarray, traits: np.ndarray, lengths: np.ndarray, top: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row of ``taste`` the ``top`` artists with the highest products, as (row, artist number, score).
+
+    ``traits`` are ordered by their ``lengths``, longest first.  No product exceeds that of both
+    lengths, so a listener is done once the artists still to come are too short to be among the best.
+    ``listener`` and ``played`` name the places of the artists to leave out.  Equal scores go by number.
+    """
+    reach = np.linalg.norm(taste.astype(np.float64), axis=1) * 1.00001  # room for rounding in the products
+    floor = np.full(len(taste), -np.inf)
+    row, place, score = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32)
+    start, size = 0, 16 * top
+    while start < len(numbers):
+        open_rows = np.flatnonzero(reach * lengths[start] >= floor)
+        if not len(open_rows):
+            break
+        end = start + min(size, max(1, SCORES_AT_ONCE // len(open_rows)))
+        scores = taste[open_rows] @ traits[start:end].T
+        at = np.full(len(taste), -1)
+        at[open_rows] = np.arange(len(open_rows))
+        known = (played >= start) & (played < end) & (at[listener] >= 0)
+        scores[at[listener[known]], played[known] - start] = -np.inf
+        found, column = np.nonzero((scores >= floor[open_rows, None]) & (scores > -np.inf))
+        row, place, score = np.append(row, open_rows[found]), np.append(place, column + start), np.append(score, scores[found, column])
+        order = np.lexsort((numbers[place], -score, row))
+        row, place, score = row[order], place[order], score[order]
+        rank = np.arange(len(row)) - np.searchsorted(row, row)
+        last = rank == top - 1
+        floor[row[last]] = score[last]
+        row, place, score = row[rank < top], place[rank < top], score[rank < top]
+        start, size = end, 2 * size
+    return row, numbers[place], score
+
+
 def _unplayed(users: DataFrame, artists: DataFrame, top: int) -> DataFrame:
     """For each user (user_id, taste, played) the unplayed artists (artist_no, traits) with the highest products.
 
-    Every user meets every artist, as any may fit; each task multiplies its users with a portion of
-    the artists and keeps the best, so only ``top`` rows per user and portion leave it.
+    Any artist may fit any user; each task searches a portion of the artists for its users
+    (``best_unplayed``), so only ``top`` rows per user and portion leave it.
     """
     spark = users.sparkSession
     size = artists.agg(F.sum(F.size("traits"))).first()[0] or 0
@@ -48,25 +84,25 @@ def _unplayed(users: DataFrame, artists: DataFrame, top: int) -> DataFrame:
     for portion in range(portions):
         rows = artists.where(F.pmod("artist_no", F.lit(portions)) == portion).orderBy("artist_no").toArrow()
         traits = np.stack(rows["traits"].to_numpy()).astype(np.float32)
-        held = spark.sparkContext.broadcast((rows["artist_no"].to_numpy(), traits))
+        lengths = np.linalg.norm(traits.astype(np.float64), axis=1)
+        order = np.argsort(-lengths, kind="stable")
+        held = spark.sparkContext.broadcast((rows["artist_no"].to_numpy(), order, traits[order], lengths[order]))
 
         def best(batches: Iterator[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:
-            numbers, traits = held.value
-            step = max(1, SCORES_AT_ONCE // len(numbers))
+            numbers, order, traits, lengths = held.value
+            place = np.empty(len(order), np.int64)
+            place[order] = np.arange(len(order))
             for batch in batches:
-                for at in range(0, len(batch), step):
-                    part = batch.slice(at, step)
-                    scores = np.stack(part["taste"].to_numpy(zero_copy_only=False)).astype(np.float32) @ traits.T
+                for at in range(0, len(batch), USERS_AT_ONCE):
+                    part = batch.slice(at, USERS_AT_ONCE)
+                    taste = np.stack(part["taste"].to_numpy(zero_copy_only=False)).astype(np.float32)
                     played = part["played"].flatten().to_numpy()
                     user = np.repeat(np.arange(len(part)), part["played"].value_lengths().to_numpy())
-                    place = np.minimum(np.searchsorted(numbers, played), len(numbers) - 1)
-                    here = numbers[place] == played
-                    scores[user[here], place[here]] = -np.inf
-                    chosen = np.argsort(-scores, axis=1, kind="stable")[:, :top]
-                    score = np.take_along_axis(scores, chosen, axis=1)
-                    row, column = np.nonzero(score > -np.inf)
+                    number = np.minimum(np.searchsorted(numbers, played), len(numbers) - 1)
+                    here = numbers[number] == played
+                    row, artist, score = best_unplayed(taste, user[here], place[number[here]], numbers[order], traits, lengths, top)
                     yield pa.RecordBatch.from_arrays(
-                        [part["user_id"].take(pa.array(row)), pa.array(numbers[chosen[row, column]]), pa.array(score[row, column].astype(np.float64))],
+                        [part["user_id"].take(pa.array(row)), pa.array(artist), pa.array(score.astype(np.float64))],
                         names=["user_id", "artist_no", "score"],
                     )
 

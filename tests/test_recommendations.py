@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import numpy as np
 from conftest import duck_rows, rows_of
 
-from playmart.operators.recommendations import ARTISTS_PLAYED_TOGETHER_SQL, artist_recommendations, artists_played_together
+from playmart.operators.recommendations import ARTISTS_PLAYED_TOGETHER_SQL, artist_recommendations, artists_played_together, best_unplayed
 
 PLAYS = "userId string, artist string, sessionId long, page string"
 
@@ -54,3 +55,35 @@ def test_listeners_who_played_nearly_everything_get_fewer(spark):
     rows = [("1", "a", 1, "NextSong"), ("2", "a", 2, "NextSong"), ("2", "b", 2, "NextSong")]
     events = spark.createDataFrame(rows, PLAYS)
     assert [(r.user_id, r["rank"], r.artist) for r in artist_recommendations(events).table.collect()] == [(1, 1, "b")]
+
+
+def test_the_best_artists_are_found_without_scoring_all():
+    # made up: whole numbers, so that many scores are equal; each artist is weaker than those before
+    rng = np.random.default_rng(3)
+    traits = rng.integers(-3, 4, (20_000, 4)).astype(np.float32)
+    traits[2_000:] = np.sign(traits[2_000:])
+    lengths = np.linalg.norm(traits, axis=1)
+    order = np.argsort(-lengths, kind="stable")
+    traits, lengths, numbers = traits[order], lengths[order], rng.permutation(20_000)
+    taste = rng.integers(-3, 4, (50, 4)).astype(np.float32)
+    taste[0] = 0  # every artist suits this listener equally
+    listener, played = np.repeat(np.arange(50), 30), np.tile(np.arange(0, 60, 2), 50)
+
+    class Watched:
+        read = 0
+
+        def __getitem__(self, rows):
+            self.read = max(self.read, rows.stop)
+            return traits[rows]
+
+    def expected(user: int) -> list[tuple[int, int, float]]:
+        left = np.setdiff1d(np.arange(20_000), played[listener == user])
+        scores = traits[left] @ taste[user]
+        best = np.lexsort((numbers[left], -scores))[:10]
+        return [(user, int(numbers[left[i]]), float(scores[i])) for i in best]
+
+    found = best_unplayed(taste, listener, played, numbers, traits, lengths, 10)
+    assert list(zip(*(column.tolist() for column in found), strict=True)) == [row for user in range(50) for row in expected(user)]
+    some, watched = taste[1:], Watched()
+    best_unplayed(some[some.any(axis=1)], listener[:0], played[:0], numbers, watched, lengths, 10)
+    assert watched.read < 10_000
