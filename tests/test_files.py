@@ -157,3 +157,16 @@ def test_raw_csv_to_stored_tables_to_key_lookups(spark):
     ]
     lookup = song_at_session_item(LookupTables(spark, root).table("plays_by_session").read(), 7, 0)
     assert "EqualTo(session_id,7)" in lookup._jdf.queryExecution().toString()
+
+
+def test_files_are_counted_without_fetching_their_names(spark, monkeypatch):
+    from pyspark.sql import DataFrame
+
+    from playmart.sources.files import count_input_files
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in "abc":
+        with open(f"{root}/{name}.json", "w") as fh:
+            fh.write("{}\n")
+    monkeypatch.setattr(DataFrame, "inputFiles", lambda self: 1 / 0)
+    assert count_input_files(spark.read.text(root)) == 3
