@@ -3,6 +3,7 @@
 A passage repeats if a string of ``width`` bytes does.  Strings are compared by sorting suffixes,
 but only where it can matter:
 
+0. A whole text that an earlier document has too goes at once, and no more needs to be searched.
 1. Every string is known by the smallest hash of the short grams in it, which neighbours mostly
    share.  Grams that stand for strings of one document only are dropped.
 2. The remaining runs of neighbouring strings are cut out, equal ones are merged, and all with one
@@ -70,44 +71,50 @@ class Runs:
 
 
 def _shared_grams(docs: DataFrame, width: int, bits: int) -> np.ndarray:
-    """Bitmap of the gram hashes that runs of at least two documents have."""
+    """Bitmap of the gram hashes that runs of at least two documents have.
+
+    A document lies in one portion, so a hash that comes from two portions is from two documents.
+    """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, PORTION_BYTES):
             runs = Runs(batch, width)
-            keys, owners, shared = _by_key(short(runs.hash, bits), batch["doc_id"].to_numpy()[runs.doc], np.zeros(len(runs.doc), bool))
-            yield deal(keys, owners=owners, shared=shared)
-
-    def _by_key(keys: np.ndarray, docs: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each key once, with one of its documents and whether it has others."""
+            keys, docs = short(runs.hash, bits), batch["doc_id"].to_numpy()[runs.doc]
+            order = np.argsort(keys)
+            keys, docs = keys[order], docs[order]
+            starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+            several = np.minimum.reduceat(docs, starts) != np.maximum.reduceat(docs, starts) if len(starts) else np.zeros(0, bool)
+            yield deal(keys[starts], shared=several)
+
+    def _by_key(keys: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each key once, with whether it came several times or was shared before."""
         order = np.argsort(keys)
-        keys, docs, shared = keys[order], docs[order], shared[order]
+        keys, shared = keys[order], shared[order]
         starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
         if not len(starts):
-            return keys, docs, shared
-        least = np.minimum.reduceat(docs, starts)
-        return keys[starts], least, np.logical_or.reduceat(shared, starts) | (np.maximum.reduceat(docs, starts) != least)
+            return keys, shared
+        return keys[starts], np.logical_or.reduceat(shared, starts) | (np.diff(np.append(starts, len(keys))) > 1)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def result() -> pa.RecordBatch:
-            keys, _, shared = _by_key(*map(np.concatenate, zip(*found, strict=True)))
+            keys, shared = _by_key(*map(np.concatenate, zip(*found, strict=True)))
             return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([share_of_bitmap(keys[shared], bits)], pa.binary())], names=["part", "held"])
 
         part, found, size = None, [], 0
         for batch in batches:
-            for now, keys, owners, shared in zip(*(batch[name].to_pylist() for name in ("part", "keys", "owners", "shared")), strict=True):
+            for now, keys, shared in zip(*(batch[name].to_pylist() for name in ("part", "keys", "shared")), strict=True):
                 if now != part:
                     if found:
                         yield result()
                     part, found, size = now, [], 0
-                found.append((np.frombuffer(keys, np.uint32), np.frombuffer(owners, np.int64), np.frombuffer(shared, bool)))
-                if sum(len(keys) for keys, _, _ in found) > 2 * size + PORTION_BYTES // 4:
+                found.append((np.frombuffer(keys, np.uint32), np.frombuffer(shared, bool)))
+                if sum(len(keys) for keys, _ in found) > 2 * size + PORTION_BYTES // 4:
                     found = [_by_key(*map(np.concatenate, zip(*found, strict=True)))]
                     size = len(found[0][0])
         if found:
             yield result()
 
-    dealt = docs.mapInArrow(collect, "part int, keys binary, owners binary, shared binary")
+    dealt = docs.mapInArrow(collect, "part int, keys binary, shared binary")
     return bitmap_of(dealt.repartition(1 << bits, "part").sortWithinPartitions("part").mapInArrow(merge, "part int, held binary").toLocalIterator(), bits)
 
 
@@ -194,10 +201,23 @@ def _identified(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
 
 
+def _copies(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, size) of the rows whose whole text a smaller doc_id has too; the texts are compared by SHA-256."""
+    spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "passage_copies")
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    docs.where("text is not null").select("doc_id", "text_hash", F.octet_length("text").alias("size"), digest).write.parquet(f"{path}/texts")
+    texts = spark.read.parquet(f"{path}/texts")
+    first = texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    texts.join(first, "digest").where("doc_id > first").select("doc_id", "text_hash", "size").write.parquet(f"{path}/copies")
+    return spark.read.parquet(f"{path}/copies")
+
+
 def repeated_spans(docs: DataFrame, width: int = WIDTH, room: int = ROOM) -> DataFrame:
     """(doc_id, text_hash, begin, end): bytes covered by a string of ``width`` bytes that also starts in a smaller doc_id; spans may overlap."""
     spark = docs.sparkSession
     docs = _identified(docs).where("doc_id is not null")
+    copies = _copies(docs)
+    docs = docs.join(F.broadcast(copies) if copies.count() <= BROADCAST_SPANS else copies, ["doc_id", "text_hash"], "left_anti")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bitmap = spark.sparkContext.broadcast(_shared_grams(docs, width, max(3, (size // PART_BYTES).bit_length())))
 
@@ -215,7 +235,9 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH, room: int = ROOM) -> Dat
     found = texts.repartition(shards, "gram").sortWithinPartitions("gram", "name").mapInArrow(sort_shard, "gram long, name long, skip long, strings long, earliest long")
     begin = F.col("start") + F.col("skip")
     spans = runs.select("doc_id", "text_hash", "gram", "name", "start").join(found, ["gram", "name"]).where("earliest < doc_id")
-    return spans.select("doc_id", "text_hash", begin.alias("begin"), (begin + F.col("strings") + width - 1).alias("end"))
+    spans = spans.select("doc_id", "text_hash", begin.alias("begin"), (begin + F.col("strings") + width - 1).alias("end"))
+    whole = copies.where(F.col("size") >= width)
+    return spans.unionByName(whole.select("doc_id", "text_hash", F.lit(0).cast("long").alias("begin"), F.col("size").cast("long").alias("end")))
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

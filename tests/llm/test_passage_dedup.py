@@ -9,6 +9,7 @@ import pytest
 
 from playmart.llm.passage_dedup import drop_repeated_passages
 from playmart.llm.suffix_sort import suffix_neighbours, suffix_order
+from playmart.workspace import new_run_dir
 
 
 def shared(a: bytes, b: bytes, limit: int) -> int:
@@ -60,3 +61,12 @@ def test_no_documents_and_no_repeats(spark):
     docs = spark.createDataFrame([(1, "one text of its own"), (2, None)], "doc_id int, text string")
     assert {(r.doc_id, r.n_removed) for r in drop_repeated_passages(docs).collect()} == {(1, 0), (2, 0)}
     assert drop_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_copies_of_whole_texts_store_no_runs(spark, monkeypatch):
+    folders = []
+    monkeypatch.setattr("playmart.llm.passage_dedup.new_run_dir", lambda *job: folders.append(new_run_dir(*job)) or folders[-1])
+    texts = ["".join(random.Random(i % 5).choices("abcdefgh", k=400)) for i in range(60)]
+    left = drop_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.n_removed for r in left.collect()} == {i: 0 if i < 5 else 400 for i in range(60)}
+    assert spark.read.parquet(next(f for f in folders if "passage_runs" in f)).count() == 0
