@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.batches import by_size
-from playmart.llm.hash_parts import SpanHashes, bitmap_of, deal, is_set, share_of_bitmap, short
+from playmart.llm.hash_parts import SpanHashes, bitmap_of, deal, is_set, mix, share_of_bitmap, short
 from playmart.llm.suffix_sort import ROOM, Spool, scratch, suffix_neighbours
 from playmart.workspace import new_run_dir
 
@@ -64,7 +64,7 @@ class Runs:
         self.start = np.flatnonzero(opening)
         stop = np.flatnonzero(np.append(opening[1:] | ~inside[1:], True) & inside) + 1
         self.strings = stop - self.start
-        self.hash = least[self.start]
+        self.hash = mix(least[self.start])  # the smallest of many are all small, but parts and bitmap need them spread evenly
         self.name = hashes(self.start, self.start + self.strings + width - 1)
         self.doc = np.searchsorted(end, self.start, side="right")
         self.offset = self.start - (end - size)[self.doc]

@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from playmart.llm.passage_dedup import drop_repeated_passages
+from playmart.llm.passage_dedup import Runs, drop_repeated_passages
 from playmart.llm.suffix_sort import suffix_neighbours, suffix_order
 from playmart.workspace import new_run_dir
 
@@ -70,3 +71,10 @@ def test_copies_of_whole_texts_store_no_runs(spark, monkeypatch):
     left = drop_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert {r.doc_id: r.n_removed for r in left.collect()} == {i: 0 if i < 5 else 400 for i in range(60)}
     assert spark.read.parquet(next(f for f in folders if "passage_runs" in f)).count() == 0
+
+
+def test_gram_hashes_are_spread_evenly():
+    text = "".join(random.Random(1).choices("abcdefgh", k=100_000))
+    hashes = Runs(pa.RecordBatch.from_pydict({"doc_id": [1], "text": [text]}), 50).hash
+    shares = np.bincount((hashes >> np.uint64(61)).astype(int), minlength=8) / len(hashes)
+    assert 0.1 < shares.min() and shares.max() < 0.15
