@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from playmart.operators.events import first_per_key
 from playmart.sinks.tables import CatalogTable
 
 
@@ -131,6 +132,21 @@ def test_stored_rows_are_not_shuffled_by_keyed_loads(spark):
     assert len(t.read().inputFiles()) == 5
 
 
+def test_stored_keys_stay_in_their_buckets_whatever_the_shuffle_partitions(spark):
+    t = CatalogTable(spark, _table(spark).root, buckets=3)
+    t.append(spark.range(1000).selectExpr("id AS k", "id % 7 AS o"), ["k"])
+    rows = first_per_key(spark.range(900, 1100).selectExpr("id AS k", "-1L AS o"), ["k"], ["o"], ["o"])
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        new = t._unknown(t._to_buckets(rows, ["k"]), ["k"])
+        plan = new._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan, plan  # the incoming rows
+    assert sorted(r.k for r in new.collect()) == list(range(1000, 1100))
+
+
 def test_rows_without_their_key_are_left_out_of_keyed_loads(spark):
     rows = spark.createDataFrame([(None, 1), (1, 1)], "k int, o int")
     for load in ("insert_ignore", "upsert"):
